@@ -1,7 +1,8 @@
 """Joins on bounding boxes (``min_x``, ``min_y``, ``max_x``, ``max_y``).
 
 Every box is filed in a grid whose cells are about its own size, so it occupies at most nine cells whether it is a
-kerbstone or a county. The other side looks itself up in each grid that its scope has in use.
+kerbstone or a county. The other side looks itself up in each grid that its scope has in use. A scope is one or
+more columns, such as the site, that both sides must agree on.
 """
 
 from collections.abc import Sequence

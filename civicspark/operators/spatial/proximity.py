@@ -61,7 +61,7 @@ def linked_cells(
         pairs = pairs.where("not linked and crowded")
         if pairs.isEmpty():
             return reduce(DataFrame.union, links)
-        pairs = pairs.join(settled, [*scope, "a", "b"], "left_anti")
+        pairs = pairs.join(settled, [*scope, "a", "b"], "left_anti").drop("linked", "crowded")
         side /= 4
         placed = _in_parts(points, scope, side)
         whole = "named_struct('i', shiftright(summary.part.i, 2), 'j', shiftright(summary.part.j, 2))"
