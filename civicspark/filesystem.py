@@ -1,9 +1,13 @@
 """Small-file access through the session's Hadoop file systems, so that any path Spark can read works."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but local disks and object stores do not, so threads take turns.
+_RENAMING = threading.Lock()
+
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -53,5 +57,6 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(location)
+    with _RENAMING:
+        if system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(location) if system.exists(path) else OSError(f"could not create {location}")

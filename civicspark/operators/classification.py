@@ -3,7 +3,6 @@
 It suits many small label sets at once, one per group, where a model per group would mean a job per group.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +14,6 @@ from civicspark.operators.relational import keep_first, skew_join
 # Every labelled row whose id is a multiple of this is kept out of training and used to measure accuracy.
 HOLD_OUT_EVERY = 5
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Predictions:
@@ -25,9 +22,6 @@ class Predictions:
     rows: DataFrame
     report: DataFrame
 
-    def log_accuracy(self, subject: str) -> None:
-        logger.info("%s on %s held-out rows: accuracy %s, baseline %s", subject, *self.report.first())
-
 
 def with_clues(rows: DataFrame, clues: Sequence[str]) -> DataFrame:
     """One row per row and ``clue``. Each clue is a comma-separated list of SQL expressions that act together."""

@@ -40,14 +40,15 @@ def k_means(
         centres = (_fit_sample(np.column_stack(sample.values.flatten()), k).tolist() for sample in samples)
         return pa.array([[{"x": x, "y": y} for x, y in found] for found in centres])
 
+    # Centres are kept sorted, so that a point at equal distances joins the same one in every pass.
     moving = (
         weighted.withColumn("draw", F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("x", "y"))))
         .where(f"draw <= {seed_points}")
         .groupBy(*group)
         .agg(F.expr("sort_array(collect_list(struct(x, y, weight))) as sample"))
-        .select(*group, F.arrow_udf(seed, f"array<{VERTEX}>")("sample").alias("centres"))
+        .select(*group, F.sort_array(F.arrow_udf(seed, f"array<{VERTEX}>")("sample")).alias("centres"))
+        .selectExpr("*", "size(centres) as wanted")
     )
-    moving = materialize(moving).selectExpr("*", "size(centres) as wanted")
 
     settled = []
     while True:
@@ -58,9 +59,8 @@ def k_means(
         )
         settled.append(steps.where("settled").select(*group, "centres"))
         # A centre that lost all its points restarts at the point that is served worst.
-        moving = steps.where("not settled").selectExpr(
-            *group, "if(size(means) < wanted, array_append(means, worst_served), means) as centres", "wanted"
-        )
+        moved = "sort_array(if(size(means) < wanted, array_append(means, worst_served), means))"
+        moving = steps.where("not settled").selectExpr(*group, f"{moved} as centres", "wanted")
         if moving.isEmpty():
             return reduce(DataFrame.union, settled)
 
@@ -71,7 +71,7 @@ def _lloyd_step(weighted: DataFrame, centres: DataFrame, group: Sequence[str], k
         with_nearest_centre(weighted, centres, group, k)
         .selectExpr("*", "x - centre.x as dx", "y - centre.y as dy")
         .selectExpr("*", "dx * dx + dy * dy as squared")
-        .groupBy(*group, "cluster")
+        .groupBy(*group, "wanted", F.expr("centre.x as centre_x"), F.expr("centre.y as centre_y"))
         .agg(
             F.expr("named_struct('x', sum(weight * x) / sum(weight), 'y', sum(weight * y) / sum(weight)) as mean"),
             F.expr("sum(weight * squared) as cost"),
@@ -79,14 +79,14 @@ def _lloyd_step(weighted: DataFrame, centres: DataFrame, group: Sequence[str], k
             F.expr("max(squared) as worst"),
             F.expr("named_struct('x', max_by(x, squared), 'y', max_by(y, squared)) as worst_served"),
         )
-        .groupBy(*group)
+        .groupBy(*group, "wanted")
         .agg(
-            F.expr("sort_array(collect_list(mean)) as means"),
+            F.expr("sort_array(collect_list(named_struct('x', centre_x, 'y', centre_y))) as centres"),
+            F.expr("collect_list(mean) as means"),
             F.expr("sum(cost) as cost"),
             F.expr("sum(gain) as gain"),
             F.expr("max_by(worst_served, worst) as worst_served"),
         )
-        .join(centres, list(group))
     )
 
 

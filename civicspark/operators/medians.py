@@ -1,4 +1,4 @@
-"""Exact medians that never gather a group's values, as the built-in aggregate does."""
+"""Exact medians of groups of any size."""
 
 from collections.abc import Sequence
 
@@ -7,16 +7,42 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.ordering import scan_in_order
 from civicspark.operators.relational import skew_join
+from civicspark.session import materialize
 
+# The built-in aggregate gathers a group's values in one task, so it only gets groups up to this size.
+IN_MEMORY_ROWS = 50_000
 
-def medians(rows: DataFrame, group: Sequence[str], value: str, bucket_width: float) -> DataFrame:
-    """Per group, the ``median`` of the column ``value``; the mean of the two middle values for an even count.
 
-    A histogram finds the one or two buckets that hold the middle ranks, and only their values are sorted. Choose
-    ``bucket_width`` so that the range of the values makes at most some ten thousand buckets. Group columns must
-    not be null; wrap nullable ones in a struct.
+def medians(
+    rows: DataFrame,
+    group: Sequence[str],
+    values: Sequence[str],
+    bucket_width: float,
+    in_memory_rows: int = IN_MEMORY_ROWS,
+) -> DataFrame:
+    """Per group, the median of each column in ``values``; the mean of the two middle values for an even count.
+
+    For a large group, a histogram finds the one or two buckets that hold the middle ranks, and only their values
+    are sorted. Choose ``bucket_width`` so that the range of the values makes at most some ten thousand buckets.
+    Group and value columns must not be null, and ``rows`` is read several times.
     """
-    values = rows.selectExpr(*group, f"{value} as _value", f"floor({value} / {bucket_width}) as _bucket")
+    large = materialize(rows.groupBy(*group).count().where(f"count > {in_memory_rows}").select(*group))
+    in_memory = [F.median(name).alias(name) for name in values]
+    if large.isEmpty():
+        return rows.groupBy(*group).agg(*in_memory)
+
+    listed = skew_join(rows, large, group).unpivot(list(group), list(values), "_column", "_value")
+    by_histogram = (
+        _middle_values(listed, [*group, "_column"], bucket_width)
+        .groupBy(*group)
+        .agg(*(F.expr(f"avg(_value) filter (where _column = '{name}') as {name}") for name in values))
+    )
+    return skew_join(rows, large, group, "left_anti").groupBy(*group).agg(*in_memory).union(by_histogram)
+
+
+def _middle_values(rows: DataFrame, group: Sequence[str], bucket_width: float) -> DataFrame:
+    """The one or two distinct values at each group's middle ranks."""
+    values = rows.withColumn("_bucket", F.expr(f"floor(_value / {bucket_width})"))
     whole = Window.partitionBy(*group)
     middle_buckets = (
         values.groupBy(*group, "_bucket")
@@ -33,9 +59,5 @@ def medians(rows: DataFrame, group: Sequence[str], value: str, bucket_width: flo
     )
     candidates = skew_join(values, middle_buckets, [*group, "_bucket"])
     counted = candidates.groupBy(*candidates.columns).count()
-    return (
-        scan_in_order(counted, [*group, "_bucket"], ["_value"], totals={"_through": "count"})
-        .where("_high > _through - count and _low <= _through")
-        .groupBy(*group)
-        .agg(F.avg("_value").alias("median"))
-    )
+    ranked = scan_in_order(counted, [*group, "_bucket"], ["_value"], totals={"_through": "count"})
+    return ranked.where("_high > _through - count and _low <= _through")

@@ -7,12 +7,15 @@ with one summary row per block.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.relational import skew_join
 from civicspark.session import materialize
 
+_ROWS_SO_FAR = "rows between unbounded preceding and current row"
+_EARLIER_ROWS = "rows between unbounded preceding and 1 preceding"
+
 
 def scan_in_order(
     rows: DataFrame,
@@ -28,38 +31,39 @@ def scan_in_order(
     Each mapping goes from the name of a new column to a SQL expression. ``totals`` sums the expression up to and
     including the row. ``before`` and ``after`` take its nearest non-null value among the earlier and later rows.
     """
-    totals, before, after = totals or {}, before or {}, after or {}
     # Storing the blocks pins their numbers and positions, even if a task has to run again later.
     blocks = materialize(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .selectExpr("*", "spark_partition_id() as _block", "monotonically_increasing_id() as _position")
-    ).withColumn("_group", F.struct(*group))
+    )
+
+    def across_blocks(direction: str) -> str:
+        return f"over (partition by {', '.join(group)} order by _block {direction} {_EARLIER_ROWS})"
 
-    def over(partition: str, sort: str, end: str = "1 preceding") -> str:
-        return f"over (partition by {partition} order by {sort} rows between unbounded preceding and {end})"
+    def within_block(direction: str, frame: str = _EARLIER_ROWS) -> str:
+        return f"over (partition by {', '.join(group)}, _block order by _position {direction} {frame})"
 
     summaries, carries, results = [], [], []
-    for name, value in totals.items():
+    for name, value in (totals or {}).items():
         summaries.append(f"sum({value}) as _{name}")
-        carries.append(f"sum(_{name}) {over('_group', '_block')} as _carried_{name}")
-        local = f"sum({value}) {over('_block, _group', '_position', 'current row')}"
-        results.append(f"{local} + coalesce(_carried_{name}, 0) as {name}")
+        carries.append(f"sum(_{name}) {across_blocks('asc')} as _{name}")
+        results.append(f"sum({value}) {within_block('asc', _ROWS_SO_FAR)} + coalesce(_{name}, 0) as {name}")
     for values, pick, direction in ((before, "max_by", "asc"), (after, "min_by", "desc")):
-        for name, value in values.items():
+        for name, value in (values or {}).items():
             summaries.append(f"{pick}({value}, _position) filter (where ({value}) is not null) as _{name}")
-            carries.append(f"last(_{name}, true) {over('_group', f'_block {direction}')} as _carried_{name}")
-            local = f"last({value}, true) {over('_block, _group', f'_position {direction}')}"
-            results.append(f"coalesce({local}, _carried_{name}) as {name}")
+            carries.append(f"last(_{name}, true) {across_blocks(direction)} as _{name}")
+            results.append(f"coalesce(last({value}, true) {within_block(direction)}, _{name}) as {name}")
 
     # Only a block's first and last group can continue elsewhere, so this has at most two rows per partition.
+    part = f"struct({', '.join(group)}, _block) as _part"
     carried = (
-        blocks.groupBy("_group", "_block")
+        blocks.groupBy(*group, "_block")
         .agg(*map(F.expr, summaries))
-        .selectExpr("_group", "_block", "count(*) over (partition by _group) as _blocks", *carries)
+        .selectExpr(part, f"count(*) over (partition by {', '.join(group)}) as _blocks", *carries)
         .where("_blocks > 1")
     )
-    return blocks.join(F.broadcast(carried), ["_group", "_block"], "left").selectExpr(*rows.columns, *results)
+    return blocks.selectExpr("*", part).join(F.broadcast(carried), "_part", "left").selectExpr(*rows.columns, *results)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -74,24 +78,3 @@ def continue_ids(
     highest = stored.groupBy(*group).agg(F.max(name).alias("_highest"))
     numbered = skew_join(number_rows(rows, group, order, name), highest, group, "left")
     return numbered.withColumn(name, F.expr(f"{name} + coalesce(_highest, 0)")).drop("_highest")
-
-
-def with_surroundings(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, reach: int, chunk_rows: int = 65536
-) -> DataFrame:
-    """Add the arrays ``earlier`` and ``later``: ``value`` of up to ``reach`` rows on either side, in order.
-
-    Groups are cut into chunks, and the rows next to a cut are lent to the chunk on its other side.
-    """
-    chunks = f"sequence(greatest(_rank - {reach}, 0) div {chunk_rows}, (_rank + {reach}) div {chunk_rows})"
-    window = Window.partitionBy(*group, "_chunk").orderBy("_rank")
-    values = F.collect_list(F.expr(value))
-    return (
-        number_rows(rows, group, order, "_rank")
-        .selectExpr("*", f"explode({chunks}) as _chunk")
-        .withColumns(
-            {"earlier": values.over(window.rowsBetween(-reach, -1)), "later": values.over(window.rowsBetween(1, reach))}
-        )
-        .where(f"_chunk = _rank div {chunk_rows}")
-        .drop("_rank", "_chunk")
-    )

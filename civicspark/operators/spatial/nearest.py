@@ -15,7 +15,7 @@ from civicspark.operators.spatial.edges import EDGE, with_edge_box
 from civicspark.operators.spatial.grid import BOX
 from civicspark.session import materialize, task_count
 
-LEAF_CAPACITY = 256
+LEAF_CAPACITY = 128
 
 _CELL = ["cell_x", "cell_y"]
 _FINEST_CELL_M = 1e-6
@@ -69,18 +69,20 @@ def _search(
     root, *levels = _levels(materialize(targets), scope, cell_m)
     carried = [*dict.fromkeys([*probe_keys, *scope]), "x", "y"]
     probes = probes.selectExpr(*carried, f"pow(double('{within}'), 2) as bound")
-    visits = skew_join(probes.repartition(task_count(probes.sparkSession)), root.select(*scope, "children"), scope)
+    probes = probes.repartition(task_count(probes.sparkSession), *probe_keys)
+    # Outer joins keep the probes where they are. Broadcasting them would leave a dense cell's work to one task.
+    visits = skew_join(probes, root.select(*scope, "children"), scope, "left")
     for level in levels:
-        promising = f"filter(children, t -> {_TO_BOX} <= bound * 1.000001d + 1e-9d)"
         entered = (
             visits.withColumn("bound", F.expr(f"least(bound, array_min(transform(children, t -> {_TO_POINT})))"))
-            .selectExpr(*carried, "bound", f"explode({promising}) as child")
-            .select(*carried, "bound", "child.cell_x", "child.cell_y")
+            .selectExpr(*carried, "bound", "explode(children) as t")
+            .where(f"{_TO_BOX} <= bound * 1.000001d + 1e-9d")
+            .select(*carried, "bound", "t.cell_x", "t.cell_y")
         )
-        visits = skew_join(entered, level.select(*scope, *_CELL, "children"), [*scope, *_CELL])
+        visits = skew_join(entered, level.select(*scope, *_CELL, "children"), [*scope, *_CELL], "left")
     best = f"array_min(transform(children, t -> named_struct('squared', {squared_distance}, 'target', t)))"
     return (
-        visits.selectExpr(*probe_keys, f"explode(array({best})) as best")
+        visits.selectExpr(*probe_keys, f"explode(array_compact(array({best}))) as best")
         .groupBy(*probe_keys)
         .agg(F.min("best").alias("best"))
         .selectExpr(*probe_keys, "best.target", "sqrt(best.squared) as distance_m")

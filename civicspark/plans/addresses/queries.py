@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.plans.addresses import changes, gazetteer, jobs, places, profile, quality, search, streets
 from civicspark.plans.addresses.district_model import predict_districts
+from civicspark.plans.predictions import publish_predictions
 from civicspark.sinks.warehouse import Warehouse
 from civicspark.sources.address_files import unpack_records
 from civicspark.sources.tables import load
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "raw_addresses", spread=True)
+    return load(spark, data_dir, "raw_addresses")
 
 
 def gazetteer_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each site's locality table from the staged extract."""
-    localities = gazetteer.build_localities(gazetteer.with_defect(load(spark, data_dir, "raw_addresses")))
+    localities = gazetteer.build_localities(gazetteer.with_defect(_lines(spark, data_dir)))
     return Warehouse.scratch(spark, localities=localities).read("localities")
 
 
@@ -35,17 +36,17 @@ def gazetteer_streets_by_district(spark: SparkSession, data_dir: str) -> DataFra
 
 def address_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged values that the address import would reject."""
-    return quality.violations(load(spark, data_dir, "raw_addresses"), load(spark, data_dir, "districts"))
+    return quality.violations(_lines(spark, data_dir), load(spark, data_dir, "districts"))
 
 
 def address_import_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every staged line: loaded, rejected or dropped, and why."""
-    return quality.import_losses(load(spark, data_dir, "raw_addresses"), load(spark, data_dir, "districts"))
+    return quality.import_losses(_lines(spark, data_dir), load(spark, data_dir, "districts"))
 
 
 def street_name_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the street names whose addresses the import would multiply."""
-    return quality.name_fanout(load(spark, data_dir, "raw_addresses"), load(spark, data_dir, "districts"))
+    return quality.name_fanout(_lines(spark, data_dir), load(spark, data_dir, "districts"))
 
 
 def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +56,12 @@ def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List unknown district names with the likeliest intended one."""
-    return quality.unmatched_districts(load(spark, data_dir, "raw_addresses"), load(spark, data_dir, "districts"))
+    return quality.unmatched_districts(_lines(spark, data_dir), load(spark, data_dir, "districts"))
 
 
 def street_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find misspelt street names that would become streets of their own."""
-    return quality.spelling_variants(load(spark, data_dir, "raw_addresses"))
+    return quality.spelling_variants(_lines(spark, data_dir))
 
 
 def extract_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +72,12 @@ def extract_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of objects, street names and streets per site and overall."""
-    return profile.extract_profile(load(spark, data_dir, "raw_addresses"))
+    return profile.extract_profile(_lines(spark, data_dir))
 
 
 def frequent_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the street names that are common across all sites."""
-    return profile.frequent_names(load(spark, data_dir, "raw_addresses"))
+    return profile.frequent_names(_lines(spark, data_dir))
 
 
 def address_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def geocode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest known address for every incoming position."""
-    return search.reverse_geocode(load(spark, data_dir, "address_changes"), load(spark, data_dir, "raw_addresses"))
+    return search.reverse_geocode(load(spark, data_dir, "address_changes"), _lines(spark, data_dir))
 
 
 def street_side_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,16 +147,17 @@ def service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a district for the addresses that the import would drop, and log the held-out accuracy."""
-    model = predict_districts(_lines(spark, data_dir), load(spark, data_dir, "districts"))
-    model.log_accuracy("district prediction")
-    return model.rows
+    """Propose a district for the addresses that the import would drop, and report the held-out accuracy."""
+    warehouse = Warehouse.scratch(spark)
+    predictions = predict_districts(_lines(spark, data_dir), load(spark, data_dir, "districts"))
+    publish_predictions(predictions, warehouse, "predicted_districts")
+    return warehouse.read("predicted_districts")
 
 
 def merge_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into a stored copy of the extract."""
     warehouse = Warehouse.scratch(spark)
-    jobs.store_extract(load(spark, data_dir, "raw_addresses"), warehouse)
+    jobs.store_extract(_lines(spark, data_dir), warehouse)
     jobs.merge_changes(load(spark, data_dir, "address_changes"), warehouse)
     return changes.current_addresses(warehouse.read("address_objects"))
 

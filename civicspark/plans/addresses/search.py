@@ -7,12 +7,14 @@ from civicspark.functions import geometry
 from civicspark.functions.addresses import house_number
 from civicspark.functions.text import street_key, suffix_key
 from civicspark.operators.medians import medians
-from civicspark.operators.relational import skew_join
+from civicspark.operators.relational import skew_join, with_computed
 from civicspark.operators.spatial.nearest import nearest_point
 from civicspark.plans.addresses.points import located, on_named_streets
 from civicspark.session import materialize
 
-_MATCH_LEVELS = {"address": "house_number, suffix", "number": "house_number, null", "street": "null, null"}
+# What has to agree at each level, beside site and street. A part that a level ignores is a constant.
+_MATCH_LEVELS = {"address": "house_number, suffix", "number": "house_number, ''", "street": "0, ''"}
+_LOOKUP_KEY = ["site_id", "street", "rank", "number", "suffix", "pot"]
 
 
 def search_entries(lines: DataFrame) -> DataFrame:
@@ -20,29 +22,22 @@ def search_entries(lines: DataFrame) -> DataFrame:
     points = materialize(
         located(on_named_streets(lines).where("onm is not null")).select("site_id", "onm", "pot", "stn", "x", "y")
     )
-    kinds = "stack(3, 'locality', null, null, 'district', pot, null, 'street', pot, stn) as (kind, pot, stn)"
-    members = points.selectExpr("site_id", "onm", kinds, "x", "y").selectExpr(
-        "struct(site_id, kind, onm, pot, stn) as entry", "x", "y"
-    )
-    coordinates = members.selectExpr("entry", "stack(2, 'x', x, 'y', y) as (axis, value)")
-    markers = (
-        medians(coordinates, ["entry", "axis"], "value", bucket_width=128)
-        .groupBy("entry")
-        .agg(*(F.expr(f"max(if(axis = '{axis}', median, null)) as marker_{axis}") for axis in "xy"))
-    )
-    boxes = members.groupBy("entry").agg(F.count("*").alias("n_lines"), *geometry.extent())
-    return boxes.join(markers, "entry").selectExpr("entry.*", "* except (entry)")
+    kinds = "stack(3, 'locality', '', '', 'district', pot, '', 'street', pot, stn) as (kind, pot, stn)"
+    members, entry = points.selectExpr("site_id", "onm", kinds, "x", "y"), ["site_id", "kind", "onm", "pot", "stn"]
+    markers = medians(members, entry, ["x", "y"], bucket_width=128).toDF(*entry, "marker_x", "marker_y")
+    unused_names = {"pot": F.expr("if(kind = 'locality', null, pot)"), "stn": F.expr("if(kind = 'street', stn, null)")}
+    boxes = members.groupBy(*entry).agg(F.count("*").alias("n_lines"), *geometry.extent())
+    return boxes.join(markers, entry).withColumns(unused_names)
 
 
 def _with_lookup_keys(rows: DataFrame, *columns: str) -> DataFrame:
-    """Up to six keys per row, by ``rank`` from the most exact; the parts that a key ignores are null."""
-    keys = [f"{parts}, {district}" for parts in _MATCH_LEVELS.values() for district in ("pot", "null")]
+    """Up to six keys per row, by ``rank`` from the most exact: each level with the district, and without it."""
+    keys = [f"{parts}, {district}" for parts in _MATCH_LEVELS.values() for district in ("pot", "''")]
     stacked = ", ".join(f"{rank}, {parts}" for rank, parts in enumerate(keys))
     return (
-        rows.withColumns({"street": street_key("stn"), "suffix": suffix_key("adz")})
+        with_computed(rows, {"street": street_key("stn"), "suffix": suffix_key("adz")})
         .selectExpr(*columns, "site_id", "street", f"stack({len(keys)}, {stacked}) as (rank, number, suffix, pot)")
-        .where("(number is not null or rank >= 4) and (pot is not null or rank % 2 = 1)")
-        .selectExpr(*columns, "struct(site_id, street, rank, number, suffix, pot) as key")
+        .where("number is not null and pot is not null")
     )
 
 
@@ -53,16 +48,17 @@ def geocode(changes: DataFrame, lines: DataFrame) -> DataFrame:
     change's own district is preferred, then the lowest line. Lines are reduced to the best one per key before the
     join, so a change meets at most six rows however long its street is.
     """
-    wanted = changes.where("stn is not null").withColumn("house_number", house_number())
+    wanted = _with_lookup_keys(changes.where("stn is not null").withColumn("house_number", house_number()), "change_id")
+    offered = _with_lookup_keys(located(lines.where("stn is not null")), "line_id", "x", "y")
     best_lines = (
-        _with_lookup_keys(located(lines.where("stn is not null")), "line_id", "x", "y")
-        .groupBy("key")
+        skew_join(offered, wanted.select(*_LOOKUP_KEY).distinct(), _LOOKUP_KEY, "left_semi")
+        .groupBy(*_LOOKUP_KEY)
         .agg(F.expr("min_by(x, line_id) as x"), F.expr("min_by(y, line_id) as y"), F.expr("min(line_id) as line_id"))
     )
     levels = ", ".join(f"'{level}'" for level in _MATCH_LEVELS)
     return (
-        skew_join(_with_lookup_keys(wanted, "change_id"), best_lines, ["key"], "left")
-        .withColumn("rank", F.expr("if(line_id is null, null, key.rank)"))
+        skew_join(wanted, best_lines, _LOOKUP_KEY, "left")
+        .withColumn("rank", F.expr("if(line_id is null, null, rank)"))
         .groupBy("change_id")
         .agg(
             F.expr(f"coalesce(get(array({levels}), int(min(rank) div 2)), 'none') as match_level"),

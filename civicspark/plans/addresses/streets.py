@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicspark.functions.addresses import in_zone
 from civicspark.operators.graphs import connected_components, with_component
 from civicspark.operators.lines import trace_lines
-from civicspark.operators.ordering import scan_in_order, with_surroundings
+from civicspark.operators.ordering import scan_in_order
 from civicspark.operators.relational import skew_join
 from civicspark.operators.spatial.proximity import linked_cells, with_cell
 from civicspark.plans.addresses.points import STREET, located, on_named_streets, with_numbers
@@ -17,6 +17,8 @@ MISPLACED_M = 150
 _NUMBER = [*STREET, "house_number"]
 # A house number is judged against this many of the street's numbers on either side.
 _NEIGHBOURS = 3
+# A very long street is judged in stretches of house numbers, each of which also sees a margin of the next.
+_STRETCH_NUMBERS, _MARGIN_NUMBERS = 16384, 1024
 
 
 def _numbered_points(lines: DataFrame) -> DataFrame:
@@ -48,20 +50,24 @@ def interpolate_points(lines: DataFrame) -> DataFrame:
     ``basis`` is ``same_number`` if other lines locate its number, ``interpolated`` between the nearest located
     numbers below and above, and otherwise ``none``: nothing is extrapolated.
     """
-    numbered = with_numbers(on_named_streets(lines)).where("house_number is not null")
+    side = [*STREET, "parity"]
+    plausible = {axis: F.when(in_zone(), F.col(axis)) for axis in "xy"}
+    numbered = materialize(
+        with_numbers(on_named_streets(lines))
+        .where("house_number is not null")
+        .withColumns(plausible)
+        .selectExpr("line_id", *_NUMBER, "pmod(house_number, 2) as parity", "x", "y")
+    )
+    sides_with_gaps = numbered.where("x is null").select(*side).distinct()
     # Located lines melt into one anchor per number, which sorts before the lines of that number that need one.
     anchors_and_gaps = (
-        numbered.groupBy(*_NUMBER, F.when(in_zone(), None).otherwise(F.col("line_id")).alias("gap_id"))
+        skew_join(numbered, sides_with_gaps, side)
+        .groupBy(*side, "house_number", F.expr("if(x is null, line_id, null) as gap_id"))
         .agg(F.expr("avg(x) as x"), F.expr("avg(y) as y"))
-        .selectExpr("*", "pmod(house_number, 2) as parity")
     )
     anchor = "if(gap_id is null, struct(bigint(house_number) as number, x, y), null)"
     gaps = scan_in_order(
-        anchors_and_gaps,
-        [*STREET, "parity"],
-        ["house_number", "gap_id"],
-        before={"below": anchor},
-        after={"above": anchor},
+        anchors_and_gaps, side, ["house_number", "gap_id"], before={"below": anchor}, after={"above": anchor}
     ).where("gap_id is not null")
     basis = """case when below.number = house_number then 'same_number'
                     when below is not null and above is not null then 'interpolated' else 'none' end"""
@@ -94,12 +100,22 @@ def _expected_positions(points: DataFrame) -> DataFrame:
     A running median follows bends and jumps, and ignores a minority of stray points. Each number counts once, at
     the mean of its points; ``own`` is its place in ``around``, from 1.
     """
-    numbers = points.groupBy(*_NUMBER).agg(F.expr("avg(x) as x"), F.expr("avg(y) as y"))
-    knot = "struct(house_number, x, y)"
+
+    def stretch(offset: int) -> str:
+        return f"(house_number + {offset}L) div {_STRETCH_NUMBERS}"
+
+    along = f"partition by {', '.join(STREET)}, stretch order by house_number rows between {_NEIGHBOURS} preceding"
     low, high = "int((size(around) - 1) / 2)", "int(size(around) / 2)"
     return (
-        with_surroundings(numbers, STREET, ["house_number"], knot, _NEIGHBOURS)
-        .selectExpr(*_NUMBER, "size(earlier) + 1 as own", f"earlier || array({knot}) || later as around")
+        points.groupBy(*_NUMBER)
+        .agg(F.expr("avg(x) as x"), F.expr("avg(y) as y"))
+        .selectExpr("*", f"explode(sequence({stretch(-_MARGIN_NUMBERS)}, {stretch(_MARGIN_NUMBERS)})) as stretch")
+        .selectExpr(
+            "*",
+            f"count(*) over ({along} and current row) as own",
+            f"collect_list(struct(house_number, x, y)) over ({along} and {_NEIGHBOURS} following) as around",
+        )
+        .where(f"stretch = {stretch(0)}")
         .selectExpr("*", "sort_array(around.x) as xs", "sort_array(around.y) as ys")
         .selectExpr(*_NUMBER, "own", "around", *(f"({v}s[{low}] + {v}s[{high}]) / 2 as expected_{v}" for v in "xy"))
     )

@@ -22,9 +22,20 @@ def newest_responses(responses: DataFrame) -> DataFrame:
 
 
 def explode_features(documents: DataFrame) -> DataFrame:
-    """One row per feature of parsed responses, with its ``feature_no`` from 1."""
-    return documents.selectExpr("*", "posexplode(features) as (position, feature)").selectExpr(
-        "* except (features, position, feature)", "position + 1 as feature_no", "feature.*"
+    """One row per feature of parsed responses."""
+    return documents.selectExpr("* except (features)", "inline(features)")
+
+
+def filter_by_keys(documents: DataFrame, key: str, keys: str) -> DataFrame:
+    """Keep the features whose ``key``, a SQL expression over ``feature``, is in the array column ``keys``."""
+    return documents.withColumn("features", F.expr(f"filter(features, feature -> array_contains({keys}, {key}))"))
+
+
+def limit_features(documents: DataFrame) -> DataFrame:
+    """Keep the first ``max_features`` features, as a service does, and count the others in ``n_lost``."""
+    kept = "greatest(least(max_features, size(features)), 0)"
+    return documents.withColumns(
+        {"n_lost": F.expr(f"bigint(size(features) - {kept})"), "features": F.expr(f"slice(features, 1, {kept})")}
     )
 
 
@@ -67,7 +78,7 @@ def polygon_table(responses: DataFrame) -> DataFrame:
 
 
 def _selections(responses: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per site's ``selection`` with a usable newest response: the ``keys`` asked for and those ``offered``.
+    """Per site's ``selection`` with a usable newest response: the ``keys`` asked for and the ``features`` on offer.
 
     The boundary picks features of the site's layer by their own key; areas are associations picked by their
     parent's key.
@@ -75,25 +86,15 @@ def _selections(responses: DataFrame, sites: DataFrame) -> DataFrame:
     both = f"""stack(2, 'boundary', 'boundary_keys', layer, boundary_keys,
                         'areas', 'parent_keys', '{ASSOCIATIONS}', parent_keys) as (selection, setting, layer, keys)"""
     wanted = sites.selectExpr("site_id", "max_features", both).where("array_size(keys) > 0")
-    return (
-        parse_responses(newest_responses(responses).join(wanted, ["site_id", "layer"]), polygons=False)
-        .where("error is null")
-        .selectExpr("*", "if(selection = 'boundary', features.schluessel, features.zugehoerig) as offered")
-    )
+    asked = newest_responses(responses).join(wanted, ["site_id", "layer"])
+    return parse_responses(asked, polygons=False).where("error is null")
 
 
 def select_capped(responses: DataFrame, sites: DataFrame) -> DataFrame:
     """The features that a service limited to the site's ``max_features`` would return, and how many it loses."""
-    selected = """array_compact(transform(offered, (key, i) ->
-        if(array_contains(keys, key), struct(i + 1 as feature_no, features[i].schluessel as schluessel), null)))"""
-    return (
-        _selections(responses, sites)
-        .selectExpr("*", f"{selected} as selected")
-        .selectExpr("*", "greatest(least(max_features, size(selected)), 0) as n_kept")
-        .selectExpr("*", "bigint(size(selected) - n_kept) as n_lost")
-        .selectExpr("site_id", "selection", "response_id", "n_lost", "inline(slice(selected, 1, n_kept))")
-        .select("site_id", "selection", "feature_no", "response_id", "schluessel", "n_lost")
-    )
+    key = "if(selection = 'boundary', feature.schluessel, feature.zugehoerig)"
+    returned = explode_features(limit_features(filter_by_keys(_selections(responses, sites), key, "keys")))
+    return returned.select("site_id", "selection", "feature_no", "response_id", "schluessel", "n_lost")
 
 
 def settings_faults(responses: DataFrame, sites: DataFrame) -> DataFrame:
@@ -106,8 +107,9 @@ def settings_faults(responses: DataFrame, sites: DataFrame) -> DataFrame:
         "max_features": "max_features is null",
     }
     missing = sites.select("site_id", F.explode(broken_rules(required)).alias("setting"))
+    offered = "if(selection = 'boundary', features.schluessel, features.zugehoerig)"
     futile = _selections(responses, sites).selectExpr(
-        "site_id", "setting", "'selects_nothing'", "explode(array_except(array_compact(keys), offered))"
+        "site_id", "setting", "'selects_nothing'", f"explode(array_except(array_compact(keys), {offered}))"
     )
     return missing.selectExpr("*", "'missing' as rule", "string(null) as key_value").union(futile)
 

@@ -60,7 +60,7 @@ def import_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def addresses_outside_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the addresses outside their site's new boundary, and how far."""
-    return boundary.outside(load(spark, data_dir, "raw_addresses", spread=True), _boundaries(spark, data_dir))
+    return boundary.outside(load(spark, data_dir, "raw_addresses"), _boundaries(spark, data_dir))
 
 
 def dissolve_boundary(spark: SparkSession, data_dir: str) -> DataFrame:

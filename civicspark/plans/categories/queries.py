@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from civicspark.plans.categories import groups, jobs, tree
 from civicspark.plans.categories.outline import CheckedSheets, check_sheets, newest_sheets
 from civicspark.plans.categories.sync import CategorySync
+from civicspark.plans.predictions import publish_predictions
+from civicspark.session import materialize
 from civicspark.sinks.warehouse import Warehouse
 from civicspark.sources.directory import org_units
 from civicspark.sources.tables import load, table_path
@@ -57,7 +59,7 @@ def category_path_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the directory groups that each site's newest sheet needs, and write them as text reports."""
-    required = groups.required_groups(_sheets_in_force(spark, data_dir))
+    required = materialize(groups.required_groups(_sheets_in_force(spark, data_dir)))
     jobs.write_group_reports(required, Warehouse.scratch(spark))
     return required
 
@@ -100,7 +102,7 @@ def similar_category_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_responsible_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a group for subcategories that have none, and log the held-out accuracy."""
-    model = groups.suggest_groups(**_stored(spark, data_dir))
-    model.log_accuracy("group suggestion")
-    return model.rows
+    """Suggest a group for subcategories that have none, and report the held-out accuracy."""
+    warehouse = Warehouse.scratch(spark)
+    publish_predictions(groups.suggest_groups(**_stored(spark, data_dir)), warehouse, "suggested_groups")
+    return warehouse.read("suggested_groups")

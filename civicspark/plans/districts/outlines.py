@@ -42,26 +42,22 @@ def faults(shapes: DataFrame) -> DataFrame:
     that reaches outside its shell).
     """
     shape = [name for name in shapes.columns if name != "geom"]
-    polygon = [*shape, "polygon_no"]
-    polygons = explode_polygons(shapes)
-
+    rings = shapes.selectExpr(*shape, "posexplode_outer(flatten(geom)) as (ring_no, ring)")
     ring_rules = {
         "no_geometry": "ring is null",
         "repeated_vertex": "array_contains(zip_with(ring, slice(ring, 2, size(ring)), (a, b) -> a = b), true)",
         "flat_ring": geometry.ring_area("ring") < FLAT_RING_M2,
     }
-    rings = shapes.selectExpr(*shape, "explode_outer(flatten(geom)) as ring")
 
-    hole_vertices = polygons.selectExpr(*polygon, "inline(flatten(slice(rings, 2, size(rings))))").distinct()
-    shells = polygons.where("size(rings) > 1").selectExpr(*polygon, "array(slice(rings, 1, 1)) as geom")
     shell = [*shape, "shell_no"]
-    hole_vertices, shells = (rows.withColumnRenamed("polygon_no", "shell_no") for rows in (hole_vertices, shells))
-    stray = hole_vertices.join(covered_points(hole_vertices, shells, shell), hole_vertices.columns, "left_anti")
+    holed = shapes.selectExpr(*shape, "posexplode(geom) as (shell_no, rings)").where("size(rings) > 1")
+    hole_vertices = holed.selectExpr(*shell, "inline(flatten(slice(rings, 2, size(rings))))").distinct()
+    inside = covered_points(hole_vertices, holed.selectExpr(*shell, "array(slice(rings, 1, 1)) as geom"), shell)
 
     findings = [
         rings.select(*shape, F.explode(broken_rules(ring_rules)).alias("rule")),
-        crossings(explode_edges(polygons), [*polygon, "ring_no"]).selectExpr(*shape, "'self_crossing'"),
-        stray.selectExpr(*shape, "'stray_hole'"),
+        crossings(rings.where("ring is not null"), [*shape, "ring_no"]).selectExpr(*shape, "'self_crossing'"),
+        hole_vertices.join(inside, hole_vertices.columns, "left_anti").selectExpr(*shape, "'stray_hole'"),
     ]
     return reduce(DataFrame.union, findings).distinct()
 

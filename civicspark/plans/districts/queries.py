@@ -24,7 +24,7 @@ def geometry_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored district and area geometries that are missing or invalid."""
 
     def shapes(table: str, key: str) -> DataFrame:
-        rows = load(spark, data_dir, table, spread=True)
+        rows = load(spark, data_dir, table)
         return rows.selectExpr(f"'{table}' as source_table", "site_id", f"{key} as object_id", "geom")
 
     return outlines.faults(shapes("districts", "district_id").union(shapes("areas", "area_id")))
@@ -47,10 +47,10 @@ def simplify_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_district_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each address's named district against the outline that contains it."""
-    lines = load(spark, data_dir, "raw_addresses", spread=True)
+    lines = load(spark, data_dir, "raw_addresses")
     return locating.check_districts(lines, load(spark, data_dir, "districts"))
 
 
 def address_area_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the managing authority of each address."""
-    return locating.assign_areas(load(spark, data_dir, "raw_addresses", spread=True), load(spark, data_dir, "areas"))
+    return locating.assign_areas(load(spark, data_dir, "raw_addresses"), load(spark, data_dir, "areas"))

@@ -13,6 +13,7 @@ only unused folders behind. Nothing is ever overwritten or deleted.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -62,8 +63,12 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
+class ConflictError(RuntimeError):
+    """Another job published a table while this one was writing it."""
+
+
 class Warehouse:
-    """A folder of tables that change together. One job at a time may write to it; any number may read."""
+    """A folder of tables that change together. Jobs may write side by side as long as their tables differ."""
 
     def __init__(self, spark: SparkSession, folder: str):
         if not folder:
@@ -109,15 +114,21 @@ class Warehouse:
         names = [change.table for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a release can change a table only once: {names}")
-        old = self._release()
-        writes = [partial(self.stage, change, old["tables"].get(change.table)) for change in changes]
-        new = {
-            "number": old["number"] + 1,
-            "tables": {**old["tables"], **dict(zip(names, in_parallel(self.spark, writes)))},
-            "marks": {**old["marks"], **(marks or {})},
-        }
-        path = f"{self.folder}/_releases/{new['number']:010d}.json"
-        filesystem.create_text(self.spark, path, json.dumps(new, indent=1))
+        before = self._release()["tables"]
+        writes = [partial(self.stage, change, before.get(change.table)) for change in changes]
+        written = dict(zip(names, in_parallel(self.spark, writes)))
+        while True:
+            newest = self._release()
+            if overtaken := [name for name in names if newest["tables"].get(name) != before.get(name)]:
+                raise ConflictError(f"published meanwhile by another job: {', '.join(overtaken)}")
+            release = {
+                "number": newest["number"] + 1,
+                "tables": {**newest["tables"], **written},
+                "marks": {**newest["marks"], **(marks or {})},
+            }
+            with suppress(FileExistsError):
+                path = f"{self.folder}/_releases/{release['number']:010d}.json"
+                return filesystem.create_text(self.spark, path, json.dumps(release, indent=1))
 
     def stage(self, change: Change, stored: dict | None) -> dict:
         """Write one change where no reader looks yet, and return the table's entry for the next release."""

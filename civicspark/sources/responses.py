@@ -17,7 +17,8 @@ from civicspark.sources.xml import ASCII_WHITE_SPACE, child_text, children, pars
 FEATURE_VALUES = ["zugehoerig", "schluessel", "kennung", "gen"]
 
 _POLYGON = "struct<srs_name:string, has_exterior:boolean, rings:array<struct<notation:string, text:string>>>"
-_FEATURE = f"struct<{', '.join(f'{name}:string' for name in FEATURE_VALUES)}, polygons:array<{_POLYGON}>, gml:string>"
+_VALUES = ", ".join(f"{name}:string" for name in FEATURE_VALUES)
+_FEATURE = f"struct<feature_no:int, {_VALUES}, polygons:array<{_POLYGON}>, gml:string>"
 _DOCUMENT = f"error string, n_exceptions int, exception_code string, exception_text string, features array<{_FEATURE}>"
 
 
@@ -39,9 +40,9 @@ def parse_responses(responses: DataFrame, *, polygons: bool = True, markup: bool
     """Replace each response's ``body`` with what it says.
 
     ``error`` is ``malformed``, ``exception`` or, for a usable response, null. ``features`` lists the elements named
-    like the response's layer in document order, and is empty unless the response is usable. Their ``polygons``
-    stay text, for ``functions.gml`` to decode once the wanted features are selected; leave them out if only values
-    are needed. With ``markup``, ``gml`` holds each feature's polygons as XML.
+    like the response's layer, numbered from 1 in document order, and is empty unless the response is usable. Their
+    ``polygons`` stay text, for ``functions.gml`` to decode once the wanted features are selected; leave them out if
+    only values are needed. With ``markup``, ``gml`` holds each feature's polygons as XML.
     """
     schema = StructType.fromDDL(_DOCUMENT)
     arrow_type = to_arrow_type(schema)
@@ -66,8 +67,8 @@ def _document(body: str, layer: str, polygons: bool, markup: bool) -> dict:
             "exception_text": child_text(exceptions[0], "ows:ExceptionText").strip(ASCII_WHITE_SPACE) or None,
             "features": [],
         }
-    features = [_feature(element, polygons, markup) for element in root.iter(layer) if element.tag == layer]
-    return {"n_exceptions": 0, "features": features}
+    features = (_feature(element, polygons, markup) for element in root.iter(layer) if element.tag == layer)
+    return {"n_exceptions": 0, "features": [{"feature_no": n, **feature} for n, feature in enumerate(features, 1)]}
 
 
 def _feature(element: Element, polygons: bool, markup: bool) -> dict:

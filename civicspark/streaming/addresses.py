@@ -14,6 +14,7 @@ from civicspark.schemas import ADDRESS_FIELDS
 from civicspark.session import default_setting, materialize
 from civicspark.sinks.warehouse import Append, Change, Replace, Upsert, Warehouse
 from civicspark.sources.address_files import stream_address_records
+from civicspark.sources.folders import listing_in_batches
 from civicspark.streaming.runner import start_publishing
 
 LATE_AFTER_HOURS = 24
@@ -32,7 +33,9 @@ def start_file_staging(folder: str, warehouse: Warehouse, interval: str | None =
             Append("line_quarantine", bad),
         ]
 
-    return start_publishing(stream_address_records(warehouse.spark, folder), warehouse, "file_staging", stage, interval)
+    with listing_in_batches(warehouse.spark):
+        records = stream_address_records(warehouse.spark, folder)
+        return start_publishing(records, warehouse, "file_staging", stage, interval)
 
 
 def staging_counts(warehouse: Warehouse) -> DataFrame:
