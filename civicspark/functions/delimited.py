@@ -12,20 +12,10 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _LONE_CR = r"\r(?!\n)"
 
 
-def _field(separator: str) -> str:
-    return f'(?:{_QUOTED}|[^"{separator}]*+)'
-
-
-def has_fields(record: str, separator: str, count: int) -> Column:
-    """Whether ``record`` is exactly ``count`` properly quoted fields."""
-    field = _field(separator)
-    return F.rlike(record, F.lit(rf"\A{field}(?:{separator}{field}){{{count - 1}}}+\z"))
-
-
 def is_well_quoted(text: str, separator: str) -> Column:
-    """Whether every quote in a text of many records opens a field, closes one, or is doubled inside one."""
+    """Whether every quote in a text of one or more records opens a field, closes one, or is doubled inside one."""
     field = rf'(?:{_QUOTED}|(?:[^"{separator}\r\n]++|{_LONE_CR})*+)'
-    return F.rlike(text, F.lit(rf"\A{field}(?:(?:{separator}|\r?\n){field})*+\z"))
+    return F.expr(rf"""not contains({text}, '"') or {text} rlike r'\A{field}(?:(?:{separator}|\r?\n){field})*+\z'""")
 
 
 def records(text: str) -> Column:
@@ -33,19 +23,12 @@ def records(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf'(?:{_QUOTED}|[^"\r\n]++|{_LONE_CR})++'), 0)
 
 
-def raw_fields(record: str, separator: str) -> Column:
-    """The fields of a well-quoted record, still in their quotes."""
+def fields(record: str, separator: str) -> Column:
+    """The values of a well-quoted record: null for an empty field, and the empty string for ``""``."""
+    with_quotes = f"""regexp_extract_all({record} || '{separator}', r'({_QUOTED}|[^"{separator}]*+){separator}', 1)"""
+    unquoted = """if(startswith(_f, '"'), replace(substr(_f, 2, length(_f) - 2), '""', '"'), _f)"""
     return F.expr(
         f"""if(contains({record}, '"'),
-               regexp_extract_all({record} || '{separator}', r'({_field(separator)}){separator}', 1),
-               split({record}, '{separator}'))"""
-    )
-
-
-def field_value(fields: str, position: int) -> Column:
-    """The value at ``position`` of ``raw_fields``: null if missing or empty, the empty string for ``""``."""
-    field = f"get({fields}, {position})"
-    return F.expr(
-        f"""case when startswith({field}, '"') then replace(substr({field}, 2, length({field}) - 2), '""', '"')
-                 when {field} != '' then {field} end"""
+               transform({with_quotes}, _f -> if(_f = '', null, {unquoted})),
+               transform(split({record}, '{separator}'), _f -> if(_f = '', null, _f)))"""
     )

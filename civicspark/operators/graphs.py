@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.relational import skew_join
-from civicspark.session import materialize
+from civicspark.session import materialize, task_count
 
-# Once no more edges than this are left, a single pass in memory is cheaper than further shuffles.
-IN_MEMORY_EDGES = 500_000
+# A task holds about this many edges at a time, so a graph this small needs no further passes.
+IN_MEMORY_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str], in_memory_edges: int = IN_MEMORY_EDGES) -> DataFrame:
@@ -20,30 +20,29 @@ def connected_components(edges: DataFrame, scope: Sequence[str], in_memory_edges
     The label is one of the component's nodes. Nodes are only compared within their scope, and a node without an
     edge to another one gets no row.
 
-    Each pass merges every node into the neighbour with the lowest hash, which shrinks chains and stars alike by a
-    constant factor (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions").
+    The graph is contracted in passes. The first merges what is connected within each range of the sorted edges,
+    which removes nearly all of them if neighbours have similar ids. Each later one merges every node into the
+    neighbour with the lowest hash, which shrinks any graph by a constant factor (Łącki, Mirrokni and Włodarczyk,
+    "Connected Components at Scale via Local Contractions").
     """
     merges = []
     edges = _simple_graph(edges, scope)
     while edges.count() > in_memory_edges:
-        merge = materialize(
-            edges.selectExpr(*scope, "stack(4, a, a, a, b, b, a, b, b) as (node, neighbour)")
-            .groupBy(*scope, "node")
-            .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(merges)})) as component"))
-        )
+        if merges:
+            choices = edges.selectExpr(*scope, "stack(4, a, a, a, b, b, a, b, b) as (node, component)")
+        else:
+            ranges = edges.repartitionByRange(task_count(edges.sparkSession), *edges.columns)
+            choices = _label_in_chunks(ranges.sortWithinPartitions(*edges.columns), in_memory_edges)
+        lowest_hash = F.expr(f"min_by(component, xxhash64(component, {len(merges)})) as component")
+        merges.append(materialize(choices.groupBy(*scope, "node").agg(lowest_hash)))
         for end in "ab":
-            renamed = skew_join(edges, merge.withColumnRenamed("node", end), [*scope, end])
-            edges = renamed.drop(end).withColumnRenamed("component", end)
+            edges = with_component(edges, merges[-1], scope, end).drop(end).withColumnRenamed("component", end)
         edges = _simple_graph(edges, scope)
-        merges.append(merge)
 
-    schema = edges.selectExpr(*scope, "a as node", "a as component").schema
-    labels = (edges.repartition(*scope) if scope else edges.repartition(1)).mapInArrow(_label_in_memory, schema)
+    labels = _label_in_chunks(edges.repartition(*scope) if scope else edges.repartition(1), in_memory_edges)
     for merge in reversed(merges):
-        merged_further = labels.selectExpr(*scope, "node as component", "component as _final")
-        labels = skew_join(merge, merged_further, [*scope, "component"], "left").selectExpr(
-            *scope, "node", "coalesce(_final, component) as component"
-        )
+        labels = with_component(merge.withColumnRenamed("component", "_merged"), labels, scope, "_merged")
+        labels = labels.select(*scope, "node", "component")
     return labels
 
 
@@ -57,15 +56,26 @@ def _simple_graph(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr(*scope, "least(a, b) as a", "greatest(a, b) as b").distinct())
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
+def _label_in_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """The components within each chunk of each partition. A partition of up to ``chunk_edges`` is one chunk."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield from _label(pa.Table.from_batches(chunk)).to_batches()
+                chunk = []
+        if chunk:
+            yield from _label(pa.Table.from_batches(chunk)).to_batches()
+
+    return edges.mapInArrow(label, edges.withColumnsRenamed({"a": "node", "b": "component"}).schema)
+
+
+def _label(edges: pa.Table) -> pa.Table:
+    """Hook the higher root of every edge to the lower one and shorten the paths, until all edges are inner ones."""
     names = [*edges.column_names[:-2], "node"]
-    ends = pa.concat_tables(
-        [edges.drop_columns(other).rename_columns(names) for other in "ba"], promote_options="default"
-    )
+    ends = pa.concat_tables(edges.drop_columns(other).rename_columns(names) for other in "ba")
     codes = ends.to_pandas().groupby(names, sort=False, dropna=False).ngroup().to_numpy()
     root, first_row = np.unique(codes, return_index=True)
     a, b = codes.reshape(2, -1)
@@ -74,7 +84,7 @@ def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         while (root != root[root]).any():
             root = root[root]
     nodes = ends.take(first_row)
-    yield from nodes.append_column("component", nodes["node"].take(root)).to_batches()
+    return nodes.append_column("component", nodes["node"].take(root))
 
 
 def follow_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:

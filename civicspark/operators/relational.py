@@ -18,6 +18,22 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_route")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of possibly few ``rows`` to a large ``table``.
+
+    The kept side of an outer join cannot be broadcast, so even a tiny batch would shuffle the whole table. A
+    semi-join, which can broadcast the batch, narrows the table first.
+    """
+    return rows.join(table.join(rows, list(keys), "left_semi"), list(keys), "left")
+
+
+def keep_newer(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the last of ``rows`` if it sorts after the key's ``stored`` row, or if there is none."""
+    position = f"struct({', '.join(order)})"
+    compared = look_up(keep_last(rows, keys, order), stored.selectExpr(*keys, f"{position} as _stored"), keys)
+    return compared.where(f"_stored is null or {position} > _stored").drop("_stored")
+
+
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are expensive to compute and will be filtered on.
 

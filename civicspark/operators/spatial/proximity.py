@@ -40,8 +40,11 @@ def linked_cells(
     placed = _in_parts(points, scope, side)
     cells = materialize(_summaries(placed, scope))
     neighbours = ", ".join(f"cell + {dx * 2**32 + dy}" for dx, dy in _FORWARD)
-    pairs = cells.selectExpr(*scope, "cell as a", "summary as p", f"explode(array({neighbours})) as b").join(
-        cells.selectExpr(*scope, "cell as b", "summary as q"), [*scope, "b"]
+    # Most neighbours are empty, so only ids are sent out to find the others.
+    pairs = (
+        cells.selectExpr(*scope, "cell as a", f"explode(array({neighbours})) as b")
+        .join(cells.selectExpr(*scope, "cell as b", "summary as q"), [*scope, "b"])
+        .join(cells.selectExpr(*scope, "cell as a", "summary as p"), [*scope, "a"])
     )
 
     links = []

@@ -7,7 +7,7 @@ objects as such, so changes can be merged in any order and any number of times w
 from pyspark.sql import DataFrame
 
 from civicspark.operators.ordering import scan_in_order
-from civicspark.operators.relational import keep_last
+from civicspark.operators.relational import keep_last, look_up
 from civicspark.schemas import CHANGEABLE_FIELDS
 
 OBJECT = ["site_id", "oi"]
@@ -50,7 +50,7 @@ def changed_objects(objects: DataFrame, changes: DataFrame) -> DataFrame:
     last = keep_last(complete(changes).drop("received_at"), OBJECT, ["changed_at", "change_id"])
     stored = objects.selectExpr(*OBJECT, "struct(changed_at, change_id) as applied", "in_extract")
     return (
-        last.join(stored, OBJECT, "left")
+        look_up(last, stored, OBJECT)
         .where("applied.change_id is null or struct(changed_at, change_id) > applied")
         .selectExpr(
             *OBJECT,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicspark.functions.addresses import coordinate, house_number, over_long
 from civicspark.functions.text import match_key, street_key, suffix_key
 from civicspark.operators.ordering import number_rows
-from civicspark.operators.relational import keep_first, skew_join
+from civicspark.operators.relational import broken_rules, keep_first, skew_join
 from civicspark.operators.similarity import near_spellings
 from civicspark.plans.addresses.gazetteer import KEPT, classify_lines
 from civicspark.plans.addresses.points import STREET, on_named_streets, with_numbers
@@ -25,22 +25,25 @@ def violations(lines: DataFrame, districts: DataFrame) -> DataFrame:
 
     Numbers only have to be readable on lines that the import keeps: those with a locality and a known district.
     """
-    checks = [(name, "too_long", over_long(name)) for name in ADDRESS_FIELDS]
-    checks.append(("hnr", "not_integer", F.isnotnull("hnr") & F.isnull(house_number())))
-    checks += [(name, "not_number", F.isnotnull(name) & F.isnull(coordinate(name))) for name in ("eee", "nnn")]
-    findings = (
-        F.when(broken, F.expr(f"struct('{name}' as field_name, '{rule}' as rule, {name} as field_value)"))
-        for name, rule, broken in checks
-    )
-    found = (
-        with_numbers(lines)
-        .where(F.col("bad_number") | over_long())
-        .select("line_id", "site_id", "onm", "pot", F.inline(F.array_compact(F.array(*findings))))
-    )
+    # Only the few lines with some fault are taken apart into their fields.
+    faulty = with_numbers(lines).where(F.col("bad_number") | over_long())
+    known = _district_names(districts).withColumn("known", F.lit(True))
+    fields = ", ".join(f"'{name}', {width}, {name}" for name, width in ADDRESS_FIELDS.items())
+    rules = {
+        "too_long": "length(rtrim(field_value)) > width",
+        "not_integer": F.expr("kept and field_name = 'hnr'") & F.isnull(house_number("field_value")),
+        "not_number": F.expr("kept and field_name in ('eee', 'nnn')") & F.isnull(coordinate("field_value")),
+    }
     return (
-        skew_join(found, _district_names(districts).withColumn("known", F.lit(True)), ["site_id", "pot"], "left")
-        .where("rule = 'too_long' or (onm is not null and known)")
-        .select("line_id", "field_name", "rule", "site_id", "field_value")
+        skew_join(faulty, known, ["site_id", "pot"], "left")
+        .selectExpr(
+            "line_id",
+            "site_id",
+            "onm is not null and known as kept",
+            f"stack({len(ADDRESS_FIELDS)}, {fields}) as (field_name, width, field_value)",
+        )
+        .where("field_value is not null")
+        .select("line_id", "field_name", F.explode(broken_rules(rules)).alias("rule"), "site_id", "field_value")
     )
 
 

@@ -66,8 +66,8 @@ def street_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the delivered address files with the staged extract."""
-    delivered = unpack_records(load(spark, data_dir, "address_files", spread=True))
-    return quality.differences(delivered, _lines(spark, data_dir), load(spark, data_dir, "address_files"))
+    files = load(spark, data_dir, "address_files")
+    return quality.differences(unpack_records(files), _lines(spark, data_dir), delivering_sites=files)
 
 
 def approx_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:

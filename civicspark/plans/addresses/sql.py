@@ -36,7 +36,8 @@ def _street_key(name: str) -> str:
 
 ALONG_THE_STREET = "house_number nulls last, adz nulls first, x, y"
 COMPLETE_CHANGES = """(
-    select distinct * from address_changes where oi is not null and changed_at is not null and nba in ('N', 'A', 'L'))"""
+    select distinct * from address_changes
+    where oi is not null and changed_at is not null and nba in ('N', 'A', 'L'))"""
 
 _LINES = with_numbers("raw_addresses")
 _TOO_LONG = " or ".join(f"coalesce(length(rtrim({name}, ' ')), 0) > {width}" for name, width in ADDRESS_FIELDS.items())
@@ -76,12 +77,17 @@ _FIELD_RULES = [
     ("nnn", "not_number", "kept and nnn is not null and northing is null"),
 ]
 
-VIOLATIONS = f"with checked as (select *, onm is not null and {_KNOWN_DISTRICT} as kept from {_LINES} l)" + "union all".join(
-    f" select line_id, '{name}' as field_name, '{rule}' as rule, site_id, {name} as field_value"
-    f" from checked where {broken} "
+_FINDINGS = "\nunion all\n".join(
+    f"select line_id, '{name}' as field_name, '{rule}' as rule, site_id, {name} as field_value"
+    f" from checked where {broken}"
     for name, rule, broken in _FIELD_RULES
 )
 
+VIOLATIONS = f"""
+with checked as (select *, onm is not null and {_KNOWN_DISTRICT} as kept from {_LINES} l)
+{_FINDINGS}
+"""
+
 IMPORT_LOSSES = f"""
 with outcomes as (
     select site_id, case

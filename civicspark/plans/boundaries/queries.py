@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.functions import ewkt
-from civicspark.plans.boundaries import areas, boundary, features, jobs
+from civicspark.plans.boundaries import area_upsert, areas, boundary, features, jobs
 from civicspark.sinks.warehouse import Warehouse
-from civicspark.sources.tables import load, table_path
+from civicspark.sources.tables import load, spread, table_path
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "wfs_responses", spread=True)
+    return spread(load(spark, data_dir, "wfs_responses"))
 
 
 def _boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def _boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundary.boundary_rows(judged)
 
 
+def _incoming_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    newest = features.newest_responses(load(spark, data_dir, "wfs_responses"))
+    return areas.accepted(areas.delivered_areas(newest, load(spark, data_dir, "sites")))
+
+
 def service_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the saved responses that must not be imported."""
     return features.service_errors(_responses(spark, data_dir))
@@ -81,11 +86,15 @@ def sync_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def area_sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the area sync would change, without writing."""
+    stored = load(spark, data_dir, "areas")
+    return area_upsert.preview(stored, area_upsert.upsert_areas(stored, _incoming_areas(spark, data_dir)))
+
+
 def area_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every stored area that each incoming feature matches by key or name."""
-    newest = features.newest_responses(load(spark, data_dir, "wfs_responses"))
-    delivered = areas.delivered_areas(newest, load(spark, data_dir, "sites"))
-    return areas.match_candidates(areas.accepted(delivered), load(spark, data_dir, "areas"))
+    return areas.match_candidates(_incoming_areas(spark, data_dir), load(spark, data_dir, "areas"))
 
 
 def area_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

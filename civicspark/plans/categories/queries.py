@@ -9,7 +9,7 @@ from civicspark.plans.predictions import publish_predictions
 from civicspark.session import materialize
 from civicspark.sinks.warehouse import Warehouse
 from civicspark.sources.directory import org_units
-from civicspark.sources.tables import load, table_path
+from civicspark.sources.tables import load, spread, table_path
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -21,7 +21,7 @@ def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _all_sheets(spark: SparkSession, data_dir: str) -> CheckedSheets:
-    return check_sheets(load(spark, data_dir, "category_sheets", spread=True), *_lookups(spark, data_dir))
+    return check_sheets(spread(load(spark, data_dir, "category_sheets")), *_lookups(spark, data_dir))
 
 
 def _sheets_in_force(spark: SparkSession, data_dir: str) -> CheckedSheets:

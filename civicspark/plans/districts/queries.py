@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicspark.plans.districts import importing, locating, outlines
 from civicspark.session import materialize
 from civicspark.sources.shapefiles import open_shapefiles
-from civicspark.sources.tables import load
+from civicspark.sources.tables import load, spread
 
 
 def district_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def geometry_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive which districts border each other, and for how long."""
-    return outlines.neighbours(load(spark, data_dir, "districts", spread=True))
+    return outlines.neighbours(spread(load(spark, data_dir, "districts")))
 
 
 def district_area_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def district_area_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simplify_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generalise district outlines for web maps."""
-    return outlines.generalise(load(spark, data_dir, "districts", spread=True))
+    return outlines.generalise(spread(load(spark, data_dir, "districts")))
 
 
 def address_district_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,17 +89,18 @@ class Warehouse:
 
     def read(self, table: str, empty_schema: StructType | str | None = None) -> DataFrame:
         """The published rows of a table. One that was never published is empty if its schema is given."""
-        stored = self._release()["tables"].get(table)
-        if stored:
-            return self._rows(stored)
-        if empty_schema is None:
-            raise LookupError(f"{self.folder} has no table {table}")
-        return self.spark.createDataFrame([], empty_schema).limit(0)
-
-    def read_together(self, *tables: str) -> list[DataFrame]:
+        return self.read_together(table, empty_schema=empty_schema)[0]
+
+    def read_together(self, *tables: str, empty_schema: StructType | str | None = None) -> list[DataFrame]:
         """Several tables as of one release."""
         stored = self._release()["tables"]
-        return [self._rows(stored[table]) for table in tables]
+        if empty_schema is None and (unknown := [table for table in tables if table not in stored]):
+            raise LookupError(f"{self.folder} has no table {', '.join(unknown)}")
+        # The limit tells the optimizer that a table is empty, so that it drops the joins with it.
+        return [
+            self._rows(stored[table]) if table in stored else self.spark.createDataFrame([], empty_schema).limit(0)
+            for table in tables
+        ]
 
     def folders(self, table: str) -> list[str]:
         """The folders that a table is read from. Its other folders only serve earlier releases."""

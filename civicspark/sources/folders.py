@@ -46,9 +46,8 @@ def locate(rows: DataFrame, uri: str, *columns: str) -> DataFrame:
     """``file_path`` and ``site_id`` for the file at ``uri``, followed by ``columns``."""
     site_id, path = (_part(uri, _SITE_FOLDER, group, "file is not in a site_id=<id> folder") for group in (1, 2))
     # The first decoding undoes that of the URI, the second that of the delivery.
-    return rows.selectExpr(f"{_percent_decoded(path)} as file_path", f"bigint({site_id}) as site_id", *columns).selectExpr(
-        f"{_percent_decoded('file_path')} as file_path", "* except (file_path)"
-    )
+    located = rows.selectExpr(f"{_percent_decoded(path)} as name", f"bigint({site_id}) as site_id", *columns)
+    return located.selectExpr(f"{_percent_decoded('name')} as file_path", "* except (name)")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

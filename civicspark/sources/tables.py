@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, ``<data_dir>/<name>.parquet``, as batches or streams."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark import filesystem
@@ -13,24 +15,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
-    """The table at ``path``, with the schema known as ``name``.
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The table at ``path``, with the schema known as ``name``."""
+    filesystem.require(spark, path)
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, name), name)
+
 
-    With ``spread``, a table too small to give every core a row group is dealt out to all cores, which pays off
-    before expensive decoding. A large table is never shuffled for this.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if the files behind them are too few and small to give each core a row group.
+
+    That pays off before expensive decoding. A large table is never shuffled for it.
     """
-    filesystem.require(spark, path)
-    rows = spark.read.schema(TABLES[name]).parquet(path)
+    spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if spread and filesystem.size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
+    if len(files) < cores and all(filesystem.size_in_bytes(spark, unquote(file)) < _ROW_GROUP_BYTES for file in files):
         return rows.repartition(cores)
     return rows
 
 
-def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name), name, spread)
-
-
 def stream_parquet(spark: SparkSession, path: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """The Parquet files at ``path`` and those that arrive there later, as a stream with the schema ``name``."""
     filesystem.require(spark, path)

@@ -40,7 +40,8 @@ def start_file_staging(folder: str, warehouse: Warehouse, interval: str | None =
 
 def staging_counts(warehouse: Warehouse) -> DataFrame:
     """Per site, the files seen so far and how many of their lines were staged, malformed or too long."""
-    staged, quarantined = warehouse.read_together("staged_records", "line_quarantine")
+    before_any_file = "site_id bigint, file_path string, reason string"
+    staged, quarantined = warehouse.read_together("staged_records", "line_quarantine", empty_schema=before_any_file)
     return (
         staged.selectExpr("site_id", "file_path", "'staged' as fate")
         .union(quarantined.select("site_id", "file_path", "reason"))

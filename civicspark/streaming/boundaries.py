@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.functions import ewkt
-from civicspark.operators.relational import keep_last, skew_join
+from civicspark.operators.relational import keep_newer, skew_join
 from civicspark.plans.boundaries import areas, boundary
 from civicspark.plans.boundaries.area_upsert import upsert_areas
 from civicspark.plans.boundaries.features import FETCH_ORDER
@@ -35,14 +35,9 @@ def start_boundary_refresh(
     def refresh(batch: DataFrame) -> list[Change]:
         judged = materialize(boundary.judge_responses(_spread(skew_join(batch, settings, ["site_id", "layer"]))))
         good = boundary.boundary_rows(judged)
-        stored = warehouse.read("boundary", good.schema).selectExpr("site_id", f"{_FETCHED} as in_force")
-        newer = (
-            keep_last(good, ["site_id"], FETCH_ORDER)
-            .join(stored, "site_id", "left")
-            .where(f"in_force is null or {_FETCHED} > in_force")
-        )
+        newer = keep_newer(good, warehouse.read("boundary", good.schema), ["site_id"], FETCH_ORDER)
         return [
-            Upsert("boundary", newer.drop("in_force"), ["site_id"]),
+            Upsert("boundary", newer, ["site_id"]),
             Append("boundary_log", good.select("site_id", "response_id")),
             Append("boundary_quarantine", boundary.refusals(judged)),
         ]
@@ -74,27 +69,28 @@ def start_area_sync(
     def merge(batch: DataFrame) -> list[Change]:
         delivered = areas.delivered_areas(_spread(batch), sites)
         arrived = areas.accepted(delivered)
-        current = warehouse.read("areas", TABLES["areas"]).drop("response_id")
+        stored = warehouse.read("areas", TABLES["areas"]).drop("response_id")
+        current = _of_sites(stored, arrived.select("site_id").distinct())
         records = [Append("area_features", arrived), Append("area_quarantine", areas.rejected(delivered))]
         if not warehouse.has("initial_areas"):
             written = upsert_areas(current, arrived).drop("created_by")
-            return [Replace("initial_areas", current), Upsert("areas", written, AREA), *records]
+            return [Replace("initial_areas", stored), Upsert("areas", written, AREA), *records]
 
         initial, earlier = warehouse.read_together("initial_areas", "area_features")
-        late_sites = materialize(_sites_with_late_arrivals(arrived, earlier))
-
-        def of_late_sites(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return skew_join(rows, late_sites, ["site_id"], how)
-
-        start = of_late_sites(initial).unionByName(of_late_sites(current, "left_anti"))
-        written = upsert_areas(start, materialize(of_late_sites(earlier).unionByName(arrived))).drop("created_by")
-        restored = of_late_sites(initial).join(written, AREA, "left_anti")
+        late = materialize(_sites_with_late_arrivals(arrived, earlier))
+        start = _of_sites(initial, late).unionByName(skew_join(current, late, ["site_id"], "left_anti"))
+        written = upsert_areas(start, materialize(_of_sites(earlier, late).unionByName(arrived))).drop("created_by")
+        restored = _of_sites(initial, late).join(written, AREA, "left_anti")
         rows = written.unionByName(restored, allowMissingColumns=True)
-        return [Upsert("areas", rows, AREA, cleared=of_late_sites(current)), *records]
+        return [Upsert("areas", rows, AREA, cleared=_of_sites(stored, late)), *records]
 
     return start_publishing(responses, warehouse, "area_sync", merge, interval)
 
 
+def _of_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    return skew_join(rows, sites, ["site_id"], "left_semi")
+
+
 def _sites_with_late_arrivals(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     oldest = arrived.groupBy("site_id").agg(F.expr(f"min({_FETCHED}) as oldest"))
     applied = earlier.groupBy("site_id").agg(F.expr(f"max({_FETCHED}) as applied"))

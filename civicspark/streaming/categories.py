@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from civicspark.operators.relational import keep_last
+from civicspark.operators.relational import keep_newer, skew_join
 from civicspark.plans.categories.jobs import sync_steps
 from civicspark.plans.categories.outline import UPLOAD_ORDER, check_sheets
 from civicspark.plans.categories.sync import CategorySync
@@ -12,8 +12,6 @@ from civicspark.session import materialize, task_count
 from civicspark.sinks.warehouse import Append, Change, Upsert, Warehouse
 from civicspark.streaming.runner import start_publishing
 
-_IS_NEWER = f"in_force is null or struct({', '.join(UPLOAD_ORDER)}) > in_force"
-
 
 def start_category_sync(
     sheets: DataFrame,
@@ -30,11 +28,10 @@ def start_category_sync(
 
     def synchronise(batch: DataFrame) -> list[Change]:
         checked = check_sheets(batch.repartition(task_count(batch.sparkSession), "sheet_id"), sites, directory_answers)
-        newest = keep_last(checked.accepted.sheets, ["site_id"], UPLOAD_ORDER)
-        applied = warehouse.read("applied_sheets", newest.schema)
-        applied = applied.selectExpr("site_id", f"struct({', '.join(UPLOAD_ORDER)}) as in_force")
-        due = materialize(newest.join(applied, "site_id", "left").where(_IS_NEWER).drop("in_force"))
-        sync = CategorySync.plan(warehouse.read("categories", TABLES["categories"]), checked.only(due))
+        valid = checked.accepted.sheets
+        due = materialize(keep_newer(valid, warehouse.read("applied_sheets", valid.schema), ["site_id"], UPLOAD_ORDER))
+        stored = skew_join(warehouse.read("categories", TABLES["categories"]), due, ["site_id"], "left_semi")
+        sync = CategorySync.plan(materialize(stored), checked.only(due))
         return [
             *sync_steps(sync),
             Upsert("applied_sheets", due, ["site_id"]),

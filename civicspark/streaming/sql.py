@@ -1,6 +1,12 @@
 """Where the streams of changes must end up, stated as plain DuckDB SQL. The tests hold the streams to these."""
 
-from civicspark.plans.addresses.sql import ALONG_THE_STREET, COMPLETE_CHANGES, MERGED_ADDRESSES, linestring, with_numbers
+from civicspark.plans.addresses.sql import (
+    ALONG_THE_STREET,
+    COMPLETE_CHANGES,
+    MERGED_ADDRESSES,
+    linestring,
+    with_numbers,
+)
 
 CURRENT_OBJECTS = f"""
 select site_id, oi, change_id, changed_at, nba = 'L' as deleted, stn, house_number, adz, pot, x, y

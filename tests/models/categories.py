@@ -41,7 +41,8 @@ def _violations(rows: list) -> set[tuple]:
     for row in rows:
         rules = [("missing_name", row.name is None)]
         if not row.typ:
-            rules += [("no_parent", not row.main), ("missing_responsible", row.responsible is None and not row.request_ids)]
+            rules.append(("no_parent", not row.main))
+            rules.append(("missing_responsible", row.responsible is None and not row.request_ids))
         for entry in row.entries:
             rules += [
                 ("missing_responsible" if entry.context is None else "empty_key", entry.name == ""),
@@ -69,8 +70,14 @@ def sheets(data: DataFolder) -> list[SimpleNamespace]:
         rows, main = [], None
         for number, record in enumerate((records or [])[1:], 1):
             name, typ, responsible, request_ids, detail = (record + [None] * 5)[:5]
-            row = SimpleNamespace(number=number, name=strip(name), typ=strip(typ) or None, detail=strip(detail or "keine"))
-            row.responsible, row.request_ids = strip(responsible), strip(request_ids) or None
+            row = SimpleNamespace(
+                number=number,
+                name=strip(name),
+                typ=strip(typ) or None,
+                responsible=strip(responsible),
+                request_ids=strip(request_ids) or None,
+                detail=strip(detail or "keine"),
+            )
             row.main, row.entries = (None, []) if row.typ else (main, _entries(row, unit_of))
             main = row if row.typ else main
             rows.append(row)

@@ -72,7 +72,9 @@ def shapefiles(data: DataFolder) -> dict[tuple, str | list]:
 
 def shapefile_report(data: DataFolder) -> list[tuple]:
     return [
-        (*key, found, None, None) if isinstance(found, str) else (*key, "ok", len(found), sum(g is None for _, g in found))
+        (*key, found, None, None)
+        if isinstance(found, str)
+        else (*key, "ok", len(found), sum(geom is None for _, geom in found))
         for key, found in shapefiles(data).items()
     ]
 

@@ -150,4 +150,7 @@ def upserted_areas(data: DataFolder, responses) -> list[SimpleNamespace]:
 
 
 def area_rows(areas: list, extra: str) -> list[tuple]:
-    return [(a.site_id, a.area_id, a.area_key, a.area_name, getattr(a, extra), multipolygon_text(a.geom)) for a in areas]
+    return [
+        (area.site_id, area.area_id, area.area_key, area.area_name, getattr(area, extra), multipolygon_text(area.geom))
+        for area in areas
+    ]

@@ -53,7 +53,8 @@ def shp(shapes: list, shape_type: int = 5) -> bytes:
 def dbf(names: list[str], field: str = "BEZEICH") -> bytes:
     """A ``.dbf`` file with a number and a name per record; every other record is marked as deleted."""
     header = struct.pack("<B3xIHH20x", 3, len(names), 32 * 3 + 1, 1 + 4 + 20)
-    header += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in (("NR", 4), (field, 20)))
+    for name, width in (("NR", 4), (field, 20)):
+        header += struct.pack("<11sc4xB15x", name.encode(), b"C", width)
     records = (f"{' *'[i % 2]}{i:4}{name:20}".encode("latin-1") for i, name in enumerate(names))
     return header + b"\r" + b"".join(records) + b"\x1a"
 
@@ -76,7 +77,8 @@ def gml_polygon(rings: list, notation: str = "posList", attributes: str = "") ->
 
 def feature(layer: str, geometry: str = "", **values: str | None) -> str:
     children = "".join(f"<dvg:{name}>{escape(text)}</dvg:{name}>" for name, text in values.items() if text is not None)
-    return f"<gml:featureMember><{layer}>{children}<dvg:the_geom>{geometry}</dvg:the_geom></{layer}></gml:featureMember>"
+    children += f"<dvg:the_geom>{geometry}</dvg:the_geom>"
+    return f"<gml:featureMember><{layer}>{children}</{layer}></gml:featureMember>"
 
 
 def response(*members: str) -> str:

@@ -17,12 +17,14 @@ from tests.support.data import arrow_table
 SITES = range(-1, 40)
 LAYERS = ["dvg:aemter", "dvg:aemter", "dvg:aemter", "dvg:gemeinden", "dvg:kreise"]
 DISTRICTS = ["Nord", "Nord", "Süd", "Süd", "West", " nord", "Sued", "", None]
-STREETS = ["Hauptstraße"] * 4 + ["Hauptstr.", " HAUPTSTRASSE", "Haupstraße", "Am Weg", "Am Wg", "A", 'Zum "Tor"; 1', "", None]
+STREETS = ["Hauptstraße"] * 4 + ["Hauptstr.", " HAUPTSTRASSE", "Haupstraße"]
+STREETS += ["Am Weg", "Am Wg", "A", 'Zum "Tor"; 1', "", None]
 NUMBERS = [*map(str, range(1, 12)), " 7 ", "0007", "+3", "-3", "0", "70", "300", "2147483647", "-2147483648", None]
 BAD_NUMBERS = ["12a", "", "3.5", "2147483648", "7\t", "1e2"]
 AREA_NAMES = ["See", "Wald", "WALD", "Über & Unter", "100%", "Feld", None]
 MAINS = ["Müll", "MÜLL", "Wege", "Licht"]
 SUBS = ["Laub", "laub", "Glas", "Loch, groß", "Wege", "zwei\nZeilen"]
+LINE_ENDS = ["\n", "\r\n", "\n\r\n"]
 ORIGIN = (300_000, 5_900_000)
 
 
@@ -46,12 +48,14 @@ class _Generator:
         return self.random.sample(range(-5, 3 * count), count)
 
     def time(self) -> datetime:
-        return datetime(2024, 2, 1, tzinfo=UTC) + timedelta(hours=self.pick(0, 0, 12, 24, 49), microseconds=self.pick(0, 1))
+        delay = timedelta(hours=self.pick(0, 0, 12, 24, 49), microseconds=self.pick(0, 1))
+        return datetime(2024, 2, 1, tzinfo=UTC) + delay
 
     def ring(self, clockwise: bool | None = None) -> list:
         x, y = (origin + 100 * self.random.randrange(5) for origin in ORIGIN)
         if clockwise is not None or self.sometimes(0.6):
-            return files.square(x, y, self.pick(50, 100, 200, 400), self.sometimes(0.5) if clockwise is None else clockwise)
+            side = self.pick(50, 100, 200, 400)
+            return files.square(x, y, side, self.sometimes(0.5) if clockwise is None else clockwise)
         corners = self.few(lambda: (x + 50.0 * self.random.randrange(7), y + 50.0 * self.random.randrange(7)), 6, 3)
         return [*corners, corners[0]]
 
@@ -95,7 +99,8 @@ class _Generator:
 
     def address_changes(self):
         for change_id in self.ids(600):
-            values = {name: value for name, value in self.address().items() if name in ["nba", "oi", *CHANGEABLE_FIELDS]}
+            address = self.address()
+            values = {name: address[name] for name in ("nba", "oi", *CHANGEABLE_FIELDS)}
             times = {"changed_at": None if self.sometimes(0.05) else self.time(), "received_at": self.time()}
             yield from [{"change_id": change_id, "site_id": self.site(), **times, **values}] * self.pick(1, 1, 2)
 
@@ -171,24 +176,28 @@ class _Generator:
         )
 
     def wfs_responses(self):
-        exception = '<ows:Exception exceptionCode="Busy"><ows:ExceptionText> a &lt; b\n</ows:ExceptionText></ows:Exception>'
+        text = "<ows:ExceptionText> a &lt; b\n</ows:ExceptionText>"
+        exception = f'<ows:Exception exceptionCode="Busy">{text}</ows:Exception>'
         for response_id in self.ids(220):
             layer = self.pick(*LAYERS)
             members = self.few(lambda: self.feature(layer), 8)
             body = files.response(*members)
             if self.sometimes(0.12):
-                reports = [files.response(*members, *order) for order in ([exception] * 2, ["<ows:Exception/>", exception])]
+                reports = [files.response(*members, first, exception) for first in (exception, "<ows:Exception/>")]
                 body = self.pick("", body[:-5], body + "<more/>", "<html><br></html>", "<html/>", *reports)
-            yield {"response_id": response_id, "site_id": self.site(), "layer": layer, "fetched_at": self.time(), "body": body}
+            fetch = {"response_id": response_id, "site_id": self.site(), "fetched_at": self.time()}
+            yield {**fetch, "layer": layer, "body": body}
 
     def sheet_row(self, main: bool) -> list:
         detail = self.pick(None, None, "", " ", " foto\t")
         if main:
             return [self.pick(*MAINS), self.pick("Problem", "problem ", "Idee"), self.pick(None, "; x"), None, detail]
         lists = ["Bauhof", "Bauhof|Bauhof", "Amt für Grün; Nord | Bau, Umwelt / Grün", "Bauhof;", "Bauhof| |", " ", ""]
-        row = [self.pick(*SUBS), self.pick(None, None, " "), self.pick(*lists), self.pick(*[None] * 30, " ", "7; x| 8"), detail]
+        request_ids = [None] * 30 + [" ", "7; x| 8"]
+        row = [self.pick(*SUBS), self.pick(None, None, " "), self.pick(*lists), self.pick(*request_ids), detail]
         if self.sometimes(0.025):
-            position, value = self.pick((0, None), (3, "99"), *((2, v) for v in (None, "A||B", "; x", "A; x; y", "BAUHOF")))
+            bad_lists = [(2, cell) for cell in (None, "A||B", "; x", "A; x; y", "BAUHOF")]
+            position, value = self.pick((0, None), (3, "99"), *bad_lists)
             row[position] = value
         return self.pick(row, row, row[:3], [*row, "extra"])
 
@@ -196,9 +205,9 @@ class _Generator:
         for sheet_id in self.ids(130):
             rows = [self.sheet_row(self.sometimes(0.3 if i else 0.95)) for i in range(self.pick(0, 5, 10, 16, 16))]
             lines = ["Name,Typ", *(files.csv_line(row, ",", self.sometimes(0.1)) for row in rows)]
-            content = (self.pick("", "﻿", "\n") + self.pick("\n", "\r\n", "\n\r\n").join(lines)).encode()
+            content = (self.pick("", "\N{BYTE ORDER MARK}", "\n") + self.pick(*LINE_ENDS).join(lines)).encode()
             if self.sometimes(0.08):
-                content = self.pick(b"", content + b"\xfc", content + b'\n"open', content + b'\na"b', content + b'\n"a"b')
+                content = self.pick(b"", *(content + damage for damage in (b"\xfc", b'\n"open', b'\na"b', b'\n"a"b')))
             yield {"sheet_id": sheet_id, "site_id": self.site(), "uploaded_at": self.time(), "file_bytes": content}
 
     def categories(self):
@@ -225,7 +234,8 @@ class _Generator:
 
     def directory_responses(self):
         for lookup_id in self.ids(60):
-            body = files.directory_answer(*self.few(lambda: self.pick(" Grün &amp; Wege\n", "<![CDATA[Hafen]]>", " ", ""), 2))
+            units = self.few(lambda: self.pick(" Grün &amp; Wege\n", "<![CDATA[Hafen]]>", " ", ""), 2)
+            body = files.directory_answer(*units)
             yield {
                 "lookup_id": lookup_id,
                 "region_id": self.pick(1, 1, 2),

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from itertools import combinations, pairwise
+from statistics import mode
 
 import numpy as np
 import pytest
@@ -43,7 +44,8 @@ def test_unmatched_district_names(data):
     expected = []
     for (site_id, pot), count in Counter((line.site_id, line.pot) for line in data.rows("raw_addresses")).items():
         if pot is not None and all(d.district_name != pot for d in districts[site_id]):
-            scored = [(edit_distance(name_key(pot), name_key(d.district_name)), d.district_id, d) for d in districts[site_id]]
+            key = name_key(pot)
+            scored = [(edit_distance(key, name_key(d.district_name)), d.district_id, d) for d in districts[site_id]]
             distance, _, best = min(scored, default=(3, None, None))
             guess = (best.district_id, best.district_name, distance) if distance <= 2 else (None, None, None)
             expected.append((site_id, pot, count, *guess))
@@ -57,7 +59,8 @@ def test_street_spelling_variants(data):
         counts = Counter(line.stn for line in lines)
         folded = {name: fold_street(name) for name in counts}
         for name, count in counts.items():
-            rivals = [other for other in counts if counts[other] > count and abs(len(folded[other]) - len(folded[name])) <= 2]
+            commoner = (other for other in counts if counts[other] > count)
+            rivals = [other for other in commoner if abs(len(folded[other]) - len(folded[name])) <= 2]
             scored = [(edit_distance(folded[name], folded[other]), -counts[other], other) for other in rivals]
             distance, _, best = min(scored, default=(3, None, None))
             if distance <= 2:
@@ -69,8 +72,11 @@ def test_extract_differences(data):
     sites = {file.site_id for file in data.rows("address_files")}
 
     def by_object(lines):
-        objects = grouped((l for l in lines if l.oi is not None and l.site_id in sites), lambda l: (l.site_id, l.oi))
-        return {key: {((l.stn, l.hnr, l.adz, l.pot), l.point, l.eee, l.nnn) for l in rows} for key, rows in objects.items()}
+        objects = {}
+        for line in (line for line in lines if line.oi is not None and line.site_id in sites):
+            label = line.stn, line.hnr, line.adz, line.pot
+            objects.setdefault((line.site_id, line.oi), set()).add((label, line.point, line.eee, line.nnn))
+        return objects
 
     old, new, expected = by_object(addresses.staged_lines(data)), by_object(addresses.file_records(data)), []
     for key in old | new:
@@ -177,7 +183,8 @@ def test_misplaced_addresses_are_the_isolated_ones(realistic):
     isolated, snug = [], []
     for street in addresses.numbered_streets(realistic).values():
         for line in (line for line in street if line.line_id in flags):
-            others = [(abs(o.number - line.number), math.dist(o.point, line.point)) for o in street if o.number != line.number]
+            apart = ((abs(other.number - line.number), math.dist(other.point, line.point)) for other in street)
+            others = [(step, distance) for step, distance in apart if step]
             isolated += [flags[line.line_id]] * all(distance > 300 for _, distance in others)
             snug += [flags[line.line_id]] * any(step <= 2 and distance <= 60 for step, distance in others)
     assert np.mean(isolated) >= 0.95 and np.mean(snug) <= 0.01
@@ -194,7 +201,8 @@ def test_centre_lines_are_smoother_than_the_zigzag(realistic):
         path = geometry.parse_path(text)
         assert n_vertices == len(path)
         edges = list(pairwise([*path, path[-1]]))
-        offsets += [min(geometry.distance_to_edge(line.point, *edge) for edge in edges) for line in streets[tuple(street)]]
+        for line in streets[tuple(street)]:
+            offsets.append(min(geometry.distance_to_edge(line.point, *edge) for edge in edges))
     assert np.quantile(offsets, 0.95) < 30
 
 
@@ -218,7 +226,7 @@ def test_predicted_districts_beat_the_baseline(realistic):
     labelled, training = _labelled_lines(realistic)
     model = predict_districts(realistic.frame("raw_addresses"), realistic.frame("districts"))
     answers = {row[0]: row[3] for row in tuples(model.rows)}
-    commonest = {site: Counter(sorted(line.pot for line in lines)).most_common(1)[0][0] for site, lines in training.items()}
+    commonest = {site: mode(sorted(line.pot for line in lines)) for site, lines in training.items()}
     held_out = [line for line in labelled if line.line_id in answers]
     accuracy = np.mean([answers[line.line_id] == line.pot for line in held_out])
     baseline = np.mean([commonest[line.site_id] == line.pot for line in held_out])

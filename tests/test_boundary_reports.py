@@ -1,7 +1,7 @@
 """Feature, boundary and area queries against brute force."""
 
 import math
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 
@@ -15,8 +15,9 @@ def selections(data):
     """Site, selection, setting, newest response, the compared value and the keys."""
     newest = responses.newest(data)
     for site in data.rows("sites"):
-        yield site, "boundary", "boundary_keys", newest.get((site.site_id, site.layer)), "schluessel", site.boundary_keys
-        yield site, "areas", "parent_keys", newest.get((site.site_id, "dvg:aemter")), "zugehoerig", site.parent_keys
+        own, associations = (newest.get((site.site_id, layer)) for layer in (site.layer, "dvg:aemter"))
+        yield site, "boundary", "boundary_keys", own, "schluessel", site.boundary_keys
+        yield site, "areas", "parent_keys", associations, "zugehoerig", site.parent_keys
 
 
 def test_service_errors(data):
@@ -116,10 +117,26 @@ def test_sync_areas(data):
     assert_same_rows(data.run(queries.sync_areas), expected)
 
 
+def test_area_sync_preview(data):
+    def values(area):
+        size = None if area.geom is None else geometry.nominal_area(area.geom)
+        return area.area_key, area.area_name, size
+
+    stored, expected = {(area.site_id, area.area_id): area for area in data.rows("areas")}, []
+    for new in responses.upserted_areas(data, responses.newest(data).values()):
+        old = stored.get((new.site_id, new.area_id))
+        compared = {"rekeyed": "area_key", "renamed": "area_name", "reshaped": "geom"}
+        outcomes = [o for o, name in compared.items() if vars(old)[name] != vars(new)[name]] if old else ["created"]
+        both = chain(*zip(values(old) if old else [None] * 3, values(new)))
+        expected += [(new.site_id, new.area_id, outcome, *both) for outcome in outcomes[:1]]
+    assert_same_rows(data.run(queries.area_sync_preview), expected)
+
+
 def test_area_match_candidates(data):
     stored, expected = grouped(data.rows("areas"), lambda area: area.site_id), []
     for f in responses.area_features(data, responses.newest(data).values()):
-        flags = {a.area_id: (a.area_key == f.area_key, name_key(a.area_name) == f.area_name.lower()) for a in stored[f.site_id]}
+        name = f.area_name.lower()
+        flags = {a.area_id: (a.area_key == f.area_key, name_key(a.area_name) == name) for a in stored[f.site_id]}
         matches = {area_id: both for area_id, both in flags.items() if any(both)}
         for area_id, both in (matches or {None: (False, False)}).items():
             expected.append((f.site_id, f.number, area_id, f.area_key, f.area_name, *both, len(matches)))

@@ -140,8 +140,10 @@ def _labels(data):
     for row in data.rows("responsibilities"):
         if row.assignee is not None:
             labels.get((row.site_id, row.category_id), set()).add(row.assignee.split(";")[0])
-    training = [(site_id, label) for (site_id, number), own in labels.items() if number % 5 for label in own]
-    return labels, {site_id: Counter(sorted(use[1] for use in uses)) for site_id, uses in grouped(training, lambda use: use[0]).items()}
+    training = {}
+    for site_id, label in sorted((key[0], label) for key, own in labels.items() if key[1] % 5 for label in own):
+        training.setdefault(site_id, Counter())[label] += 1
+    return labels, training
 
 
 def test_suggested_groups_come_from_the_sites_training_labels(data):
