@@ -7,7 +7,7 @@ something nearer than the best target it has seen. Dense places thus cost a leve
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.relational import skew_join
@@ -19,6 +19,8 @@ LEAF_CAPACITY = 128
 
 _CELL = ["cell_x", "cell_y"]
 _FINEST_CELL_M = 1e-6
+# Distances are squared while searching. The bound leaves room for rounding.
+_BOUND = "bound * 1.000001d + 1e-9d"
 _TO_POINT = "(t.x - x) * (t.x - x) + (t.y - y) * (t.y - y)"
 _TO_BOX = "pow(greatest(t.min_x - x, x - t.max_x, 0d), 2) + pow(greatest(t.min_y - y, y - t.max_y, 0d), 2)"
 _ALONG_EDGE = """greatest(0d, least(1d, try_divide(
@@ -66,63 +68,58 @@ def _search(
     within: float,
 ) -> DataFrame:
     """Targets have a box, a point ``x``, ``y`` on them, and the struct ``target`` that the distance calls ``t``."""
-    root, *levels = _levels(materialize(targets), scope, cell_m)
+    placed, leaves, span = _leaves(materialize(targets), scope, cell_m)
     carried = [*dict.fromkeys([*probe_keys, *scope]), "x", "y"]
-    probes = probes.selectExpr(*carried, f"pow(double('{within}'), 2) as bound")
-    probes = probes.repartition(task_count(probes.sparkSession), *probe_keys)
+    visits = probes.selectExpr(*carried, f"pow(double('{within}'), 2) as bound")
+    visits, keys = visits.repartition(task_count(probes.sparkSession), *probe_keys), list(scope)
     # Outer joins keep the probes where they are. Broadcasting them would leave a dense cell's work to one task.
-    visits = skew_join(probes, root.select(*scope, "children"), scope, "left")
-    for level in levels:
-        entered = (
-            visits.withColumn("bound", F.expr(f"least(bound, array_min(transform(children, t -> {_TO_POINT})))"))
+    for level in _levels_above(leaves, scope, span):
+        visits = (
+            skew_join(visits, level.select(*keys, "children"), keys, "left")
+            .withColumn("bound", F.expr(f"least(bound, array_min(transform(children, t -> {_TO_POINT})))"))
             .selectExpr(*carried, "bound", "explode(children) as t")
-            .where(f"{_TO_BOX} <= bound * 1.000001d + 1e-9d")
+            .where(f"{_TO_BOX} <= {_BOUND}")
             .select(*carried, "bound", "t.cell_x", "t.cell_y")
         )
-        visits = skew_join(entered, level.select(*scope, *_CELL, "children"), [*scope, *_CELL], "left")
-    best = f"array_min(transform(children, t -> named_struct('squared', {squared_distance}, 'target', t)))"
+        keys = [*scope, *_CELL]
     return (
-        visits.selectExpr(*probe_keys, f"explode(array_compact(array({best}))) as best")
+        skew_join(visits, placed.selectExpr(*keys, "target as t").hint("merge"), keys)
+        .where(f"{squared_distance} <= {_BOUND}")
         .groupBy(*probe_keys)
-        .agg(F.min("best").alias("best"))
+        .agg(F.expr(f"min(struct({squared_distance} as squared, t as target)) as best"))
         .selectExpr(*probe_keys, "best.target", "sqrt(best.squared) as distance_m")
     )
 
 
-def _levels(targets: DataFrame, scope: Sequence[str], cell_m: float) -> list[DataFrame]:
-    """The search tree from one row per scope down to the leaves; every row lists its ``children``."""
+def _summary() -> list[Column]:
+    """The box around a group of targets or cells, and a point ``x``, ``y`` on one of them."""
+    return [F.expr("min(x) as x"), F.expr("min_by(y, x) as y"), *(F.expr(f"{end[:3]}({end}) as {end}") for end in BOX)]
+
+
+def _leaves(targets: DataFrame, scope: Sequence[str], cell_m: float) -> tuple[DataFrame, DataFrame, float]:
+    """The targets in cells that are small enough, those cells, and how many of them the widest scope spans."""
     while True:
         placed = targets.selectExpr("*", f"floor(x / {cell_m}d) as cell_x", f"floor(y / {cell_m}d) as cell_y")
+        leaves = materialize(placed.groupBy(*scope, *_CELL).agg(F.expr("count(*) as n"), *_summary()))
         fullest, span = (
-            placed.groupBy(*scope, *_CELL)
-            .count()
-            .groupBy(*scope)
+            leaves.groupBy(*scope)
             .agg(
-                F.expr("max(count) as fullest"),
+                F.expr("max(n) as fullest"),
                 F.expr("greatest(double(max(cell_x)) - min(cell_x), double(max(cell_y)) - min(cell_y)) as span"),
             )
             .selectExpr("coalesce(max(fullest), 0)", "coalesce(max(span), 0)")
             .first()
         )
         if fullest <= LEAF_CAPACITY or cell_m < _FINEST_CELL_M:
-            break
+            return placed, leaves, span
         cell_m /= 8
 
-    def parents(rows: DataFrame, child: str, *cell: str) -> DataFrame:
-        return (
-            rows.groupBy(*scope, *map(F.expr, cell))
-            .agg(
-                F.expr(f"collect_list({child}) as children"),
-                F.expr("min(struct(x, y)) as sample"),
-                *(F.expr(f"{name[:3]}({name}) as {name}") for name in BOX),
-            )
-            .select("*", "sample.x", "sample.y")
-        )
 
-    summary = f"struct(cell_x, cell_y, x, y, {', '.join(BOX)})"
-    levels = [materialize(parents(placed, "target", *_CELL))]
-    while span > 8:
-        levels.append(parents(levels[-1], summary, *(f"shiftright({name}, 3) as {name}" for name in _CELL)))
-        span /= 8
-    levels.append(parents(levels[-1], summary))
-    return levels[::-1]
+def _levels_above(cells: DataFrame, scope: Sequence[str], span: float) -> list[DataFrame]:
+    """The search tree from one row per scope down to the parents of ``cells``; every row lists its ``children``."""
+    children = F.expr(f"collect_list(struct(cell_x, cell_y, x, y, {', '.join(BOX)})) as children")
+    if span <= 8:
+        return [cells.groupBy(*scope).agg(children)]
+    coarser = (F.expr(f"shiftright({name}, 3) as {name}") for name in _CELL)
+    parents = cells.groupBy(*scope, *coarser).agg(children, *_summary())
+    return [*_levels_above(parents, scope, span / 8), parents]

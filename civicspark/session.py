@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,11 +23,15 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that the jobs are tuned for; ``settings`` override them."""
     builder = SparkSession.builder.appName("civicspark").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(task_count(spark))))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,3 +82,8 @@ def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
         yield
     finally:
         spark.conf.unset(key)
+
+
+def listing_in_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have each listing task cover many folders; by default Spark starts one task per folder."""
+    return default_setting(spark, _LISTING_TASKS, task_count(spark))

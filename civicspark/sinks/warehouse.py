@@ -35,7 +35,6 @@ class Replace:
     table: str
     rows: DataFrame
     file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
     notes: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -136,7 +135,7 @@ class Warehouse:
         keys = list(change.keys) if isinstance(change, Upsert) else []
         entry = {"schema": change.rows.schema.json(), "format": "parquet", "keys": keys}
         if isinstance(change, Replace):
-            folder = self._write(change.table, change.rows, change.file_format, change.partition_by)
+            folder = self._write(change.table, change.rows, change.file_format)
             for name, text in change.notes.items():
                 filesystem.create_text(self.spark, f"{self.folder}/{folder}/{name}", text)
             return {**entry, "format": change.file_format, "folders": [folder]}
@@ -146,6 +145,7 @@ class Warehouse:
             raise ValueError(f"{change.table} was written in another format or with other keys")
 
         rows = change.rows
+        entry["schema"] = _with_stored_columns(change, _schema(stored)).json()
         if isinstance(change, Upsert) and change.cleared is not None:
             markers = change.cleared.select(*keys, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
@@ -162,19 +162,19 @@ class Warehouse:
         rows = self._rows(entry) if start == 0 else self._overlay(entry, folders[start:])
         return {**entry, "folders": [*folders[:start], self._write(table, rows)]}
 
-    def _write(self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence = ()) -> str:
+    def _write(self, table: str, rows: DataFrame, file_format: str = "parquet") -> str:
         name = f"{table}/{uuid.uuid4().hex}"
-        rows.write.save(f"{self.folder}/{name}", file_format, partitionBy=list(partition_by))
+        rows.write.save(f"{self.folder}/{name}", file_format)
         return name
 
     def _rows(self, entry: dict) -> DataFrame:
         if len(entry["folders"]) == 1:
-            return self._load(entry, entry["folders"][0], StructType.fromJson(json.loads(entry["schema"])))
+            return self._load(entry, entry["folders"][0], _schema(entry))
         return self._overlay(entry, entry["folders"]).where("_cleared is null").drop("_cleared")
 
     def _overlay(self, entry: dict, folders: Sequence[str]) -> DataFrame:
         """The rows of ``folders``, oldest first, without those whose key occurs in a later folder."""
-        schema = StructType.fromJson(json.loads(entry["schema"])).add("_cleared", "boolean")
+        schema = _schema(entry).add("_cleared", "boolean")
         rows, *later = (self._load(entry, name, schema) for name in folders)
         for newer in later:
             kept = rows.join(newer, entry["keys"], "left_anti") if entry["keys"] else rows
@@ -189,3 +189,16 @@ class Warehouse:
         if newest is None:
             return {"number": 0, "tables": {}, "marks": {}}
         return json.loads(filesystem.read_text(self.spark, f"{self.folder}/_releases/{newest}"))
+
+
+def _schema(entry: dict) -> StructType:
+    return StructType.fromJson(json.loads(entry["schema"]))
+
+
+def _with_stored_columns(change: Append | Upsert, stored: StructType) -> StructType:
+    """A change may add columns or leave some out, which then read as null, but it may not alter their types."""
+    types = dict(change.rows.dtypes)
+    for column in stored:
+        if types.get(column.name) not in (None, column.dataType.simpleString()):
+            raise ValueError(f"{change.table}.{column.name} is stored as {column.dataType.simpleString()}")
+    return StructType([*change.rows.schema, *(column for column in stored if column.name not in types)])

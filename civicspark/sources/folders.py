@@ -12,13 +12,11 @@ Instead of a folder, every reader also takes an *archive*: a Parquet table with
 location that ends in ``.parquet``. Archives suit millions of small files better than a file system does.
 """
 
-from contextlib import AbstractContextManager
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark import filesystem
-from civicspark.session import default_setting, task_count
+from civicspark.session import listing_in_batches
 
 _SITE_FOLDER = "/site_id=(-?[0-9]+)/(.*)"
 _STAMPED_NAME = r"(?:\A|/)([0-9]{8}T[0-9]{6}(?:\.[0-9]+)?)_(-?[0-9]+)\.[^./]+\z"
@@ -28,11 +26,6 @@ def is_archive(location: str) -> bool:
     return str(location).rstrip("/").endswith(".parquet")
 
 
-def listing_in_batches(spark: SparkSession) -> AbstractContextManager:
-    """Have each listing task cover many site folders; by default Spark starts one task per folder."""
-    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
-
-
 def _part(text: str, pattern: str, group: int, complaint: str) -> str:
     found = f"nullif(regexp_extract({text}, r'{pattern}', {group}), '')"
     return f"coalesce({found}, raise_error('{complaint}: ' || {text}))"

@@ -14,7 +14,6 @@ from civicspark.schemas import ADDRESS_FIELDS
 from civicspark.session import default_setting, materialize
 from civicspark.sinks.warehouse import Append, Change, Replace, Upsert, Warehouse
 from civicspark.sources.address_files import stream_address_records
-from civicspark.sources.folders import listing_in_batches
 from civicspark.streaming.runner import start_publishing
 
 LATE_AFTER_HOURS = 24
@@ -33,9 +32,7 @@ def start_file_staging(folder: str, warehouse: Warehouse, interval: str | None =
             Append("line_quarantine", bad),
         ]
 
-    with listing_in_batches(warehouse.spark):
-        records = stream_address_records(warehouse.spark, folder)
-        return start_publishing(records, warehouse, "file_staging", stage, interval)
+    return start_publishing(stream_address_records(warehouse.spark, folder), warehouse, "file_staging", stage, interval)
 
 
 def staging_counts(warehouse: Warehouse) -> DataFrame:
@@ -73,7 +70,10 @@ def publish_street_lines(warehouse: Warehouse) -> None:
 
 
 def start_street_lines(changes: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep ``address_objects`` current, and retrace in ``street_lines`` the streets that an address joined or left."""
+    """Keep ``address_objects`` current, and retrace in ``street_lines`` the streets that an address joined or left.
+
+    This includes the work of ``start_address_upsert``, so run only one of the two on a warehouse.
+    """
 
     def retrace(batch: DataFrame) -> list[Change]:
         objects = warehouse.read("address_objects", OBJECTS_SCHEMA)
