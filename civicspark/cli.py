@@ -19,10 +19,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--only", nargs="+", choices=IMPORTS, default=list(IMPORTS), help="imports to run")
     options = parser.parse_args(arguments)
 
+    try:
+        written = tomllib.loads(options.settings.read_text(encoding="utf-8"))
+        settings = RefreshSettings.from_mapping({**written, "run_id": options.run_id})
+        spark = build_session()
+        settings.check(spark, options.only)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("civicspark").setLevel(logging.INFO)
-    settings = {**tomllib.loads(options.settings.read_text(encoding="utf-8")), "run_id": options.run_id}
-    warehouse = refresh(build_session(), RefreshSettings.from_mapping(settings), options.only)
-
+    warehouse = refresh(spark, settings, options.only)
     summary = refusal_counts(warehouse, options.only).groupBy("step", "reason")
     summary.agg(F.expr("count(*) as sites"), F.expr("sum(n_refused) as refused")).orderBy("step", "reason").show(100)

@@ -3,7 +3,7 @@
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # HDFS refuses to rename onto an existing file, but local disks and object stores do not, so threads take turns.
 _RENAMING = threading.Lock()
@@ -32,6 +32,12 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs that ``rows.inputFiles()`` returns, fetched from the JVM in one call instead of one per file."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the file that sorts last among those matching a glob pattern."""
     system, path = _resolve(spark, pattern)

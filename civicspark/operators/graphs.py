@@ -94,7 +94,7 @@ def follow_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     node and ``cyclic`` if it never ends. For a rooted node, ``top`` is the root, ``depth`` counts the steps and
     ``marked`` tells whether any node on the chain is. Every pass doubles the distance that a node has covered.
     """
-    chains = nodes.selectExpr(
+    chains = materialize(nodes).selectExpr(
         *scope,
         "node",
         "coalesce(parent, node) as top",

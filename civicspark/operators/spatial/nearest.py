@@ -37,9 +37,11 @@ def nearest_point(probes: DataFrame, points: DataFrame, probe_id: str, point_id:
         .selectExpr(
             f"floor(x / {tile}) as tile_x",
             f"floor(y / {tile}) as tile_y",
-            *(f"{name[-1]} as {name}" for name in ("x", "y", *BOX)),
+            "x",
+            "y",
             "struct(id, x, y) as target",
         )
+        .selectExpr("*", "x as min_x", "y as min_y", "x as max_x", "y as max_y")
     )
     for axis in "xy":
         tiles = f"sequence(floor(({axis} - {within}) / {tile}), floor(({axis} + {within}) / {tile}))"
@@ -71,8 +73,8 @@ def _search(
     placed, leaves, span = _leaves(materialize(targets), scope, cell_m)
     carried = [*dict.fromkeys([*probe_keys, *scope]), "x", "y"]
     visits = probes.selectExpr(*carried, f"pow(double('{within}'), 2) as bound")
-    visits, keys = visits.repartition(task_count(probes.sparkSession), *probe_keys), list(scope)
-    # Outer joins keep the probes where they are. Broadcasting them would leave a dense cell's work to one task.
+    visits = visits.repartition(task_count(probes.sparkSession), *probe_keys)
+    keys = list(scope)
     for level in _levels_above(leaves, scope, span):
         visits = (
             skew_join(visits, level.select(*keys, "children"), keys, "left")
@@ -93,7 +95,8 @@ def _search(
 
 def _summary() -> list[Column]:
     """The box around a group of targets or cells, and a point ``x``, ``y`` on one of them."""
-    return [F.expr("min(x) as x"), F.expr("min_by(y, x) as y"), *(F.expr(f"{end[:3]}({end}) as {end}") for end in BOX)]
+    box = ["min(min_x) as min_x", "min(min_y) as min_y", "max(max_x) as max_x", "max(max_y) as max_y"]
+    return [F.expr(aggregate) for aggregate in (*box, "min(x) as x", "min_by(y, x) as y")]
 
 
 def _leaves(targets: DataFrame, scope: Sequence[str], cell_m: float) -> tuple[DataFrame, DataFrame, float]:

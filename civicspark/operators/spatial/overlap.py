@@ -62,28 +62,38 @@ def _sweep(left: np.ndarray, right: np.ndarray) -> tuple[float, float]:
     """Cut the plane into level slabs in which no edges cross, and add up the covered trapezoids between edges."""
     if len(left) == 0:
         return 0.0, 0.0
-    x1, y1, x2, y2, polygon = (np.concatenate([left, right]) - [*left[0, :2], *left[0, :2], 0]).T
-    is_left = np.arange(len(x1)) < len(left)
-    polygon = 2 * polygon + is_left
-    cuts = np.unique(np.concatenate([y1, y2]).clip(y1[is_left].min(), y2[is_left].max()))
-    while True:
-        first, last = np.searchsorted(cuts, [y1, y2]).clip(max=len(cuts) - 1)
-        edge = np.repeat(np.arange(len(x1)), last - first)
-        slab = np.arange(len(edge)) + (last - np.cumsum(last - first))[edge]
-        bottom, top = x1[edge] + (cuts[[slab, slab + 1]] - y1[edge]) / (y2 - y1)[edge] * (x2 - x1)[edge]
-        order = np.lexsort((bottom + top, slab))
-        edge, slab, bottom, top = edge[order], slab[order], np.diff(bottom[order]), np.diff(top[order])
-        heights = np.where(np.diff(slab) == 0, np.diff(cuts)[slab[:-1]], 0)
-        swapped = (heights > 0) & (np.minimum(bottom, top) < -_NOISE_M)
-        finer = np.union1d(cuts, cuts[slab[:-1]][swapped] + (heights * bottom)[swapped] / (bottom - top)[swapped])
-        if len(finer) == len(cuts):
-            break
-        cuts = finer
+    edges = np.concatenate([left, right])
+    ends = edges[:, :4] - np.tile(left[0, :2], 2)
+    is_left = np.arange(len(edges)) < len(left)
+    edge, slab, trapezoids = _trapezoids(ends, ends[is_left, 1].min(), ends[is_left, 3].max())
 
     # From west to east, a polygon's edges in a slab alternately enter and leave it.
     steps = np.empty(len(edge), dtype=int)
-    steps[np.lexsort((slab, polygon[edge]))] = np.resize([1, -1], len(edge))
+    steps[np.lexsort((slab, edges[edge, 4], is_left[edge]))] = np.resize([1, -1], len(edge))
     in_left = np.cumsum(steps * is_left[edge])[:-1] > 0
     in_right = np.cumsum(steps * ~is_left[edge])[:-1] > 0
-    trapezoids = heights * (bottom + top) / 2
     return trapezoids[in_left].sum(), trapezoids[in_left & in_right].sum()
+
+
+def _trapezoids(ends: np.ndarray, south: float, north: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces of edges by slab and from west to east, as edge and slab numbers, and the area east of each."""
+    x1, y1, x2, y2 = ends.T
+    cuts = np.unique(np.concatenate([y1, y2]).clip(south, north))
+    while True:
+        first_slab, end_slab = np.searchsorted(cuts, [y1, y2]).clip(max=len(cuts) - 1)
+        edge = np.repeat(np.arange(len(ends)), end_slab - first_slab)
+        slab = np.arange(len(edge)) + (end_slab - np.cumsum(end_slab - first_slab))[edge]
+        bottom_x, top_x = x1[edge] + (cuts[[slab, slab + 1]] - y1[edge]) / (y2 - y1)[edge] * (x2 - x1)[edge]
+
+        order = np.lexsort((bottom_x + top_x, slab))
+        edge, slab = edge[order], slab[order]
+        bottom_width, top_width = np.diff(bottom_x[order]), np.diff(top_x[order])
+        height = np.where(np.diff(slab) == 0, np.diff(cuts)[slab[:-1]], 0)
+
+        # A negative width means that two neighbours cross inside their slab, so the slab is cut there.
+        crossed = (height > 0) & (np.minimum(bottom_width, top_width) < -_NOISE_M)
+        rise = (height * bottom_width)[crossed] / (bottom_width - top_width)[crossed]
+        finer = np.union1d(cuts, cuts[slab[:-1]][crossed] + rise)
+        if len(finer) == len(cuts):
+            return edge, slab, height * (bottom_width + top_width) / 2
+        cuts = finer

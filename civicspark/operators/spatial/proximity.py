@@ -18,14 +18,20 @@ from civicspark.session import materialize
 COMPARISONS_PER_PAIR = 4096
 
 _SIDE_PER_RADIUS = 0.7
+_CELLS_PER_COLUMN = 2**32
 # Half of the 5 x 5 neighbourhood that the radius can reach, so that each pair of cells is visited once.
 _FORWARD = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
 
+# Between the boxes of ``p`` and ``q``, and between their points.
+_SQUARED_GAP = """pow(greatest(p.min_x - q.max_x, q.min_x - p.max_x, 0d), 2)
+                  + pow(greatest(p.min_y - q.max_y, q.min_y - p.max_y, 0d), 2)"""
+_SQUARED_DISTANCE = "pow(p.x - q.x, 2) + pow(p.y - q.y, 2)"
+
 
 def with_cell(points: DataFrame, radius: float) -> DataFrame:
     """Add the number of the ``cell`` that holds each point."""
     side = radius * _SIDE_PER_RADIUS
-    return points.selectExpr("*", f"floor(x / {side}d) * {2**32} + floor(y / {side}d) as cell")
+    return points.selectExpr("*", f"floor(x / {side}d) * {_CELLS_PER_COLUMN} + floor(y / {side}d) as cell")
 
 
 def linked_cells(
@@ -33,48 +39,62 @@ def linked_cells(
 ) -> DataFrame:
     """The cells ``a`` and ``b`` of a scope with points at most ``radius`` apart; ``points`` come from ``with_cell``."""
     reach = f"{radius * radius}d"
-    gap = " + ".join(f"pow(greatest(p.min_{v} - q.max_{v}, q.min_{v} - p.max_{v}, 0d), 2)" for v in "xy")
-    samples_apart = "pow(p.x - q.x, 2) + pow(p.y - q.y, 2)"
-
     side = radius * _SIDE_PER_RADIUS
     placed = _in_parts(points, scope, side)
-    cells = materialize(_summaries(placed, scope))
-    neighbours = ", ".join(f"cell + {dx * 2**32 + dy}" for dx, dy in _FORWARD)
-    # Most neighbours are empty, so only ids are sent out to find the others.
-    pairs = (
-        cells.selectExpr(*scope, "cell as a", f"explode(array({neighbours})) as b")
-        .join(cells.selectExpr(*scope, "cell as b", "summary as q"), [*scope, "b"])
-        .join(cells.selectExpr(*scope, "cell as a", "summary as p"), [*scope, "a"])
-    )
-
+    pairs = _neighbouring_cells(materialize(_summaries(placed, scope)), scope)
     links = []
     while True:
-        pairs = materialize(
-            pairs.where(f"{gap} <= {reach}").selectExpr(
-                "*", f"{samples_apart} <= {reach} as linked", f"double(p.n) * q.n > {comparisons} as crowded"
+        judged = materialize(
+            pairs.where(f"{_SQUARED_GAP} <= {reach}").selectExpr(
+                "*", f"{_SQUARED_DISTANCE} <= {reach} as linked", f"double(p.n) * q.n > {comparisons} as crowded"
             )
         )
-        compared = pairs.where("not linked and not crowded").selectExpr(*scope, "a", "b", "p.part as p", "q.part as q")
-        for end in "pq":
-            members = placed.selectExpr(*scope, "part", f"struct(x, y) as {end}")
-            compared = skew_join(compared.withColumnRenamed(end, "part"), members, [*scope, "part"]).drop("part")
-        settled = pairs.where("linked").select(*scope, "a", "b")
-        links += [settled, compared.where(f"{samples_apart} <= {reach}").select(*scope, "a", "b")]
-
-        pairs = pairs.where("not linked and crowded")
-        if pairs.isEmpty():
+        settled = judged.where("linked").select(*scope, "a", "b")
+        compared = _point_pairs(judged.where("not linked and not crowded"), placed, scope)
+        links += [settled, compared.where(f"{_SQUARED_DISTANCE} <= {reach}").select(*scope, "a", "b")]
+
+        crowded = judged.where("not linked and crowded").drop("linked", "crowded")
+        if crowded.isEmpty():
             return reduce(DataFrame.union, links)
-        pairs = pairs.join(settled, [*scope, "a", "b"], "left_anti").drop("linked", "crowded")
         side /= 4
         placed = _in_parts(points, scope, side)
-        whole = "named_struct('i', shiftright(summary.part.i, 2), 'j', shiftright(summary.part.j, 2))"
-        for end in "pq":
-            finer = _summaries(placed, scope).selectExpr(*scope, f"{whole} as whole", f"summary as {end}")
-            pairs = skew_join(pairs.selectExpr("*", f"{end}.part as whole").drop(end), finer, [*scope, "whole"])
-            pairs = pairs.drop("whole")
+        pairs = _subdivided(crowded.join(settled, [*scope, "a", "b"], "left_anti"), placed, scope)
+
+
+def _neighbouring_cells(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The occupied cells ``a`` and ``b`` within reach of each other, with their summaries ``p`` and ``q``."""
+    neighbours = ", ".join(f"cell + {dx * _CELLS_PER_COLUMN + dy}" for dx, dy in _FORWARD)
+    # Most neighbours are empty, so only ids are sent out to find the others.
+    return (
+        cells.selectExpr(*scope, "cell as a", f"explode(array({neighbours})) as b")
+        .join(cells.selectExpr(*scope, "cell as b", "summary as q"), [*scope, "b"])
+        .join(cells.selectExpr(*scope, "cell as a", "summary as p"), [*scope, "a"])
+    )
+
+
+def _point_pairs(pairs: DataFrame, placed: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Replace the summaries ``p`` and ``q`` of small parts with each of their points."""
+    pairs = pairs.selectExpr(*scope, "a", "b", "p.part as p", "q.part as q")
+    for end in "pq":
+        members = placed.selectExpr(*scope, "part", f"struct(x, y) as {end}")
+        pairs = skew_join(pairs.withColumnRenamed(end, "part"), members, [*scope, "part"]).drop("part")
+    return pairs
+
+
+def _subdivided(pairs: DataFrame, placed: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Replace the summaries ``p`` and ``q`` with those of their 4 x 4 smaller parts in ``placed``."""
+    involved = pairs.selectExpr(*scope, "explode(array(a, b)) as cell").distinct()
+    parts = materialize(_summaries(skew_join(placed, involved, [*scope, "cell"], "left_semi"), scope))
+    whole = "named_struct('i', shiftright(summary.part.i, 2), 'j', shiftright(summary.part.j, 2))"
+    for end in "pq":
+        finer = parts.selectExpr(*scope, f"{whole} as whole", f"summary as {end}")
+        coarser = pairs.selectExpr("*", f"{end}.part as whole").drop(end)
+        pairs = skew_join(coarser, finer, [*scope, "whole"]).drop("whole")
+    return pairs
 
 
 def _in_parts(points: DataFrame, scope: Sequence[str], side: float) -> DataFrame:
+    """Add each point's square ``part`` of the given side. At first a part is a whole cell."""
     part = f"named_struct('i', floor(x / {side}d), 'j', floor(y / {side}d))"
     return points.selectExpr(*scope, "cell", "x", "y", f"{part} as part")
 

@@ -122,14 +122,38 @@ def _expected_positions(points: DataFrame) -> DataFrame:
 
 
 def misplaced(lines: DataFrame, min_numbers: int = 8) -> DataFrame:
-    """Per line of a street with enough house numbers, its distance from where its number is expected."""
+    """Per line of a street with enough house numbers, its ``residual_m`` from where its number is expected.
+
+    That is the running median of the numbers around it. But a name can stand for two separate roads with the same
+    numbers, and then the median lies between them. So a line far from the median is expected beside an adjacent
+    house number instead, if one is close by.
+    """
     points = materialize(_numbered_points(lines).select("line_id", *_NUMBER, "x", "y"))
     long_enough = points.groupBy(*STREET).agg(F.expr("count(distinct house_number) as n")).where(f"n >= {min_numbers}")
     expected = _expected_positions(skew_join(points, long_enough, STREET)).select(*_NUMBER, "expected_x", "expected_y")
+    residual = "hypot(x - expected_x, y - expected_y) as residual_m"
+    judged = materialize(skew_join(points, expected, _NUMBER).selectExpr(*points.columns, residual))
+
+    suspect = F.col("residual_m") > MISPLACED_M
+    return (
+        judged.join(_distance_to_adjacent_numbers(judged.where(suspect), points), "line_id", "left")
+        .selectExpr("line_id", "site_id", "least(residual_m, adjacent_m) as residual_m")
+        .withColumn("flagged", suspect)
+    )
+
+
+def _distance_to_adjacent_numbers(suspects: DataFrame, points: DataFrame, cell_m: int = 64) -> DataFrame:
+    """Per suspect with a house number up to two away in the grid cells around it, the distance ``adjacent_m``."""
+    cell = [F.expr(f"floor(x / {cell_m}) as cell_x"), F.expr(f"floor(y / {cell_m}) as cell_y")]
+    houses = points.groupBy(*_NUMBER, *cell).agg(F.expr("avg(x) as house_x"), F.expr("avg(y) as house_y"))
+    probes = suspects.select("*", *cell)
+    for column, steps in {"house_number": "-2, -1, 1, 2", "cell_x": "-1, 0, 1", "cell_y": "-1, 0, 1"}.items():
+        probes = probes.withColumn("step", F.expr(f"explode(array({steps}))"))
+        probes = probes.withColumn(column, F.try_add(column, "step"))
     return (
-        skew_join(points, expected, _NUMBER)
-        .selectExpr("line_id", "site_id", "hypot(x - expected_x, y - expected_y) as residual_m")
-        .selectExpr("*", f"residual_m > {MISPLACED_M} as flagged")
+        skew_join(probes, houses, [*_NUMBER, "cell_x", "cell_y"])
+        .groupBy("line_id")
+        .agg(F.expr("min(hypot(x - house_x, y - house_y)) as adjacent_m"))
     )
 
 

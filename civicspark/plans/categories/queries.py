@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicspark.plans.categories import groups, jobs, tree
+from civicspark.plans.categories import groups, jobs, recovery, tree
 from civicspark.plans.categories.outline import CheckedSheets, check_sheets, newest_sheets
 from civicspark.plans.categories.sync import CategorySync
 from civicspark.plans.predictions import publish_predictions
@@ -71,6 +71,12 @@ def sync_responsibilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("responsibilities")
 
 
+def resume_category_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse stopping and restarting the category sync on copies of the stored tables."""
+    warehouse = Warehouse.scratch(spark, **_stored(spark, data_dir))
+    return recovery.rehearse_restart(table_path(data_dir, "category_sheets"), warehouse, *_lookups(spark, data_dir))
+
+
 def category_sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what the category sync would change, without writing."""
     return _planned_sync(spark, data_dir).preview()

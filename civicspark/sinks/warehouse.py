@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicspark import filesystem
+from civicspark.operators.relational import skew_join
 from civicspark.session import in_parallel, scratch_folder
 
 # A table is read from at most this many folders; beyond that its newest ones are folded into one.
@@ -176,8 +177,9 @@ class Warehouse:
         """The rows of ``folders``, oldest first, without those whose key occurs in a later folder."""
         schema = _schema(entry).add("_cleared", "boolean")
         rows, *later = (self._load(entry, name, schema) for name in folders)
+        keys = entry["keys"]
         for newer in later:
-            kept = rows.join(newer, entry["keys"], "left_anti") if entry["keys"] else rows
+            kept = skew_join(rows, newer.select(*keys).distinct(), keys, "left_anti") if keys else rows
             rows = newer.unionByName(kept)
         return rows
 

@@ -50,7 +50,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     filled = locate(scan, "_metadata.file_path", "content as file_bytes")
     # Scans pass over files of length zero, but an empty delivery must be noticed. The listing still has them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(filesystem.input_files(scan), pa.string())}))
     empty = locate(listed, "uri", "binary('') as file_bytes").join(filled, ["file_path", "site_id"], "left_anti")
     return filled.unionByName(empty)
 

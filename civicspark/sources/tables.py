@@ -30,7 +30,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     That pays off before expensive decoding. A large table is never shuffled for it.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, files = rows.sparkSession, filesystem.input_files(rows)
     cores = spark.sparkContext.defaultParallelism
     if len(files) < cores and all(filesystem.size_in_bytes(spark, unquote(file)) < _ROW_GROUP_BYTES for file in files):
         return rows.repartition(cores)

@@ -62,6 +62,17 @@ def test_import_builds_the_three_tables_and_a_stopped_one_leaves_them(folder, wa
     )
 
 
+def test_a_delivery_only_replaces_the_sites_that_it_has_records_for(tmp_path, folder, warehouse, districts):
+    deliver(tmp_path / "in", 2, "a.txt", address_line(stn="Weg", onm="Ort", pot="West"))
+    jobs.import_addresses(folder, warehouse, districts)
+    deliver(tmp_path / "next", 1, "a.txt", address_line(stn="Weg", onm="Neu", pot="Unbekannt"))
+    deliver(tmp_path / "next", 2, "a.txt", "malformed")
+    jobs.import_addresses(str(tmp_path / "next"), warehouse, districts)
+    assert_same_rows(warehouse.read("localities"), [(1, "Neu", 1, 1), (2, "Ort", 1, 1)])
+    assert_same_rows(warehouse.read("streets"), [(2, "Weg", 3, 1, 1, None)])
+    assert_same_rows(warehouse.read("addresses").select("site_id", "street_id"), [(2, 1)])
+
+
 def test_district_scope_keeps_namesakes_apart(spark, folder, districts):
     classified = gazetteer.classify_lines(read_address_records(spark, folder), districts)
     street_rows, address_rows = gazetteer.build_streets(classified, "district")
@@ -104,14 +115,26 @@ def test_merging_changes_in_parts_and_again_gives_the_same_addresses(odd, wareho
     assert warehouse.read("unidentified_lines").count() == sum(line.oi is None for line in odd.rows("raw_addresses"))
 
 
-def test_centre_line_runs_between_the_sides_and_ignores_a_stray_point(spark):
-    def house(number: int) -> dict:
-        north = 5_990_000 + (900 if number == 9 else 8 if number % 2 else -8)
+def avenue(spark, north_of):
+    """Houses 1 to 20 every ten metres, odd ones north of the axis; ``north_of`` maps each line id to its axis."""
+
+    def house(line_id: int) -> dict:
+        number = line_id % 100
+        north = 5_990_000 + north_of[line_id] + (8 if number % 2 else -8)
         position = {"hnr": str(number), "eee": str(33_310_000 + 10 * number), "nnn": str(north)}
-        return {"line_id": number, "site_id": 1, "pot": "Nord", "stn": "Allee", **position}
+        return {"line_id": line_id, "site_id": 1, "pot": "Nord", "stn": "Allee", **position}
+
+    return spark.createDataFrame(arrow_table("raw_addresses", map(house, north_of)))
 
-    lines = spark.createDataFrame(arrow_table("raw_addresses", map(house, range(1, 21))))
+
+def test_centre_line_runs_between_the_sides_and_ignores_a_stray_point(spark):
+    lines = avenue(spark, {**dict.fromkeys(range(1, 21), 0), 9: 900})
     path = parse_path(streets.centre_lines(lines).first().line_ewkt)
     assert {y for _, y in path} == {5_990_000}
     assert path == sorted(path) and (path[0][0], path[-1][0]) == (310_015, 310_195)
     assert tuples(streets.misplaced(lines).where("flagged").select("line_id")) == [(9,)]
+
+
+def test_a_second_road_of_the_same_name_is_not_misplaced(spark):
+    lines = avenue(spark, {**dict.fromkeys(range(1, 21), 0), **dict.fromkeys(range(101, 121), 3000), 9: 900})
+    assert tuples(streets.misplaced(lines).where("flagged").select("line_id")) == [(9,)]

@@ -66,6 +66,17 @@ def test_sync_responsibilities(data):
     assert_same_rows(data.run(queries.sync_responsibilities), categories.synced(data)[1])
 
 
+def test_resume_category_sync(data):
+    stored = data.rows("categories")
+    expected = [("stopped", len(stored), sum(not c.deleted for c in stored), 0, len(data.rows("responsibilities")))]
+    # The two runs differ only where a new main category's id revives an orphan named like its first child.
+    for phase, runs in (("resumed", 1), ("repeated", 2)):
+        tree, responsibilities = categories.synced(data, runs)
+        n_live = sum(not row[6] for row in tree)
+        expected.append((phase, len(tree), n_live, len(tree) - len(stored), len(responsibilities)))
+    assert_same_rows(data.run(queries.resume_category_sync), expected)
+
+
 def test_category_sync_preview(data):
     stored, expected = stored_tree(data), []
     for site_id, category_id, _, _, name, detail, deleted in categories.synced(data)[0]:
