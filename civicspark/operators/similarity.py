@@ -11,7 +11,7 @@ from civicspark.session import materialize, task_count
 
 MAX_EDITS = 2
 # A text is cut into this many blocks. Two edits leave all but two of them intact.
-_BLOCKS = 8
+_BLOCKS = 6
 
 # Sets with a similarity of 0.6 agree in at least one band 99.9% of the time; those with 0.1, 0.5% of the time.
 _BANDS = 52

@@ -19,8 +19,6 @@ COMPARISONS_PER_PAIR = 4096
 
 _SIDE_PER_RADIUS = 0.7
 _CELLS_PER_COLUMN = 2**32
-# Half of the 5 x 5 neighbourhood that the radius can reach, so that each pair of cells is visited once.
-_FORWARD = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
 
 # Between the boxes of ``p`` and ``q``, and between their points.
 _SQUARED_GAP = """pow(greatest(p.min_x - q.max_x, q.min_x - p.max_x, 0d), 2)
@@ -62,14 +60,21 @@ def linked_cells(
 
 
 def _neighbouring_cells(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The occupied cells ``a`` and ``b`` within reach of each other, with their summaries ``p`` and ``q``."""
-    neighbours = ", ".join(f"cell + {dx * _CELLS_PER_COLUMN + dy}" for dx, dy in _FORWARD)
-    # Most neighbours are empty, so only ids are sent out to find the others.
-    return (
-        cells.selectExpr(*scope, "cell as a", f"explode(array({neighbours})) as b")
-        .join(cells.selectExpr(*scope, "cell as b", "summary as q"), [*scope, "b"])
-        .join(cells.selectExpr(*scope, "cell as a", "summary as p"), [*scope, "a"])
+    """Pairs of cells ``a`` < ``b`` with their summaries ``p`` and ``q``, among them all within reach of each other.
+
+    The radius reaches two cells far. Each cell visits the blocks of 8 x 8 cells that it reaches to the north, east
+    and south, about two on average.
+    """
+    i, j = "summary.part.i", "summary.part.j"
+    visitors = (
+        cells.selectExpr("*", f"explode(sequence(shiftright({i}, 3), shiftright({i} + 2, 3))) as block_x")
+        .selectExpr("*", f"explode(sequence(shiftright({j} - 2, 3), shiftright({j} + 2, 3))) as block_y")
+        .withColumnsRenamed({"cell": "a", "summary": "p"})
+    )
+    residents = cells.selectExpr(
+        *scope, "cell as b", "summary as q", f"shiftright({i}, 3) as block_x", f"shiftright({j}, 3) as block_y"
     )
+    return visitors.join(residents, ["block_x", "block_y", *scope]).where("a < b").drop("block_x", "block_y")
 
 
 def _point_pairs(pairs: DataFrame, placed: DataFrame, scope: Sequence[str]) -> DataFrame:

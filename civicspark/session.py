@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,14 +23,26 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that the jobs are tuned for; ``settings`` override them."""
     builder = SparkSession.builder.appName("civicspark").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(task_count(spark))))
+    return prepared((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give the few settings that the jobs depend on a value, unless the user has chosen one. Readers call this."""
+    needed = {
+        # Size estimates ignore compression and exploded arrays, and are off a hundredfold for some plans here. So
+        # only tiny tables are broadcast on an estimate, and others once adaptive execution has measured them.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "16m"),
+        "spark.sql.autoBroadcastJoinThreshold": "256k",
+        # By default, listing a delivery starts one task per site folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+    }
+    for key, value in needed.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -82,8 +94,3 @@ def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
         yield
     finally:
         spark.conf.unset(key)
-
-
-def listing_in_batches(spark: SparkSession) -> AbstractContextManager:
-    """Have each listing task cover many folders; by default Spark starts one task per folder."""
-    return default_setting(spark, _LISTING_TASKS, task_count(spark))

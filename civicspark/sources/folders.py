@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark import filesystem
-from civicspark.session import listing_in_batches
+from civicspark.session import prepared, task_count
 
 _SITE_FOLDER = "/site_id=(-?[0-9]+)/(.*)"
 _STAMPED_NAME = r"(?:\A|/)([0-9]{8}T[0-9]{6}(?:\.[0-9]+)?)_(-?[0-9]+)\.[^./]+\z"
@@ -46,9 +46,9 @@ def locate(rows: DataFrame, uri: str, *columns: str) -> DataFrame:
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file whose name matches ``pattern``: ``file_path``, ``site_id`` and ``file_bytes``."""
     filesystem.require(spark, folder)
-    with listing_in_batches(spark):
-        scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    filled = locate(scan, "_metadata.file_path", "content as file_bytes")
+    scan = prepared(spark).read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    # A scan gives a task only 32 files however small they are, and each task would later write a file of its own.
+    filled = locate(scan, "_metadata.file_path", "content as file_bytes").coalesce(2 * task_count(spark))
     # Scans pass over files of length zero, but an empty delivery must be noticed. The listing still has them.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(filesystem.input_files(scan), pa.string())}))
     empty = locate(listed, "uri", "binary('') as file_bytes").join(filled, ["file_path", "site_id"], "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicspark import filesystem
 from civicspark.schemas import TABLES
+from civicspark.session import prepared
 
 # Spark cannot split a Parquet row group, and row groups are commonly about this large.
 _ROW_GROUP_BYTES = 64 * 2**20
@@ -18,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The table at ``path``, with the schema known as ``name``."""
     filesystem.require(spark, path)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return prepared(spark).read.schema(TABLES[name]).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,4 +43,5 @@ def stream_parquet(spark: SparkSession, path: str, name: str, bytes_per_batch: i
     filesystem.require(spark, path)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only itself.
     pattern = path if filesystem.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    reader = prepared(spark).readStream.schema(TABLES[name])
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
