@@ -63,6 +63,9 @@ def k_means(
         moving = steps.where("not settled").selectExpr(*group, f"{moved} as centres", "wanted")
         if moving.isEmpty():
             return reduce(DataFrame.union, settled)
+        if len(settled) == 1:
+            # Most groups were sampled whole and settle at once, so later steps need not read their points.
+            weighted = materialize(skew_join(weighted, moving, group, "left_semi"))
 
 
 def _lloyd_step(weighted: DataFrame, centres: DataFrame, group: Sequence[str], k: int) -> DataFrame:

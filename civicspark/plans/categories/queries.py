@@ -21,11 +21,13 @@ def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _all_sheets(spark: SparkSession, data_dir: str) -> CheckedSheets:
-    return check_sheets(spread(load(spark, data_dir, "category_sheets")), *_lookups(spark, data_dir))
+    sites, answers = _lookups(spark, data_dir)
+    return check_sheets(spread(load(spark, data_dir, "category_sheets")), sites, org_units(answers))
 
 
 def _sheets_in_force(spark: SparkSession, data_dir: str) -> CheckedSheets:
-    return check_sheets(newest_sheets(load(spark, data_dir, "category_sheets")), *_lookups(spark, data_dir)).accepted
+    sites, answers = _lookups(spark, data_dir)
+    return check_sheets(newest_sheets(load(spark, data_dir, "category_sheets")), sites, org_units(answers)).accepted
 
 
 def _planned_sync(spark: SparkSession, data_dir: str) -> CategorySync:

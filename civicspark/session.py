@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One import generates more classes than the default cache holds, so every batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets Spark drop the checkpoints that a long-running stream no longer refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

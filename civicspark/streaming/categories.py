@@ -5,11 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.operators.relational import keep_newer, skew_join
 from civicspark.plans.categories.jobs import sync_steps
-from civicspark.plans.categories.outline import UPLOAD_ORDER, check_sheets
+from civicspark.plans.categories.outline import SHEET, UPLOAD_ORDER, check_sheets
 from civicspark.plans.categories.sync import CategorySync
 from civicspark.schemas import TABLES
 from civicspark.session import materialize, task_count
 from civicspark.sinks.warehouse import Append, Change, Upsert, Warehouse
+from civicspark.sources.directory import org_units
 from civicspark.streaming.runner import start_publishing
 
 
@@ -25,9 +26,10 @@ def start_category_sync(
     ``applied_sheets`` names that sheet, so that an older one arriving later is passed over, and
     ``category_catalogue`` lists what it offers. Invalid sheets go to ``upload_quarantine`` with their violations.
     """
+    units = materialize(org_units(directory_answers))
 
     def synchronise(batch: DataFrame) -> list[Change]:
-        checked = check_sheets(batch.repartition(task_count(batch.sparkSession), "sheet_id"), sites, directory_answers)
+        checked = check_sheets(batch.repartition(task_count(batch.sparkSession), *SHEET), sites, units)
         valid = checked.accepted.sheets
         due = materialize(keep_newer(valid, warehouse.read("applied_sheets", valid.schema), ["site_id"], UPLOAD_ORDER))
         stored = skew_join(warehouse.read("categories", TABLES["categories"]), due, ["site_id"], "left_semi")
