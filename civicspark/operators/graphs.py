@@ -8,42 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.relational import skew_join
-from civicspark.session import materialize, task_count
+from civicspark.session import materialize
 
-# A task holds about this many edges at a time, so a graph this small needs no further passes.
-IN_MEMORY_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, scope: Sequence[str], in_memory_edges: int = IN_MEMORY_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str], chunk_edges: int = 500_000) -> DataFrame:
     """Label the nodes of the undirected ``edges`` (``scope``, ``a``, ``b``) as ``scope``, ``node``, ``component``.
 
     The label is one of the component's nodes. Nodes are only compared within their scope, and a node without an
     edge to another one gets no row.
 
-    The graph is contracted in passes. The first merges what is connected within each range of the sorted edges,
-    which removes nearly all of them if neighbours have similar ids. Each later one merges every node into the
-    neighbour with the lowest hash, which shrinks any graph by a constant factor (Łącki, Mirrokni and Włodarczyk,
-    "Connected Components at Scale via Local Contractions").
+    Every pass cuts the sorted edges into chunks and contracts what is connected within a chunk into the node with
+    the lowest hash. A node that occurs in several chunks ties its labels together, and those ties are the edges of
+    the next pass, until none is left. A pass removes nearly all edges if neighbours have similar ids, and a
+    constant share of the nodes otherwise. ``chunk_edges`` only bounds what a task holds at a time.
     """
     merges = []
-    edges = _simple_graph(edges, scope)
-    while edges.count() > in_memory_edges:
-        if merges:
-            choices = edges.selectExpr(*scope, "stack(4, a, a, a, b, b, a, b, b) as (node, component)")
-        else:
-            ranges = edges.repartitionByRange(task_count(edges.sparkSession), *edges.columns)
-            choices = _label_in_chunks(ranges.sortWithinPartitions(*edges.columns), in_memory_edges)
-        lowest_hash = F.expr(f"min_by(component, xxhash64(component, {len(merges)})) as component")
-        merges.append(materialize(choices.groupBy(*scope, "node").agg(lowest_hash)))
-        for end in "ab":
-            edges = with_component(edges, merges[-1], scope, end).drop(end).withColumnRenamed("component", end)
-        edges = _simple_graph(edges, scope)
-
-    labels = _label_in_chunks(edges.repartition(*scope) if scope else edges.repartition(1), in_memory_edges)
+    edges = edges.where("a != b").selectExpr(*scope, "least(a, b) as a", "greatest(a, b) as b")
+    while not merges or not edges.isEmpty():
+        ordered = edges.distinct().repartitionByRange(*edges.columns).sortWithinPartitions(*edges.columns)
+        local = _contract_chunks(ordered, chunk_edges, seed=len(merges))
+        labels = materialize(local.groupBy(*scope, "node").agg(F.expr("sort_array(collect_set(label)) as labels")))
+        merges.append(labels.selectExpr(*scope, "node", "labels[0] as component"))
+        edges = labels.selectExpr(*scope, "labels[0] as a", "explode(slice(labels, 2, size(labels))) as b")
+
+    components = merges.pop()
     for merge in reversed(merges):
-        labels = with_component(merge.withColumnRenamed("component", "_merged"), labels, scope, "_merged")
-        labels = labels.select(*scope, "node", "component")
-    return labels
+        components = with_component(merge.withColumnRenamed("component", "_merged"), components, scope, "_merged")
+        components = components.select(*scope, "node", "component")
+    return components
 
 
 def with_component(rows: DataFrame, labels: DataFrame, scope: Sequence[str], node: str) -> DataFrame:
@@ -52,39 +44,37 @@ def with_component(rows: DataFrame, labels: DataFrame, scope: Sequence[str], nod
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _simple_graph(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr(*scope, "least(a, b) as a", "greatest(a, b) as b").distinct())
-
-
-def _label_in_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
-    """The components within each chunk of each partition. A partition of up to ``chunk_edges`` is one chunk."""
+def _contract_chunks(edges: DataFrame, chunk_edges: int, seed: int) -> DataFrame:
+    """The ``label`` of each ``node`` within each chunk of each partition."""
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
             if sum(map(len, chunk)) >= chunk_edges:
-                yield from _label(pa.Table.from_batches(chunk)).to_batches()
+                yield from _contract(pa.Table.from_batches(chunk)).to_batches()
                 chunk = []
         if chunk:
-            yield from _label(pa.Table.from_batches(chunk)).to_batches()
+            yield from _contract(pa.Table.from_batches(chunk)).to_batches()
 
-    return edges.mapInArrow(label, edges.withColumnsRenamed({"a": "node", "b": "component"}).schema)
+    hashed = edges.selectExpr("*", f"xxhash64({seed}, a) as a_hash", f"xxhash64({seed}, b) as b_hash")
+    return hashed.mapInArrow(contract, edges.withColumnsRenamed({"a": "node", "b": "label"}).schema.toNullable())
 
 
-def _label(edges: pa.Table) -> pa.Table:
+def _contract(edges: pa.Table) -> pa.Table:
     """Hook the higher root of every edge to the lower one and shorten the paths, until all edges are inner ones."""
-    names = [*edges.column_names[:-2], "node"]
-    ends = pa.concat_tables(edges.drop_columns(other).rename_columns(names) for other in "ba")
-    codes = ends.to_pandas().groupby(names, sort=False, dropna=False).ngroup().to_numpy()
+    scope = edges.column_names[:-4]
+    names = ["hash", *scope, "node"]
+    ends = pa.concat_tables(pa.table(edges.select([f"{end}_hash", *scope, end]).columns, names) for end in "ab")
+    codes = ends.to_pandas().groupby(names, dropna=False).ngroup().to_numpy()
     root, first_row = np.unique(codes, return_index=True)
     a, b = codes.reshape(2, -1)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    nodes = ends.take(first_row)
-    return nodes.append_column("component", nodes["node"].take(root))
+    nodes = ends.drop_columns("hash").take(first_row)
+    return nodes.append_column("label", nodes["node"].take(root))
 
 
 def follow_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:

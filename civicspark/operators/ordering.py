@@ -30,7 +30,12 @@ def scan_in_order(
 
     Each mapping goes from the name of a new column to a SQL expression. ``totals`` sums the expression up to and
     including the row. ``before`` and ``after`` take its nearest non-null value among the earlier and later rows.
+    Without ``group`` columns, all rows form one group.
     """
+    if not group:
+        whole = rows.withColumn("_whole", F.lit(0))
+        return scan_in_order(whole, ["_whole"], order, totals=totals, before=before, after=after).drop("_whole")
+
     # Storing the blocks pins their numbers and positions, even if a task has to run again later.
     blocks = materialize(
         rows.repartitionByRange(*group, *order)

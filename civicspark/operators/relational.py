@@ -18,6 +18,11 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_route")
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark narrow, fixed-width ``rows`` for broadcasting if a count shows them to be few; more are shuffled."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join of possibly few ``rows`` to a large ``table``.
 

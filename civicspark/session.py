@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -73,6 +73,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, for bulky rows: a compressed table of which readers fetch only the columns they need."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    with releasing_shuffles(spark):
+        rows.write.option("parquet.block.size", 32 * 2**20).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries built and run in this block free their shuffle files as they end, not at some garbage collection."""
+    return default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where rows are few but each is expensive."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
