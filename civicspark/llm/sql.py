@@ -18,10 +18,12 @@ item_windows as (
     from items, unnest(range(1, len(words) - width + 2)) as starts(start)
     where width > 0
 ),
+doc_words as (select doc, unnest(words) as word, generate_subscripts(words, 1) as start from docs),
 doc_windows as (
-    select doc, width, unnest(range(1, len(words) - width + 2)) as start,
-           unnest([array_to_string(words[i:i + width - 1], ' ') for i in range(1, len(words) - width + 2)]) as run
-    from docs, (select distinct width from item_windows)
+    select doc, width, start, array_to_string(ahead[1:width], ' ') as run
+    from (select doc, start, list(word) over (partition by doc order by start rows between current row and 9 following)
+          from doc_words) runs(doc, start, ahead),
+         (select distinct width from item_windows)
 ),
 hits as (
     select doc, count(distinct word) as n_hit, count(distinct item_id) as n_items,
