@@ -3,18 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.relational import skew_join
-from civicspark.schemas import VERTEX
 from civicspark.session import materialize
 
-# Few enough for Spark to apply the limit per group before the shuffle.
-SEED_POINTS = 1000
-
 
 def with_nearest_centre(points: DataFrame, centres: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """Add the number from 1 (``cluster``) and the position (``centre``) of the nearest of the group's centres."""
@@ -26,94 +20,63 @@ def with_nearest_centre(points: DataFrame, centres: DataFrame, group: Sequence[s
     )
 
 
-def k_means(
-    points: DataFrame, group: Sequence[str], k: int, tolerance: float = 0.005, seed_points: int = SEED_POINTS
-) -> DataFrame:
+def k_means(points: DataFrame, group: Sequence[str], k: int, tolerance: float = 0.005) -> DataFrame:
     """Per group, an array of ``k`` ``centres`` (fewer if it has fewer distinct points), each nearest to some point.
 
-    Starting centres are fitted to a bounded sample of each group. Lloyd's steps then run over all points as joins
-    and aggregates. A group leaves the loop once another step would lower its cost by less than ``tolerance``.
+    Lloyd's steps run over all points as joins and aggregates. A group starts as one cluster, and while it has too
+    few, each step also splits its most scattered cluster at the mean of the wider axis. A group leaves the loop once
+    another step would lower its cost by less than ``tolerance``.
     """
     weighted = materialize(points.groupBy(*group, "x", "y").agg(F.expr("double(count(*)) as weight")))
-
-    def seed(samples: pa.Array) -> pa.Array:
-        centres = (_fit_sample(np.column_stack(sample.values.flatten()), k).tolist() for sample in samples)
-        return pa.array([[{"x": x, "y": y} for x, y in found] for found in centres])
-
-    # Centres are kept sorted, so that a point at equal distances joins the same one in every pass.
-    moving = (
-        weighted.withColumn("draw", F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("x", "y"))))
-        .where(f"draw <= {seed_points}")
-        .groupBy(*group)
-        .agg(F.expr("sort_array(collect_list(struct(x, y, weight))) as sample"))
-        .select(*group, F.sort_array(F.arrow_udf(seed, f"array<{VERTEX}>")("sample")).alias("centres"))
-        .selectExpr("*", "size(centres) as wanted")
+    moving = weighted.groupBy(*group).agg(F.expr("array(named_struct('x', min(x), 'y', min_by(y, x))) as centres"))
+    halves = ", ".join(
+        f"named_struct('x', widest.mean.x {sign} widest.nudge_x, 'y', widest.mean.y {sign} widest.nudge_y)"
+        for sign in "-+"
     )
+    # Centres are kept sorted, so that a point at equal distances joins the same one in every pass.
+    moved = f"sort_array(if(splits, concat(array_remove(means, widest.mean), array({halves})), means)) as centres"
 
     settled = []
     while True:
         steps = materialize(
-            _lloyd_step(weighted, moving, group, k).selectExpr(
-                "*", f"size(means) = wanted and gain <= {tolerance} * cost + 0.01 as settled"
-            )
+            _lloyd_step(weighted, moving, group, k)
+            .selectExpr("*", f"size(means) < {k} and widest is not null as splits")
+            .selectExpr("*", f"not splits and gain <= {tolerance} * cost + 0.01 as settled")
         )
         settled.append(steps.where("settled").select(*group, "centres"))
-        # A centre that lost all its points restarts at the point that is served worst.
-        moved = "sort_array(if(size(means) < wanted, array_append(means, worst_served), means))"
-        moving = steps.where("not settled").selectExpr(*group, f"{moved} as centres", "wanted")
+        moving = steps.where("not settled").selectExpr(*group, moved)
         if moving.isEmpty():
             return reduce(DataFrame.union, settled)
-        if len(settled) == 1:
-            # Most groups were sampled whole and settle at once, so later steps need not read their points.
-            weighted = materialize(skew_join(weighted, moving, group, "left_semi"))
 
 
 def _lloyd_step(weighted: DataFrame, centres: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """Per group: its ``cost``, the ``means`` of its clusters and the ``gain`` of moving the centres there."""
+    """Per group: its ``cost``, the ``means`` of its clusters and the ``gain`` of moving the centres there.
+
+    ``widest`` is the most scattered cluster that has several points, with a small step along its wider axis.
+    """
+
+    def split_along(axis: str) -> str:
+        scatter = f"sum(weight * d{axis} * d{axis}) - pow(sum(weight * d{axis}), 2) / sum(weight)"
+        nudges = ", ".join(f"{f'(max({v}) - min({v})) / 1000' if v == axis else '0d'} as nudge_{v}" for v in "xy")
+        return f"if(max({axis}) > min({axis}), struct({scatter} as scatter, {nudges}), null)"
+
+    widest = "max(if(split is null, null, struct(split.scatter, mean, split.nudge_x, split.nudge_y))) as widest"
     return (
         with_nearest_centre(weighted, centres, group, k)
         .selectExpr("*", "x - centre.x as dx", "y - centre.y as dy")
-        .selectExpr("*", "dx * dx + dy * dy as squared")
-        .groupBy(*group, "wanted", F.expr("centre.x as centre_x"), F.expr("centre.y as centre_y"))
+        .groupBy(*group, F.expr("centre.x as centre_x"), F.expr("centre.y as centre_y"))
         .agg(
             F.expr("named_struct('x', sum(weight * x) / sum(weight), 'y', sum(weight * y) / sum(weight)) as mean"),
-            F.expr("sum(weight * squared) as cost"),
+            F.expr("sum(weight * (dx * dx + dy * dy)) as cost"),
             F.expr("(pow(sum(weight * dx), 2) + pow(sum(weight * dy), 2)) / sum(weight) as gain"),
-            F.expr("max(squared) as worst"),
-            F.expr("named_struct('x', max_by(x, squared), 'y', max_by(y, squared)) as worst_served"),
+            F.expr(f"greatest({split_along('x')}, {split_along('y')}) as split"),
         )
-        .groupBy(*group, "wanted")
+        .groupBy(*group)
         .agg(
             F.expr("sort_array(collect_list(named_struct('x', centre_x, 'y', centre_y))) as centres"),
             F.expr("collect_list(mean) as means"),
             F.expr("sum(cost) as cost"),
             F.expr("sum(gain) as gain"),
-            F.expr("max_by(worst_served, worst) as worst_served"),
+            F.expr(widest),
         )
     )
-
-
-def _fit_sample(sample: np.ndarray, k: int, steps: int = 30) -> np.ndarray:
-    """Halve the most scattered cluster until there are ``k``, then polish. Rows are distinct x, y and a weight."""
-    origin, weight = sample[0, :2], sample[:, 2]
-    xy = sample[:, :2] - origin
-
-    def sums(labels: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(labels, weight * axis) for axis in values.T])
-
-    def means(labels: np.ndarray) -> np.ndarray:
-        return sums(labels, xy) / np.bincount(labels, weight)[:, None]
-
-    if len(xy) <= k:
-        return sample[:, :2]
-    labels = np.zeros(len(xy), dtype=int)
-    for new in range(1, k):
-        offsets = xy - means(labels)[labels]
-        cluster, axis = divmod(sums(labels, offsets**2).argmax(), 2)
-        labels[(labels == cluster) & (offsets[:, axis] > 0)] = new
-    for _ in range(steps):
-        nearest = ((xy[:, None] - means(labels)) ** 2).sum(axis=2).argmin(axis=1)
-        if (nearest == labels).all() or not np.bincount(nearest, minlength=k).all():
-            break
-        labels = nearest
-    return means(labels) + origin

@@ -7,37 +7,21 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.ordering import scan_in_order
 from civicspark.operators.relational import skew_join
-from civicspark.session import materialize
 
-# The built-in aggregate gathers a group's values in one task, so it only gets groups up to this size.
-IN_MEMORY_ROWS = 50_000
 
-
-def medians(
-    rows: DataFrame,
-    group: Sequence[str],
-    values: Sequence[str],
-    bucket_width: float,
-    in_memory_rows: int = IN_MEMORY_ROWS,
-) -> DataFrame:
+def medians(rows: DataFrame, group: Sequence[str], values: Sequence[str], bucket_width: float) -> DataFrame:
     """Per group, the median of each column in ``values``; the mean of the two middle values for an even count.
 
-    For a large group, a histogram finds the one or two buckets that hold the middle ranks, and only their values
-    are sorted. Choose ``bucket_width`` so that the range of the values makes at most some ten thousand buckets.
-    Group and value columns must not be null, and ``rows`` is read several times.
+    The built-in aggregate would gather a group in one task. Here a histogram finds the one or two buckets that hold
+    the middle ranks, and only their values are sorted. Choose ``bucket_width`` so that the range of the values makes
+    at most some ten thousand buckets. Group and value columns must not be null, and ``rows`` is read twice.
     """
-    large = materialize(rows.groupBy(*group).count().where(f"count > {in_memory_rows}").select(*group))
-    in_memory = [F.median(name).alias(name) for name in values]
-    if large.isEmpty():
-        return rows.groupBy(*group).agg(*in_memory)
-
-    listed = skew_join(rows, large, group).unpivot(list(group), list(values), "_column", "_value")
-    by_histogram = (
+    listed = rows.unpivot(list(group), list(values), "_column", "_value")
+    return (
         _middle_values(listed, [*group, "_column"], bucket_width)
         .groupBy(*group)
         .agg(*(F.expr(f"avg(_value) filter (where _column = '{name}') as {name}") for name in values))
     )
-    return skew_join(rows, large, group, "left_anti").groupBy(*group).agg(*in_memory).union(by_histogram)
 
 
 def _middle_values(rows: DataFrame, group: Sequence[str], bucket_width: float) -> DataFrame:

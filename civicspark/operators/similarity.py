@@ -16,6 +16,7 @@ _BLOCKS = 6
 # Sets with a similarity of 0.6 agree in at least one band 99.9% of the time; those with 0.1, 0.5% of the time.
 _BANDS = 52
 _HASHES_PER_BAND = 4
+_SETS_PER_PART = 64
 
 
 def _masks(growth: int) -> list[tuple[int, int, int]]:
@@ -103,11 +104,16 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .groupBy("set_id", "size", "band")
         .agg(F.expr(f"xxhash64(band, {minima}) as bucket"))
     )
+    # A popular bucket has few rows but many pairs, which adaptive execution cannot see, so it is cut into parts here.
+    parts = bands.groupBy("bucket").count().where("count > 1")
+    bands = skew_join(bands, parts.selectExpr("bucket", f"ceil(count / {_SETS_PER_PART}) as parts"), ["bucket"])
+    left = bands.selectExpr("bucket", "pmod(xxhash64(set_id), parts) as part", "set_id as a", "size as size_a")
+    right = bands.selectExpr("bucket", "explode(sequence(0, parts - 1)) as part", "set_id as b", "size as size_b")
     candidates = (
-        bands.selectExpr("bucket", "set_id as a", "size as size_a")
-        .join(bands.selectExpr("bucket", "set_id as b", "size as size_b").hint("merge"), "bucket")
+        left.repartition(task_count(members.sparkSession), "bucket", "part")
+        .join(right.hint("merge"), ["bucket", "part"])
         .where(f"a < b and least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}d")
-        .drop("bucket")
+        .drop("bucket", "part")
         .distinct()
     )
     verified = (
