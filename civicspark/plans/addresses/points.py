@@ -35,3 +35,8 @@ def located(lines: DataFrame) -> DataFrame:
 
 def on_named_streets(lines: DataFrame) -> DataFrame:
     return lines.where("pot is not null and stn is not null")
+
+
+def numbered_points(lines: DataFrame) -> DataFrame:
+    """The lines that have a street, a house number and a plausible point."""
+    return located(on_named_streets(lines)).where("house_number is not null")

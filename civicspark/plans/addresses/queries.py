@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicspark.plans.addresses import changes, gazetteer, jobs, places, profile, quality, search, streets
+from civicspark.plans.addresses import changes, gazetteer, jobs, places, profile, quality, roads, search, streets
 from civicspark.plans.addresses.district_model import predict_districts
 from civicspark.plans.predictions import publish_predictions
 from civicspark.sinks.warehouse import Warehouse
@@ -118,12 +118,12 @@ def approx_spacing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misplaced_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag address points that would distort their street's line."""
-    return streets.misplaced(_lines(spark, data_dir))
+    return roads.misplaced(_lines(spark, data_dir))
 
 
 def street_centre_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a smooth centre line for every street."""
-    return streets.centre_lines(_lines(spark, data_dir))
+    return roads.centre_lines(_lines(spark, data_dir))
 
 
 def street_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,26 +9,16 @@ from civicspark.operators.lines import trace_lines
 from civicspark.operators.ordering import scan_in_order
 from civicspark.operators.relational import skew_join
 from civicspark.operators.spatial.proximity import linked_cells, with_cell
-from civicspark.plans.addresses.points import STREET, located, on_named_streets, with_numbers
+from civicspark.plans.addresses.points import STREET, located, numbered_points, on_named_streets, with_numbers
 from civicspark.session import materialize
 
-MISPLACED_M = 150
-
 _NUMBER = [*STREET, "house_number"]
-# A house number is judged against this many of the street's numbers on either side.
-_NEIGHBOURS = 3
-# A very long street is judged in stretches of house numbers, each of which also sees a margin of the next.
-_STRETCH_NUMBERS, _MARGIN_NUMBERS = 16384, 1024
-
-
-def _numbered_points(lines: DataFrame) -> DataFrame:
-    return located(on_named_streets(lines)).where("house_number is not null")
 
 
 def side_ranges(lines: DataFrame) -> DataFrame:
     """Per odd and even side of a street, its range of house numbers, the gaps in it and a line along it."""
     numbers = materialize(
-        _numbered_points(lines)
+        numbered_points(lines)
         .where("house_number > 0")
         .groupBy(*_NUMBER)
         .agg(F.expr("min_by(x, line_id) as x"), F.expr("min_by(y, line_id) as y"))
@@ -80,7 +70,7 @@ def interpolate_points(lines: DataFrame) -> DataFrame:
 
 def spacing_quantiles(lines: DataFrame) -> DataFrame:
     """Per site, the number of segments in its street lines and approximate quantiles of their lengths."""
-    points = _numbered_points(lines).select(*_NUMBER, "adz", "x", "y", "line_id")
+    points = numbered_points(lines).select(*_NUMBER, "adz", "x", "y", "line_id")
     order = ["house_number", "adz", "x", "y", "line_id"]
     return (
         scan_in_order(points, STREET, order, before={"previous_x": "x", "previous_y": "y"})
@@ -94,99 +84,6 @@ def spacing_quantiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def _expected_positions(points: DataFrame) -> DataFrame:
-    """Per house number, the running median ``expected_x``, ``expected_y`` of the numbers ``around`` it.
-
-    A running median follows bends and jumps, and ignores a minority of stray points. Each number counts once, at
-    the mean of its points; ``own`` is its place in ``around``, from 1.
-    """
-
-    def stretch(offset: int) -> str:
-        return f"(house_number + {offset}L) div {_STRETCH_NUMBERS}"
-
-    along = f"partition by {', '.join(STREET)}, stretch order by house_number rows between {_NEIGHBOURS} preceding"
-    low, high = "int((size(around) - 1) / 2)", "int(size(around) / 2)"
-    return (
-        points.groupBy(*_NUMBER)
-        .agg(F.expr("avg(x) as x"), F.expr("avg(y) as y"))
-        .selectExpr("*", f"explode(sequence({stretch(-_MARGIN_NUMBERS)}, {stretch(_MARGIN_NUMBERS)})) as stretch")
-        .selectExpr(
-            "*",
-            f"count(*) over ({along} and current row) as own",
-            f"collect_list(struct(house_number, x, y)) over ({along} and {_NEIGHBOURS} following) as around",
-        )
-        .where(f"stretch = {stretch(0)}")
-        .selectExpr("*", "sort_array(around.x) as xs", "sort_array(around.y) as ys")
-        .selectExpr(*_NUMBER, "own", "around", *(f"({v}s[{low}] + {v}s[{high}]) / 2 as expected_{v}" for v in "xy"))
-    )
-
-
-def misplaced(lines: DataFrame, min_numbers: int = 8) -> DataFrame:
-    """Per line of a street with enough house numbers, its ``residual_m`` from where its number is expected.
-
-    That is the running median of the numbers around it. But a name can stand for two separate roads with the same
-    numbers, and then the median lies between them. So a line far from the median is expected beside an adjacent
-    house number instead, if one is close by.
-    """
-    points = materialize(_numbered_points(lines).select("line_id", *_NUMBER, "x", "y"))
-    long_enough = points.groupBy(*STREET).agg(F.expr("count(distinct house_number) as n")).where(f"n >= {min_numbers}")
-    expected = _expected_positions(skew_join(points, long_enough, STREET)).select(*_NUMBER, "expected_x", "expected_y")
-    residual = "hypot(x - expected_x, y - expected_y) as residual_m"
-    judged = materialize(skew_join(points, expected, _NUMBER).selectExpr(*points.columns, residual))
-
-    suspect = F.col("residual_m") > MISPLACED_M
-    return (
-        judged.join(_distance_to_adjacent_numbers(judged.where(suspect), points), "line_id", "left")
-        .selectExpr("line_id", "site_id", "least(residual_m, adjacent_m) as residual_m")
-        .withColumn("flagged", suspect)
-    )
-
-
-def _distance_to_adjacent_numbers(suspects: DataFrame, points: DataFrame, cell_m: int = 64) -> DataFrame:
-    """Per suspect with a house number up to two away in the grid cells around it, the distance ``adjacent_m``."""
-    cell = [F.expr(f"floor(x / {cell_m}) as cell_x"), F.expr(f"floor(y / {cell_m}) as cell_y")]
-    houses = points.groupBy(*_NUMBER, *cell).agg(F.expr("avg(x) as house_x"), F.expr("avg(y) as house_y"))
-    probes = suspects.select("*", *cell)
-    for column, steps in {"house_number": "-2, -1, 1, 2", "cell_x": "-1, 0, 1", "cell_y": "-1, 0, 1"}.items():
-        probes = probes.withColumn("step", F.expr(f"explode(array({steps}))"))
-        probes = probes.withColumn(column, F.try_add(column, "step"))
-    return (
-        skew_join(probes, houses, [*_NUMBER, "cell_x", "cell_y"])
-        .groupBy("line_id")
-        .agg(F.expr("min(hypot(x - house_x, y - house_y)) as adjacent_m"))
-    )
-
-
-def centre_lines(lines: DataFrame) -> DataFrame:
-    """A smooth line down the middle of each street: ``n_vertices``, ``line_ewkt`` and ``length_m``.
-
-    Each house number gives a vertex half-way between the mean of the odd and the mean of the even numbers around
-    it, which cancels the zigzag between the two sides. Misplaced numbers are left out. Towards the street's ends
-    the neighbourhood narrows, so the line reaches the first and last pair of houses. A street built up on one side
-    only is traced along that side.
-    """
-    within_reach = "abs(i + 1 - own) <= greatest(1, least(own - 1, size(around) - own))"
-    well_placed = f"size(around) < 3 or hypot(n.x - expected_x, n.y - expected_y) <= {MISPLACED_M}"
-
-    def mean(side: str, axis: str) -> str:
-        return f"try_divide(aggregate({side}.{axis}, 0d, (total, v) -> total + v), size({side}))"
-
-    vertices = (
-        _expected_positions(_numbered_points(lines))
-        .selectExpr(*_NUMBER, f"filter(around, (n, i) -> {within_reach} and ({well_placed})) as trusted")
-        .selectExpr(
-            *_NUMBER,
-            "filter(trusted, n -> n.house_number % 2 != 0) as odd",
-            "filter(trusted, n -> n.house_number % 2 = 0) as even",
-        )
-        .selectExpr(*_NUMBER, *(f"{mean(side, v)} as {side}_{v}" for side in ("odd", "even") for v in "xy"))
-        .selectExpr(*_NUMBER, *(f"coalesce((odd_{v} + even_{v}) / 2, odd_{v}, even_{v}) as {v}" for v in "xy"))
-    )
-    traced = trace_lines(vertices, STREET, suffix="''")
-    n_vertices = "coalesce(regexp_count(line_ewkt, ',') + 1, 0)"
-    return traced.selectExpr(*STREET, f"{n_vertices} as n_vertices", "line_ewkt", "length_m")
-
-
 def components(lines: DataFrame, touch_m: float = 100.0) -> DataFrame:
     """Tell a street that crosses district borders from its namesakes.
 

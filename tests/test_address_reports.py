@@ -193,16 +193,18 @@ def test_misplaced_addresses_are_the_isolated_ones(realistic):
 def test_centre_lines_are_smoother_than_the_zigzag(realistic):
     streets = addresses.numbered_streets(realistic)
     rows = realistic.run(queries.street_centre_lines)
-    assert sorted(row[:3] for row in rows) == sorted(streets)
+    roads = grouped(rows, lambda row: row[:3])
+    assert sorted(roads) == sorted(streets)
     zigzag = sum(math.dist(*edge) for lines in streets.values() for edge in pairwise(addresses.along_the_street(lines)))
-    assert sum(row[5] for row in rows) < 0.6 * zigzag
+    assert sum(row[6] for row in rows) < 0.6 * zigzag
     offsets = []
-    for *street, n_vertices, text, _ in rows:
-        path = geometry.parse_path(text)
-        assert n_vertices == len(path)
-        edges = list(pairwise([*path, path[-1]]))
-        for line in streets[tuple(street)]:
-            offsets.append(min(geometry.distance_to_edge(line.point, *edge) for edge in edges))
+    for street, own in roads.items():
+        paths = [geometry.parse_path(row[5]) for row in own]
+        assert [row[4] for row in own] == list(map(len, paths))
+        edges = [edge for path in paths for edge in pairwise([*path, path[-1]])]
+        offsets += [min(geometry.distance_to_edge(line.point, *edge) for edge in edges) for line in streets[street]]
+        if len(set({line.number: line.point for line in streets[street]}.values())) > 1:
+            assert max(row[6] for row in own) > 0
     assert np.quantile(offsets, 0.95) < 30
 
 
