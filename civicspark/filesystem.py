@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,14 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def require(spark: SparkSession, location: str) -> None:
     """Raise ``FileNotFoundError`` unless ``location`` exists."""
-    system, path = _resolve(spark, location)
-    if not system.exists(path):
+    if not exists(spark, location):
         raise FileNotFoundError(f"input not found: {location}")
 
 
@@ -26,23 +31,25 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return system.isDirectory(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def file_count(spark: SparkSession, location: str) -> int:
+    """How many files there are at or below ``location``."""
     system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
+    return system.getContentSummary(path).getFileCount()
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The URIs that ``rows.inputFiles()`` returns, fetched from the JVM in one call instead of one per file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan has listed. Unlike with ``inputFiles``, the list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the file that sorts last among those matching a glob pattern."""
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The locations that match a pattern, fetched one at a time."""
     system, path = _resolve(spark, pattern)
-    matches = system.globStatus(path)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    matches = system.globStatus(path) or ()
+    return (matches[index].getPath().toString() for index in range(len(matches)))
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicspark.schemas import GEOMETRY, SRID
+from civicspark.schemas import GEOMETRY, SRID, VERTEX
 
 
 def _number(value: str) -> str:
@@ -47,12 +47,17 @@ def multipolygon(geom: str) -> Column:
     return F.expr(f"'SRID={SRID};MULTIPOLYGON' || if(array_size({geom}) = 0, ' EMPTY', '(' || {polygons} || ')')")
 
 
+def _parsed_paths(text: str) -> str:
+    return rf"""transform(regexp_extract_all({text}, r'\(([^()]*+)\)', 1), _path ->
+        transform(transform(split(_path, ','), _v -> split(trim(_v), ' +')), _v -> struct(_v[0], _v[1])))"""
+
+
+def parse_paths(text: str) -> Column:
+    """The vertices of each ring, line or point in a text of any geometry type."""
+    return F.expr(f"cast({_parsed_paths(text)} as array<array<{VERTEX}>>)")
+
+
 def parse_multipolygon(text: str) -> Column:
     """The geometry that a polygon or multipolygon text describes."""
-    return F.expr(
-        rf"""cast(
-            transform(regexp_extract_all({text}, r'\((?:\s*+\([^()]*+\)\s*+,?+)++\)', 0), _polygon ->
-                transform(regexp_extract_all(_polygon, r'\(([^()]*+)\)', 1), _ring ->
-                    transform(transform(split(_ring, ','), _v -> split(trim(_v), ' +')), _v -> struct(_v[0], _v[1]))))
-            as {GEOMETRY})"""
-    )
+    polygons = rf"regexp_extract_all({text}, r'\((?:\s*+\([^()]*+\)\s*+,?+)++\)', 0)"
+    return F.expr(f"cast(transform({polygons}, _polygon -> {_parsed_paths('_polygon')}) as {GEOMETRY})")

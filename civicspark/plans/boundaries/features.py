@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civicspark.functions import ewkt, gml
 from civicspark.operators.relational import broken_rules, keep_last, skew_join
-from civicspark.session import materialize
+from civicspark.session import materialize, task_count
 from civicspark.sources.responses import FEATURE_VALUES, parse_responses
 
 # The service's layers, from large to small.
@@ -17,8 +17,10 @@ FETCH_ORDER = ["fetched_at", "response_id"]
 
 
 def newest_responses(responses: DataFrame) -> DataFrame:
-    """The last response of each site and layer, usable or not."""
-    return keep_last(responses, ["site_id", "layer"], FETCH_ORDER)
+    """The last response of each site and layer, usable or not. Bodies play no part in choosing it."""
+    newest = keep_last(responses.select("site_id", "layer", *FETCH_ORDER), ["site_id", "layer"], FETCH_ORDER)
+    chosen = responses.join(newest, newest.columns, "left_semi").select(*responses.columns)
+    return chosen.repartition(task_count(responses.sparkSession), "site_id", "layer")
 
 
 def explode_features(documents: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from civicspark.functions import ewkt
 from civicspark.plans.boundaries import area_upsert, areas, boundary, features, jobs
+from civicspark.session import spread
 from civicspark.sinks.warehouse import Warehouse
-from civicspark.sources.tables import load, spread, table_path
+from civicspark.sources.tables import load, table_path
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,17 @@ def dissolve_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundary.dissolved(_boundaries(spark, data_dir))
 
 
+def boundary_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ground inside each new boundary where a report would get no district or authority, or several."""
+
+    def parts(table: str, key: str) -> DataFrame:
+        rows = load(spark, data_dir, table)
+        return rows.selectExpr("site_id", f"'{table}' as source_table", f"{key} as object_id", "geom")
+
+    stored = parts("districts", "district_id").union(parts("areas", "area_id"))
+    return boundary.coverage(_boundaries(spark, data_dir), stored)
+
+
 def sync_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a copy of the management areas, and list each as ``inserted``, ``updated`` or ``kept``."""
     warehouse = Warehouse.scratch(spark, areas=load(spark, data_dir, "areas"))

@@ -6,10 +6,10 @@ from civicspark.plans.categories import groups, jobs, recovery, tree
 from civicspark.plans.categories.outline import CheckedSheets, check_sheets, newest_sheets
 from civicspark.plans.categories.sync import CategorySync
 from civicspark.plans.predictions import publish_predictions
-from civicspark.session import materialize
+from civicspark.session import materialize, spread
 from civicspark.sinks.warehouse import Warehouse
 from civicspark.sources.directory import org_units
-from civicspark.sources.tables import load, spread, table_path
+from civicspark.sources.tables import load, table_path
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +62,7 @@ def category_path_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def required_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the directory groups that each site's newest sheet needs, and write them as text reports."""
     required = materialize(groups.required_groups(_sheets_in_force(spark, data_dir)))
-    jobs.write_group_reports(required, Warehouse.scratch(spark))
+    Warehouse.scratch(spark).publish([jobs.group_reports(required)])
     return required
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.plans.districts import importing, locating, outlines
-from civicspark.session import materialize
+from civicspark.session import materialize, spread
 from civicspark.sources.shapefiles import open_shapefiles
-from civicspark.sources.tables import load, spread
+from civicspark.sources.tables import load
 
 
 def district_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def geometry_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive which districts border each other, and for how long."""
-    return outlines.neighbours(spread(load(spark, data_dir, "districts")))
+    return outlines.neighbours(load(spark, data_dir, "districts"))
 
 
 def district_area_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Size estimates ignore compression and exploded arrays, and are off a hundredfold for some plans here. So only
+    # tiny tables are broadcast on an estimate, and others once adaptive execution has measured them.
+    "spark.sql.autoBroadcastJoinThreshold": "256k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.session.timeZone": "UTC",
     # One import generates more classes than the default cache holds, so every batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -29,23 +33,7 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that the jobs are tuned for; ``settings`` override them."""
     builder = SparkSession.builder.appName("civicspark").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return prepared((builder.master(master) if master else builder).getOrCreate())
-
-
-def prepared(spark: SparkSession) -> SparkSession:
-    """Give the few settings that the jobs depend on a value, unless the user has chosen one. Readers call this."""
-    needed = {
-        # Size estimates ignore compression and exploded arrays, and are off a hundredfold for some plans here. So
-        # only tiny tables are broadcast on an estimate, and others once adaptive execution has measured them.
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "16m"),
-        "spark.sql.autoBroadcastJoinThreshold": "256k",
-        # By default, listing a delivery starts one task per site folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
-    }
-    for key, value in needed.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,6 +80,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly before work that costs far more than shuffling them, such as parsing."""
+    return rows.repartition(task_count(rows.sparkSession))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:

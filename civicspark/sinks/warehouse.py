@@ -1,106 +1,132 @@
 """Publishing several tables together.
 
-Spark has no transaction across tables and cannot overwrite a table that it is reading. Jobs therefore write their
-rows to new folders and then publish a *release*: one small file that names the folders of every table::
+Spark has no transaction across tables and cannot overwrite a table that it is reading. Jobs therefore write plain
+Parquet to new folders and then publish a *release*: one small file that names the folders of every table::
 
-    warehouse/streets/5f1c.../part-00000.parquet
+    warehouse/streets/5f1c.../_bucket=3/part-00000.parquet
     warehouse/_releases/0000000007.json
 
 Readers follow the newest release, so they see all of a job's tables or none, and a job that stops half-way leaves
 only unused folders behind. Nothing is ever overwritten or deleted.
+
+A table that is changed by key is partitioned into *buckets* by a hash of its ``bucket_by`` columns. A change rewrites
+only the buckets that its keys fall into, and a reader that names its keys reads only those.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
+from posixpath import basename
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicspark import filesystem
 from civicspark.operators.relational import skew_join
-from civicspark.session import in_parallel, scratch_folder
-
-# A table is read from at most this many folders; beyond that its newest ones are folded into one.
-MAX_FOLDERS = 6
+from civicspark.session import in_parallel, materialize, scratch_folder, task_count
 
 
 @dataclass(frozen=True)
-class Replace:
-    """The table holds ``rows`` and nothing else. ``notes`` are small text files, by name, to put beside them."""
+class Change:
+    """Something that ``rows`` do to a table."""
 
     table: str
     rows: DataFrame
+    bucket_by: Sequence[str] = field(default=(), kw_only=True)
+
+
+@dataclass(frozen=True)
+class Replace(Change):
+    """The table holds ``rows`` and nothing else. ``notes`` are small text files, by name, to put beside them."""
+
     file_format: str = "parquet"
     notes: Mapping[str, str] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Append:
+class Append(Change):
     """The table gains ``rows``."""
 
-    table: str
-    rows: DataFrame
-
 
 @dataclass(frozen=True)
-class Upsert:
+class ReplaceGroups(Change):
     """``rows`` take the place of all stored rows with the same ``keys``; keys in ``cleared`` lose theirs as well.
 
-    Only the given rows are written, so the cost follows the size of the change, not of the table.
+    The table is bucketed by the keys, unless ``bucket_by`` names only some of them.
     """
 
-    table: str
-    rows: DataFrame
     keys: Sequence[str]
     cleared: DataFrame | None = None
 
+    def touched_keys(self) -> DataFrame:
+        keys = self.rows.select(*self.keys)
+        return (keys if self.cleared is None else keys.union(self.cleared.select(*self.keys))).distinct()
+
 
-Change = Replace | Append | Upsert
+class Upsert(ReplaceGroups):
+    """The same for ``keys`` that identify single rows. Stored columns that ``rows`` lack keep their values."""
 
 
 class ConflictError(RuntimeError):
-    """Another job published a table while this one was writing it."""
+    """Another job published a table after this one had read it, or while this one was writing it."""
 
 
 class Warehouse:
-    """A folder of tables that change together. Jobs may write side by side as long as their tables differ."""
+    """A folder of tables that change together. Jobs may write side by side as long as their tables differ.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A new table gets ``buckets`` buckets, by default as many as the session has shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         if not folder:
             raise ValueError("a warehouse needs a folder")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.buckets = buckets or task_count(spark)
+        self._pinned = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **tables: DataFrame) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, **tables: DataFrame) -> Self:
         """A new warehouse in the session's shared folder, holding copies of ``tables``."""
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
         if tables:
             warehouse.publish([Replace(name, rows) for name, rows in tables.items()])
         return warehouse
 
+    def pinned(self) -> Self:
+        """This warehouse as it is now, for a job that derives a change from what it reads.
+
+        All reads see the same release, and publishing fails if one of the changed tables has moved on since.
+        """
+        view = copy.copy(self)
+        view._pinned = self._release()
+        return view
+
     def has(self, table: str) -> bool:
         return table in self._release()["tables"]
 
-    def read(self, table: str, empty_schema: StructType | str | None = None) -> DataFrame:
-        """The published rows of a table. One that was never published is empty if its schema is given."""
-        return self.read_together(table, empty_schema=empty_schema)[0]
+    def read(
+        self, table: str, empty_schema: StructType | str | None = None, for_keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The published rows of a table. One that was never published is empty if its schema is given.
+
+        With ``for_keys``, only the buckets are read that those rows fall into. They hold other keys as well.
+        """
+        if entry := self._release()["tables"].get(table):
+            return self._load(entry, entry["folders"] if for_keys is None else _folders_for(entry, for_keys))
+        if empty_schema is None:
+            raise LookupError(f"{self.folder} has no table {table}")
+        return self._no_rows(empty_schema)
 
     def read_together(self, *tables: str, empty_schema: StructType | str | None = None) -> list[DataFrame]:
         """Several tables as of one release."""
-        stored = self._release()["tables"]
-        if empty_schema is None and (unknown := [table for table in tables if table not in stored]):
-            raise LookupError(f"{self.folder} has no table {', '.join(unknown)}")
-        # The limit tells the optimizer that a table is empty, so that it drops the joins with it.
-        return [
-            self._rows(stored[table]) if table in stored else self.spark.createDataFrame([], empty_schema).limit(0)
-            for table in tables
-        ]
+        release = self.pinned()
+        return [release.read(table, empty_schema) for table in tables]
 
     def folders(self, table: str) -> list[str]:
         """The folders that a table is read from. Its other folders only serve earlier releases."""
@@ -119,7 +145,7 @@ class Warehouse:
         writes = [partial(self.stage, change, before.get(change.table)) for change in changes]
         written = dict(zip(names, in_parallel(self.spark, writes)))
         while True:
-            newest = self._release()
+            newest = self._newest_release()
             if overtaken := [name for name in names if newest["tables"].get(name) != before.get(name)]:
                 raise ConflictError(f"published meanwhile by another job: {', '.join(overtaken)}")
             release = {
@@ -128,79 +154,104 @@ class Warehouse:
                 "marks": {**newest["marks"], **(marks or {})},
             }
             with suppress(FileExistsError):
-                path = f"{self.folder}/_releases/{release['number']:010d}.json"
+                path = self._release_path(release["number"])
                 return filesystem.create_text(self.spark, path, json.dumps(release, indent=1))
 
     def stage(self, change: Change, stored: dict | None) -> dict:
         """Write one change where no reader looks yet, and return the table's entry for the next release."""
-        keys = list(change.keys) if isinstance(change, Upsert) else []
-        entry = {"schema": change.rows.schema.json(), "format": "parquet", "keys": keys}
+        bucket_by = list(change.bucket_by or (change.keys if isinstance(change, ReplaceGroups) else ()))
+        layout = {"format": "parquet", "bucket_by": bucket_by, "buckets": self.buckets}
         if isinstance(change, Replace):
-            folder = self._write(change.table, change.rows, change.file_format)
-            for name, text in change.notes.items():
-                filesystem.create_text(self.spark, f"{self.folder}/{folder}/{name}", text)
-            return {**entry, "format": change.file_format, "folders": [folder]}
+            return self._write(change.table, change.rows, layout | {"format": change.file_format}, [], change.notes)
         if stored is None:
-            return {**entry, "folders": [self._write(change.table, change.rows)]}
-        if stored["format"] != "parquet" or (stored["keys"] != keys and len(stored["folders"]) > 1):
-            raise ValueError(f"{change.table} was written in another format or with other keys")
-
-        rows = change.rows
-        entry["schema"] = _with_stored_columns(change, _schema(stored)).json()
-        if isinstance(change, Upsert) and change.cleared is not None:
-            markers = change.cleared.select(*keys, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        entry["folders"] = [*stored["folders"], self._write(change.table, rows)]
-        return self._fold(change.table, entry) if len(entry["folders"]) > MAX_FOLDERS else entry
-
-    def _fold(self, table: str, entry: dict) -> dict:
-        """Rewrite the newest folders as one, stopping at the first that is much larger than they are together."""
-        folders = entry["folders"]
-        sizes = [filesystem.size_in_bytes(self.spark, f"{self.folder}/{name}") for name in folders]
-        start = len(folders) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        rows = self._rows(entry) if start == 0 else self._overlay(entry, folders[start:])
-        return {**entry, "folders": [*folders[:start], self._write(table, rows)]}
-
-    def _write(self, table: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        name = f"{table}/{uuid.uuid4().hex}"
-        rows.write.save(f"{self.folder}/{name}", file_format)
-        return name
-
-    def _rows(self, entry: dict) -> DataFrame:
-        if len(entry["folders"]) == 1:
-            return self._load(entry, entry["folders"][0], _schema(entry))
-        return self._overlay(entry, entry["folders"]).where("_cleared is null").drop("_cleared")
-
-    def _overlay(self, entry: dict, folders: Sequence[str]) -> DataFrame:
-        """The rows of ``folders``, oldest first, without those whose key occurs in a later folder."""
-        schema = _schema(entry).add("_cleared", "boolean")
-        rows, *later = (self._load(entry, name, schema) for name in folders)
-        keys = entry["keys"]
-        for newer in later:
-            kept = skew_join(rows, newer.select(*keys).distinct(), keys, "left_anti") if keys else rows
-            rows = newer.unionByName(kept)
-        return rows
-
-    def _load(self, entry: dict, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.load(f"{self.folder}/{name}", entry["format"], schema)
+            return self._write(change.table, change.rows, layout, [])
+
+        _check_types(change, stored)
+        if isinstance(change, ReplaceGroups):
+            change = replace(change, rows=materialize(change.rows))
+        if stored["bucket_by"] != bucket_by:
+            rewritten = stored["folders"]
+        else:
+            layout = stored
+            rewritten = _folders_for(stored, change.touched_keys()) if isinstance(change, ReplaceGroups) else []
+        rows = _merged(self._load(stored, rewritten), change)
+        return self._write(change.table, rows, layout, sorted({*stored["folders"]} - {*rewritten}))
+
+    def _write(
+        self, table: str, rows: DataFrame, layout: dict, kept: list[str], notes: Mapping[str, str] | None = None
+    ) -> dict:
+        """Write ``rows`` to a new folder, and describe the table that they make up with the ``kept`` folders."""
+        entry, name = layout | {"schema": rows.schema.json()}, f"{table}/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{name}"
+        if entry["bucket_by"]:
+            # Rebalancing gives a small bucket one file, and spreads a large one over many tasks.
+            bucketed = rows.withColumn("_bucket", _bucket(entry)).hint("rebalance", "_bucket")
+            bucketed.write.save(path, entry["format"], partitionBy="_bucket")
+            written = [f"{name}/{basename(bucket)}" for bucket in filesystem.glob(self.spark, f"{path}/_bucket=*")]
+        else:
+            rows.write.save(path, entry["format"])
+            written = [name]
+        for note, text in (notes or {}).items():
+            filesystem.create_text(self.spark, f"{path}/{note}", text)
+        return entry | {"folders": kept + written}
+
+    def _load(self, entry: dict, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in folders]
+        return self.spark.read.load(paths, entry["format"], _schema(entry)) if paths else self._no_rows(_schema(entry))
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        # The limit tells the optimizer that a table is empty, so that it drops the joins with it.
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def _release(self) -> dict:
-        newest = filesystem.last_name(self.spark, f"{self.folder}/_releases/*.json")
-        if newest is None:
+        return self._pinned or self._newest_release()
+
+    def _newest_release(self) -> dict:
+        """Releases are numbered without gaps, so a few probes in growing and then shrinking steps find the last."""
+        number, step = 0, 1
+        while filesystem.exists(self.spark, self._release_path(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * filesystem.exists(self.spark, self._release_path(number + step))
+        if number == 0:
             return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/_releases/{newest}"))
+        return json.loads(filesystem.read_text(self.spark, self._release_path(number)))
+
+    def _release_path(self, number: int) -> str:
+        return f"{self.folder}/_releases/{number:010d}.json"
 
 
 def _schema(entry: dict) -> StructType:
     return StructType.fromJson(json.loads(entry["schema"]))
 
 
-def _with_stored_columns(change: Append | Upsert, stored: StructType) -> StructType:
-    """A change may add columns or leave some out, which then read as null, but it may not alter their types."""
+def _bucket(entry: dict) -> Column:
+    keys = (F.col(name).cast(_schema(entry)[name].dataType) for name in entry["bucket_by"])
+    return F.pmod(F.xxhash64(*keys), F.lit(entry["buckets"]))
+
+
+def _folders_for(entry: dict, keys: DataFrame) -> list[str]:
+    if not entry["bucket_by"]:
+        return entry["folders"]
+    wanted = {f"_bucket={bucket}" for (bucket,) in keys.select(_bucket(entry)).distinct().collect()}
+    return [name for name in entry["folders"] if basename(name) in wanted]
+
+
+def _merged(old: DataFrame, change: Change) -> DataFrame:
+    """The ``old`` rows with the change applied. Columns that only one side has are null for the other's rows."""
+    new = change.rows
+    if isinstance(change, Upsert) and (others := [name for name in old.columns if name not in new.columns]):
+        new = new.join(old.select(*change.keys, *others), list(change.keys), "left")
+    if isinstance(change, ReplaceGroups):
+        old = skew_join(old, change.touched_keys(), change.keys, "left_anti").select(*old.columns)
+    return old.unionByName(new, allowMissingColumns=True)
+
+
+def _check_types(change: Change, stored: dict) -> None:
+    """A change may add columns or leave some out, but it may not alter their types."""
+    if stored["format"] != "parquet":
+        raise ValueError(f"{change.table} is stored as {stored['format']} and can only be replaced")
     types = dict(change.rows.dtypes)
-    for column in stored:
+    for column in _schema(stored):
         if types.get(column.name) not in (None, column.dataType.simpleString()):
             raise ValueError(f"{change.table}.{column.name} is stored as {column.dataType.simpleString()}")
-    return StructType([*change.rows.schema, *(column for column in stored if column.name not in types)])

@@ -2,8 +2,9 @@
 
     <folder>/site_id=7/town/addresses.txt
 
-A file's ``file_path`` is the part below its site's folder. It may be percent-encoded, which lets a delivery use
-names that Spark would otherwise skip (a leading ``_`` or ``.``) or refuse (``:``).
+A file's ``file_path`` is the part below its site's folder. Spark cannot open names that begin with ``_`` or ``.``, so
+such a file stops its import instead of being left out, and it refuses names with ``:``. A delivery that needs them can
+percent-encode its paths, which it announces by calling the folder ``site_id=7.encoded``.
 
 Deliveries of which only the newest counts are named ``<UTC time>_<id>.<extension>``, for example
 ``20240131T120000_42.csv``. The time may have a fraction of a second.
@@ -12,13 +13,21 @@ Instead of a folder, every reader also takes an *archive*: a Parquet table with
 location that ends in ``.parquet``. Archives suit millions of small files better than a file system does.
 """
 
-import pyarrow as pa
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from itertools import count, islice
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicspark import filesystem
-from civicspark.session import prepared, task_count
+from civicspark.session import default_setting, task_count
+
+ENCODED_MARK = ".encoded"
 
-_SITE_FOLDER = "/site_id=(-?[0-9]+)/(.*)"
+_SITE_FOLDER = rf"/site_id=(-?[0-9]+)(\Q{ENCODED_MARK}\E)?/(.*)"
+# What tools leave beside the files that they copy or write.
+_MARKERS = ("/_SUCCESS", "/.DS_Store", ".crc")
 _STAMPED_NAME = r"(?:\A|/)([0-9]{8}T[0-9]{6}(?:\.[0-9]+)?)_(-?[0-9]+)\.[^./]+\z"
 
 
@@ -31,28 +40,56 @@ def _part(text: str, pattern: str, group: int, complaint: str) -> str:
     return f"coalesce({found}, raise_error('{complaint}: ' || {text}))"
 
 
-def _percent_decoded(text: str) -> str:
+def percent_decoded(text: str) -> str:
     return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
 def locate(rows: DataFrame, uri: str, *columns: str) -> DataFrame:
     """``file_path`` and ``site_id`` for the file at ``uri``, followed by ``columns``."""
-    site_id, path = (_part(uri, _SITE_FOLDER, group, "file is not in a site_id=<id> folder") for group in (1, 2))
+    site_id, path = (_part(uri, _SITE_FOLDER, group, "file is not in a site_id=<id> folder") for group in (1, 3))
+    encoded = f"contains({uri}, '/site_id=' || {site_id} || '{ENCODED_MARK}/') as encoded"
     # The first decoding undoes that of the URI, the second that of the delivery.
-    located = rows.selectExpr(f"{_percent_decoded(path)} as name", f"bigint({site_id}) as site_id", *columns)
-    return located.selectExpr(f"{_percent_decoded('name')} as file_path", "* except (name)")
+    located = rows.selectExpr(f"{percent_decoded(path)} as name", encoded, f"bigint({site_id}) as site_id", *columns)
+    return located.selectExpr(f"if(encoded, {percent_decoded('name')}, name) as file_path", "* except (name, encoded)")
+
 
+def bounded_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keeps Spark from starting one task per site folder to list a delivery that is opened in this block."""
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file whose name matches ``pattern``: ``file_path``, ``site_id`` and ``file_bytes``."""
+
+def scan(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
+    """A scan of all files below ``folder``. Raises ``ValueError`` if there are some that Spark would pass over."""
     filesystem.require(spark, folder)
-    scan = prepared(spark).read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    n_files = filesystem.file_count(spark, folder)
+    with bounded_listing(spark):
+        files = spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
+    if filesystem.listed_files(files).count() < n_files and (examples := list(islice(hidden_files(spark, folder), 10))):
+        raise ValueError(f"names that begin with _ or . cannot be read; rename or encode: {', '.join(examples)}")
+    return files
+
+
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files and folders in a delivery that Spark passes over, other than well-known markers."""
+    for depth in count():
+        level = folder + "/*" * depth
+        if not any(filesystem.glob(spark, f"{level}/*")):
+            return
+        yield from (found for found in filesystem.glob(spark, f"{level}/[_.]*") if not found.endswith(_MARKERS))
+
+
+def read_files(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
+    """One row per file with one of the ``extensions``: ``file_path``, ``site_id`` and ``file_bytes``."""
+    files = scan(spark, folder, "binaryFile")
+
+    def wanted(rows: DataFrame, uri: str, content: str) -> DataFrame:
+        return locate(rows.where(F.substring_index(uri, ".", -1).isin(*extensions)), uri, f"{content} as file_bytes")
+
     # A scan gives a task only 32 files however small they are, and each task would later write a file of its own.
-    filled = locate(scan, "_metadata.file_path", "content as file_bytes").coalesce(2 * task_count(spark))
+    filled = wanted(files, "_metadata.file_path", "content").coalesce(2 * task_count(spark))
     # Scans pass over files of length zero, but an empty delivery must be noticed. The listing still has them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(filesystem.input_files(scan), pa.string())}))
-    empty = locate(listed, "uri", "binary('') as file_bytes").join(filled, ["file_path", "site_id"], "left_anti")
-    return filled.unionByName(empty)
+    listed = wanted(filesystem.listed_files(files), "uri", "binary('')")
+    return filled.unionByName(listed.join(filled, ["file_path", "site_id"], "left_anti"))
 
 
 def with_stamp(files: DataFrame, time_column: str, id_column: str) -> DataFrame:

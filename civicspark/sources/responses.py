@@ -26,11 +26,11 @@ def read_responses(spark: SparkSession, location: str) -> DataFrame:
     """The responses in an archive, or in a delivery folder laid out as ``site_id=7/<layer>/<time>_<id>.xml``."""
     if folders.is_archive(location):
         return read_parquet(spark, location, "wfs_responses")
-    files = folders.with_stamp(folders.read_files(spark, location, "*.xml"), "fetched_at", "response_id")
+    files = folders.with_stamp(folders.read_files(spark, location, "xml"), "fetched_at", "response_id")
     return files.selectExpr(
         "response_id",
         "site_id",
-        "regexp_extract(file_path, '(?s)(.*)/', 1) as layer",
+        folders.percent_decoded("regexp_extract(file_path, '(?s)(.*)/', 1)") + " as layer",
         "fetched_at",
         "coalesce(try_validate_utf8(string(file_bytes)), decode(file_bytes, 'ISO-8859-1')) as body",
     )

@@ -1,15 +1,9 @@
 """The Parquet tables of a data folder, ``<data_dir>/<name>.parquet``, as batches or streams."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark import filesystem
 from civicspark.schemas import TABLES
-from civicspark.session import prepared
-
-# Spark cannot split a Parquet row group, and row groups are commonly about this large.
-_ROW_GROUP_BYTES = 64 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,29 +13,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The table at ``path``, with the schema known as ``name``."""
     filesystem.require(spark, path)
-    return prepared(spark).read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if the files behind them are too few and small to give each core a row group.
-
-    That pays off before expensive decoding. A large table is never shuffled for it.
-    """
-    spark, files = rows.sparkSession, filesystem.input_files(rows)
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) < cores and all(filesystem.size_in_bytes(spark, unquote(file)) < _ROW_GROUP_BYTES for file in files):
-        return rows.repartition(cores)
-    return rows
-
-
 def stream_parquet(spark: SparkSession, path: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """The Parquet files at ``path`` and those that arrive there later, as a stream with the schema ``name``."""
     filesystem.require(spark, path)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only itself.
     pattern = path if filesystem.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    reader = prepared(spark).readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name])
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

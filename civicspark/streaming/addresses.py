@@ -1,5 +1,7 @@
 """Streams of address files and of the register's changes."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,28 +13,37 @@ from civicspark.plans.addresses.gazetteer import with_defect
 from civicspark.plans.addresses.jobs import merge_steps
 from civicspark.plans.addresses.points import STREET, on_named_streets, with_numbers
 from civicspark.schemas import ADDRESS_FIELDS
-from civicspark.session import default_setting, materialize
-from civicspark.sinks.warehouse import Append, Change, Replace, Upsert, Warehouse
-from civicspark.sources.address_files import stream_address_records
+from civicspark.session import materialize
+from civicspark.sinks.warehouse import Append, Change, Replace, ReplaceGroups, Upsert, Warehouse
+from civicspark.sources.address_files import parse_scanned_lines, stream_address_lines
+from civicspark.sources.folders import bounded_listing, hidden_files
 from civicspark.streaming.runner import start_publishing
 
 LATE_AFTER_HOURS = 24
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+logger = logging.getLogger(__name__)
 
 
 def start_file_staging(folder: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append the records of arriving address files to ``staged_records``, and bad lines to ``line_quarantine``."""
+    """Append the records of arriving address files to ``staged_records``, and bad lines to ``line_quarantine``.
+
+    A file whose name begins with ``_`` or ``.`` counts as still being uploaded. Those found at the start are logged.
+    """
 
-    def stage(batch: DataFrame) -> list[Change]:
-        records = materialize(with_defect(batch).withColumn("line", F.expr("if(defect is null, null, line)")))
+    def stage(batch: DataFrame, _: Warehouse) -> list[Change]:
+        records = with_defect(parse_scanned_lines(batch))
+        records = materialize(records.withColumn("line", F.expr("if(defect is null, null, line)")))
         bad = records.where("defect is not null").selectExpr("file_path", "site_id", "line", "defect as reason")
         return [
             Append("staged_records", records.where("defect is null").select("file_path", "site_id", *ADDRESS_FIELDS)),
             Append("line_quarantine", bad),
         ]
 
-    return start_publishing(stream_address_records(warehouse.spark, folder), warehouse, "file_staging", stage, interval)
+    lines = stream_address_lines(warehouse.spark, folder)
+    for location in hidden_files(warehouse.spark, folder):
+        logger.warning("%s will only be staged once it has been renamed", location)
+    with bounded_listing(warehouse.spark):
+        return start_publishing(lines, warehouse, "file_staging", stage, interval)
 
 
 def staging_counts(warehouse: Warehouse) -> DataFrame:
@@ -53,20 +64,30 @@ def staging_counts(warehouse: Warehouse) -> DataFrame:
 def start_address_upsert(changes: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``address_objects`` current; incomplete changes go to ``change_quarantine``."""
 
-    def merge(batch: DataFrame) -> list[Change]:
-        return merge_steps(batch, changed_objects(warehouse.read("address_objects", OBJECTS_SCHEMA), batch))
+    def merge(batch: DataFrame, release: Warehouse) -> list[Change]:
+        objects = release.read("address_objects", OBJECTS_SCHEMA, for_keys=batch)
+        return merge_steps(batch, changed_objects(objects, batch))
 
     return start_publishing(changes, warehouse, "address_upsert", merge, interval)
 
 
-def _street_lines(objects: DataFrame) -> DataFrame:
+def _on_streets(objects: DataFrame) -> DataFrame:
     addresses = with_numbers(on_named_streets(objects).where("not deleted"))
+    return addresses.select(*STREET, "oi", "house_number", "adz", "x", "y")
+
+
+def _street_lines(addresses: DataFrame) -> DataFrame:
     return trace_lines(addresses, STREET).drop("length_m")
 
 
 def publish_street_lines(warehouse: Warehouse) -> None:
-    """Replace ``street_lines`` with those of the stored ``address_objects``: the state that the stream starts from."""
-    warehouse.publish([Replace("street_lines", _street_lines(warehouse.read("address_objects")))])
+    """Derive from the stored ``address_objects`` the state that the stream of street lines starts from.
+
+    That is ``street_lines``, and ``street_addresses``, in which a street's addresses can be found without a scan.
+    """
+    addresses = materialize(_on_streets(warehouse.read("address_objects")))
+    tables = {"street_addresses": addresses, "street_lines": _street_lines(addresses)}
+    warehouse.publish([Replace(name, rows, bucket_by=STREET) for name, rows in tables.items()])
 
 
 def start_street_lines(changes: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -75,46 +96,49 @@ def start_street_lines(changes: DataFrame, warehouse: Warehouse, interval: str |
     This includes the work of ``start_address_upsert``, so run only one of the two on a warehouse.
     """
 
-    def retrace(batch: DataFrame) -> list[Change]:
-        objects = warehouse.read("address_objects", OBJECTS_SCHEMA)
+    def retrace(batch: DataFrame, release: Warehouse) -> list[Change]:
+        objects = release.read("address_objects", OBJECTS_SCHEMA, for_keys=batch)
         changed = materialize(changed_objects(objects, batch))
-        left_behind = objects.join(changed, OBJECT, "left_semi")
+        left_behind, arrived = objects.join(changed, OBJECT, "left_semi"), _on_streets(changed)
         touched = materialize(on_named_streets(changed.unionByName(left_behind)).select(*STREET).distinct())
-        unchanged = skew_join(objects, touched, STREET).join(changed, OBJECT, "left_anti")
-        lines = _street_lines(unchanged.unionByName(changed))
-        return [*merge_steps(batch, changed), Upsert("street_lines", lines, STREET, cleared=touched)]
+        residents = skew_join(release.read("street_addresses", arrived.schema, for_keys=touched), touched, STREET)
+        residents = materialize(residents.join(changed, OBJECT, "left_anti").unionByName(arrived))
+        return [
+            *merge_steps(batch, changed),
+            ReplaceGroups("street_addresses", residents, STREET, cleared=touched),
+            Upsert("street_lines", _street_lines(residents), STREET, cleared=touched),
+        ]
 
     return start_publishing(changes, warehouse, "street_lines", retrace, interval)
 
 
-def daily_counts(changes: DataFrame) -> DataFrame:
-    """Per site and UTC day, the distinct changes by kind and the late ones. Works on batches and on streams."""
-    day = "date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))"
-    late = f"unix_micros(received_at) - unix_micros(changed_at) > {LATE_AFTER_HOURS * 3600 * 10**6}"
-    return (
-        changes.where("changed_at is not null")
-        .selectExpr("change_id", "site_id", "nba", f"{day} as change_date", f"{late} as late")
-        .dropDuplicates(["change_id"])
-        .groupBy("site_id", "change_date")
-        .agg(
-            F.expr("count_if(nba = 'N') as n_new"),
-            F.expr("count_if(nba = 'A') as n_altered"),
-            F.expr("count_if(nba = 'L') as n_deleted"),
-            F.expr("count_if((nba in ('N', 'A', 'L')) is not true) as n_other"),
-            F.expr("count_if(late) as n_late"),
-        )
-    )
-
-
 def start_change_counts(changes: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep ``change_counts`` current; a late change corrects the row of its own day.
+    """Keep ``change_counts`` current: per site and UTC day, the distinct changes by kind and the late ones.
 
-    A change may be delivered again at any time, so all ids stay in the stream's state, which is kept in RocksDB
-    rather than on the heap.
+    A late change corrects the row of its own day. A change may be delivered again at any time, so the stream keeps no
+    state of its own; ``counted_changes`` lists the ids by day, and a batch reads only the buckets of its days.
     """
+    day = ["site_id", "change_date"]
+    date = "date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400))) as change_date"
+    kinds = {
+        "n_new": "nba = 'N'",
+        "n_altered": "nba = 'A'",
+        "n_deleted": "nba = 'L'",
+        "n_other": "(nba in ('N', 'A', 'L')) is not true",
+        "n_late": f"unix_micros(received_at) - unix_micros(changed_at) > {LATE_AFTER_HOURS * 3600 * 10**6}",
+    }
+
+    def correct(batch: DataFrame, release: Warehouse) -> list[Change]:
+        flags = (f"bigint(({condition}) is true) as {name}" for name, condition in kinds.items())
+        dated = batch.where("changed_at is not null").selectExpr("change_id", "site_id", date, *flags).distinct()
+        ids = dated.select("change_date", "change_id")
+        new = materialize(dated.join(release.read("counted_changes", ids.schema, for_keys=ids), ids.columns, "anti"))
+        additions = new.select(*day, *kinds)
+        stored = release.read("change_counts", additions.schema, for_keys=new).join(new.select(*day).distinct(), day)
+        totals = stored.union(additions).groupBy(*day).agg(*(F.sum(name).alias(name) for name in kinds))
+        return [
+            Upsert("change_counts", totals, day),
+            Append("counted_changes", new.select(*ids.columns), bucket_by=["change_date"]),
+        ]
 
-    def correct(days: DataFrame) -> list[Change]:
-        return [Upsert("change_counts", days, ["site_id", "change_date"])]
-
-    with default_setting(warehouse.spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
-        return start_publishing(daily_counts(changes), warehouse, "change_counts", correct, interval, "update")
+    return start_publishing(changes, warehouse, "change_counts", correct, interval)

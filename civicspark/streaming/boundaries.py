@@ -11,18 +11,14 @@ from civicspark.plans.boundaries.area_upsert import upsert_areas
 from civicspark.plans.boundaries.features import FETCH_ORDER
 from civicspark.plans.boundaries.jobs import AREA
 from civicspark.schemas import TABLES
-from civicspark.session import materialize, task_count
+from civicspark.session import materialize, spread
 from civicspark.sinks.warehouse import Append, Change, Replace, Upsert, Warehouse
 from civicspark.streaming.runner import start_publishing
 
+_AREA_COLUMNS = [*AREA, "area_key", "area_name", "geom"]
 _FETCHED = f"struct({', '.join(FETCH_ORDER)})"
 
 
-def _spread(responses: DataFrame) -> DataFrame:
-    """A batch is often a single file, so its responses are dealt out before they are parsed."""
-    return responses.repartition(task_count(responses.sparkSession), "response_id")
-
-
 def start_boundary_refresh(
     responses: DataFrame, warehouse: Warehouse, sites: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -32,10 +28,10 @@ def start_boundary_refresh(
     """
     settings = sites.select("site_id", "layer", "boundary_keys")
 
-    def refresh(batch: DataFrame) -> list[Change]:
-        judged = materialize(boundary.judge_responses(_spread(skew_join(batch, settings, ["site_id", "layer"]))))
+    def refresh(batch: DataFrame, release: Warehouse) -> list[Change]:
+        judged = materialize(boundary.judge_responses(spread(skew_join(batch, settings, ["site_id", "layer"]))))
         good = boundary.boundary_rows(judged)
-        newer = keep_newer(good, warehouse.read("boundary", good.schema), ["site_id"], FETCH_ORDER)
+        newer = keep_newer(good, release.read("boundary", good.schema, for_keys=good), ["site_id"], FETCH_ORDER)
         return [
             Upsert("boundary", newer, ["site_id"]),
             Append("boundary_log", good.select("site_id", "response_id")),
@@ -63,35 +59,39 @@ def start_area_sync(
 
     Responses that arrive in order are applied to the current areas. Upserts do not commute, so a site that gets a
     late response starts again from ``initial_areas`` and replays its ``area_features``. What cannot be applied goes
-    to ``area_quarantine``.
+    to ``area_quarantine``, and ``area_progress`` names the last response that each site has applied.
     """
 
-    def merge(batch: DataFrame) -> list[Change]:
-        delivered = areas.delivered_areas(_spread(batch), sites)
+    def merge(batch: DataFrame, release: Warehouse) -> list[Change]:
+        delivered = areas.delivered_areas(spread(batch), sites)
         arrived = areas.accepted(delivered)
-        stored = warehouse.read("areas", TABLES["areas"]).drop("response_id")
-        current = _of_sites(stored, arrived.select("site_id").distinct())
-        records = [Append("area_features", arrived), Append("area_quarantine", areas.rejected(delivered))]
-        if not warehouse.has("initial_areas"):
+        spans = arrived.groupBy("site_id").agg(F.expr(f"min({_FETCHED}) as oldest"), F.expr(f"max({_FETCHED}) as last"))
+        progress = release.read("area_progress", spans.drop("oldest").schema, for_keys=arrived)
+        spans = materialize(spans.join(progress.withColumnRenamed("last", "applied"), "site_id", "left"))
+        late = spans.where("oldest < applied")
+        changes = [
+            Append("area_features", arrived, bucket_by=["site_id"]),
+            Append("area_quarantine", areas.rejected(delivered)),
+            Upsert("area_progress", spans.selectExpr("site_id", "greatest(last, applied) as last"), ["site_id"]),
+        ]
+        if not release.has("initial_areas"):
+            changes.append(Replace("initial_areas", release.read("areas", TABLES["areas"]), bucket_by=["site_id"]))
+
+        current = _of_sites(release, "areas", spans).select(*_AREA_COLUMNS)
+        if late.isEmpty():
             written = upsert_areas(current, arrived).drop("created_by")
-            return [Replace("initial_areas", stored), Upsert("areas", written, AREA), *records]
+            return [Upsert("areas", written, AREA, bucket_by=["site_id"]), *changes]
 
-        initial, earlier = warehouse.read_together("initial_areas", "area_features")
-        late = materialize(_sites_with_late_arrivals(arrived, earlier))
-        start = _of_sites(initial, late).unionByName(skew_join(current, late, ["site_id"], "left_anti"))
-        written = upsert_areas(start, materialize(_of_sites(earlier, late).unionByName(arrived))).drop("created_by")
-        restored = _of_sites(initial, late).join(written, AREA, "left_anti")
-        rows = written.unionByName(restored, allowMissingColumns=True)
-        return [Upsert("areas", rows, AREA, cleared=_of_sites(stored, late)), *records]
+        initial = _of_sites(release, "initial_areas", late).select(*_AREA_COLUMNS)
+        start = initial.unionByName(skew_join(current, late, ["site_id"], "left_anti"))
+        replayed = materialize(_of_sites(release, "area_features", late).unionByName(arrived))
+        written = upsert_areas(start, replayed).drop("created_by")
+        rows = written.unionByName(initial.join(written, AREA, "left_anti"), allowMissingColumns=True)
+        outdated = skew_join(current, late, ["site_id"], "left_semi")
+        return [Upsert("areas", rows, AREA, cleared=outdated, bucket_by=["site_id"]), *changes]
 
     return start_publishing(responses, warehouse, "area_sync", merge, interval)
 
 
-def _of_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    return skew_join(rows, sites, ["site_id"], "left_semi")
-
-
-def _sites_with_late_arrivals(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    oldest = arrived.groupBy("site_id").agg(F.expr(f"min({_FETCHED}) as oldest"))
-    applied = earlier.groupBy("site_id").agg(F.expr(f"max({_FETCHED}) as applied"))
-    return oldest.join(applied, "site_id").where("oldest < applied").select("site_id")
+def _of_sites(release: Warehouse, table: str, sites: DataFrame) -> DataFrame:
+    return skew_join(release.read(table, TABLES["areas"], for_keys=sites), sites, ["site_id"], "left_semi")

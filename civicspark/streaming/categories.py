@@ -9,7 +9,7 @@ from civicspark.plans.categories.outline import SHEET, UPLOAD_ORDER, check_sheet
 from civicspark.plans.categories.sync import CategorySync
 from civicspark.schemas import TABLES
 from civicspark.session import materialize, task_count
-from civicspark.sinks.warehouse import Append, Change, Upsert, Warehouse
+from civicspark.sinks.warehouse import Append, Change, ReplaceGroups, Upsert, Warehouse
 from civicspark.sources.directory import org_units
 from civicspark.streaming.runner import start_publishing
 
@@ -28,16 +28,17 @@ def start_category_sync(
     """
     units = materialize(org_units(directory_answers))
 
-    def synchronise(batch: DataFrame) -> list[Change]:
+    def synchronise(batch: DataFrame, release: Warehouse) -> list[Change]:
         checked = check_sheets(batch.repartition(task_count(batch.sparkSession), *SHEET), sites, units)
         valid = checked.accepted.sheets
-        due = materialize(keep_newer(valid, warehouse.read("applied_sheets", valid.schema), ["site_id"], UPLOAD_ORDER))
-        stored = skew_join(warehouse.read("categories", TABLES["categories"]), due, ["site_id"], "left_semi")
-        sync = CategorySync.plan(materialize(stored), checked.only(due))
+        applied = release.read("applied_sheets", valid.schema, for_keys=valid)
+        due = materialize(keep_newer(valid, applied, ["site_id"], UPLOAD_ORDER))
+        stored = release.read("categories", TABLES["categories"], for_keys=due)
+        sync = CategorySync.plan(materialize(skew_join(stored, due, ["site_id"], "left_semi")), checked.only(due))
         return [
             *sync_steps(sync),
             Upsert("applied_sheets", due, ["site_id"]),
-            Upsert("category_catalogue", sync.catalogue, ["site_id"], cleared=due),
+            ReplaceGroups("category_catalogue", sync.catalogue, ["site_id"], cleared=due),
             Append("upload_quarantine", checked.violations),
         ]
 

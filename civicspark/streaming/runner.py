@@ -12,11 +12,10 @@ def start_publishing(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    changes_for: Callable[[DataFrame], Sequence[Change]],
+    changes_for: Callable[[DataFrame, Warehouse], Sequence[Change]],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Publish the changes that ``changes_for`` derives from each batch, together with the batch's number.
+    """Publish what ``changes_for`` derives from each batch and the current release, with the batch's number.
 
     After a stop, Spark repeats the batch that it had not confirmed. If that batch had been published, its number
     says so and it is not applied again. The stream's progress is kept inside the warehouse, so that the two are
@@ -25,15 +24,12 @@ def start_publishing(
     mark = f"last_batch_of_{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        if warehouse.mark(mark) == number:
-            # A stateful stream only saves its state if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            warehouse.publish(changes_for(batch), {mark: number})
+        release = warehouse.pinned()
+        if release.mark(mark) != number:
+            release.publish(changes_for(batch, release), {mark: number})
 
     return (
         stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()

@@ -14,7 +14,7 @@ def square(x: float, y: float, side: float, clockwise: bool = False) -> list[tup
     return [(float(a), float(b)) for a, b in (ring[::-1] if clockwise else ring)]
 
 
-def deliver(folder: Path, site_id: int, path: str, content: bytes | str) -> None:
+def deliver(folder: Path, site_id: int | str, path: str, content: bytes | str) -> None:
     """Put a file into a site's part of a delivery folder."""
     file = folder / f"site_id={site_id}" / path
     file.parent.mkdir(parents=True, exist_ok=True)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicspark.plans.addresses import changes, gazetteer, jobs, streets
+from civicspark.plans.addresses import changes, gazetteer, jobs, roads
 from civicspark.sources.address_files import read_address_records
 from tests.models import addresses
 from tests.models.geometry import parse_path
@@ -32,7 +32,7 @@ def districts(spark):
 @pytest.fixture
 def folder(tmp_path):
     deliver(tmp_path / "in", 1, "town/a b+c.txt", "\r\n".join(LINES[:2] + ["", "too;short"]).encode("latin-1"))
-    deliver(tmp_path / "in", 1, "%5Frest.txt", "\n".join(LINES[2:]).encode("latin-1"))
+    deliver(tmp_path / "in", "1.encoded", "%5Frest.txt", "\n".join(LINES[2:]).encode("latin-1"))
     deliver(tmp_path / "in", 2, "empty.txt", b"")
     return str(tmp_path / "in")
 
@@ -129,12 +129,12 @@ def avenue(spark, north_of):
 
 def test_centre_line_runs_between_the_sides_and_ignores_a_stray_point(spark):
     lines = avenue(spark, {**dict.fromkeys(range(1, 21), 0), 9: 900})
-    path = parse_path(streets.centre_lines(lines).first().line_ewkt)
+    path = parse_path(roads.centre_lines(lines).first().line_ewkt)
     assert {y for _, y in path} == {5_990_000}
-    assert path == sorted(path) and (path[0][0], path[-1][0]) == (310_015, 310_195)
-    assert tuples(streets.misplaced(lines).where("flagged").select("line_id")) == [(9,)]
+    assert path == sorted(path) and (path[0][0], path[-1][0]) == (310_010, 310_200)
+    assert tuples(roads.misplaced(lines).where("flagged").select("line_id")) == [(9,)]
 
 
 def test_a_second_road_of_the_same_name_is_not_misplaced(spark):
     lines = avenue(spark, {**dict.fromkeys(range(1, 21), 0), **dict.fromkeys(range(101, 121), 3000), 9: 900})
-    assert tuples(streets.misplaced(lines).where("flagged").select("line_id")) == [(9,)]
+    assert tuples(roads.misplaced(lines).where("flagged").select("line_id")) == [(9,)]
