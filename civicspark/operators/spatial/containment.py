@@ -1,18 +1,23 @@
 """Point-in-polygon joins.
 
-A point first meets the polygons whose box holds it, and then only those of their edges that lie in the same
-horizontal band. The work per point therefore does not depend on how detailed a polygon is.
+A point meets only nearby polygons, and only those of their edges that lie in its own horizontal band. The work per
+point therefore hardly depends on how detailed a polygon is.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions import geometry
 from civicspark.operators.relational import skew_join, with_computed
 from civicspark.operators.spatial.edges import EDGE, explode_edges, explode_polygons, side_of
 from civicspark.operators.spatial.grid import BOX, points_in_boxes
+from civicspark.session import materialize
+
+_LOWEST_CELL_M = 128.0
+# A cell is this many times as wide as it is high.
+_CELL_ASPECT = 16
 
 
 def with_bands(polygons: DataFrame) -> DataFrame:
@@ -47,14 +52,47 @@ def cast_rays(
     )
 
 
-def covered_points(
-    points: DataFrame, shapes: DataFrame, scope: Sequence[str], shape_id: Sequence[str] = ()
-) -> DataFrame:
-    """Pair ``points``, which must be distinct rows, with the ``shapes`` of their scope whose ``geom`` covers them.
+def with_covering(points: DataFrame, shapes: DataFrame, scope: Sequence[str], shape: Column) -> DataFrame:
+    """Add to distinct ``points`` the array ``covering``: the ``shape`` of each ``geom`` of their scope that covers them.
 
-    A geometry covers the points on its rings and those inside an odd number of the rings of any one polygon.
-    ``shape_id`` tells the shapes of a scope apart. The result has the columns of both sides except ``geom``.
+    A geometry covers the points on its rings and those inside an odd number of the rings of any one polygon. All the
+    indexing is done on the side of the polygons, so points are shuffled for one join on cells and one aggregate.
     """
-    polygons = with_bands(explode_polygons(shapes))
-    rays = cast_rays(points, polygons, explode_edges(polygons), scope, [*shape_id, "polygon_no"])
-    return rays.where("crossed % 2 = 1 or touched > 0").drop("polygon_no", "crossed", "touched").distinct()
+    cells = materialize(_edges_by_cell(shapes.select(*scope, shape.alias("shape"), "geom"), scope))
+    # Heights are powers of sixteen, so there are only a few.
+    heights = [height for (height,) in cells.select("_height").distinct().collect()] or [_LOWEST_CELL_M]
+    probes = points.withColumn("_height", F.explode(F.lit(heights))).selectExpr(
+        "*", "floor(y / _height) as _band", f"floor(x / _height / {_CELL_ASPECT}) as _column"
+    )
+    side = side_of("x", "y", "e.")
+    crossed = f"size(filter(edges, e -> (e.y1 > y) != (e.y2 > y) and {side} * (e.y2 - e.y1) > 0))"
+    touched = f"exists(edges, e -> {side} = 0 and (x - e.x1) * (x - e.x2) <= 0 and (y - e.y1) * (y - e.y2) <= 0)"
+    return (
+        skew_join(probes, cells, [*scope, "_height", "_band", "_column"], "left")
+        .withColumn("shape", F.expr(f"if(x between west and east and ({crossed} % 2 = 1 or {touched}), shape, null)"))
+        .groupBy(*points.columns)
+        .agg(F.collect_set("shape").alias("covering"))
+    )
+
+
+def _edges_by_cell(shapes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per polygon and flat grid cell that it reaches, all its ``edges`` in that cell's band and their extent.
+
+    Cells are about two edges high, and so large that a polygon has no more of them than edges.
+    """
+    by_area = F.sqrt(F.expr("(max_x - min_x) * (max_y - min_y)") / geometry.vertex_count("array(rings)") / _CELL_ASPECT)
+    level = F.greatest(F.round(F.log(16.0, F.greatest("band_height", by_area) / _LOWEST_CELL_M)), F.lit(0))
+    polygons = with_computed(with_bands(explode_polygons(shapes)), {"_height": _LOWEST_CELL_M * F.pow(16, level)})
+    bands = "explode(sequence(floor(least(y1, y2) / _height), floor(greatest(y1, y2) / _height))) as _band"
+    columns = f"explode(sequence(floor(west / _height / {_CELL_ASPECT}), floor(east / _height / {_CELL_ASPECT})))"
+    return (
+        explode_edges(polygons.select(*scope, "shape", "polygon_no", "_height", "rings"))
+        .selectExpr("*", bands)
+        .groupBy(*scope, "shape", "polygon_no", "_height", "_band")
+        .agg(
+            F.expr(f"collect_list(struct({', '.join(EDGE)})) as edges"),
+            F.expr("min(least(x1, x2)) as west"),
+            F.expr("max(greatest(x1, x2)) as east"),
+        )
+        .selectExpr("* except (polygon_no)", f"{columns} as _column")
+    )

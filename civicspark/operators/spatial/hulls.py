@@ -6,28 +6,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicspark.operators.relational import skew_join
 from civicspark.operators.spatial.rings import unpack
 from civicspark.schemas import VERTEX
+from civicspark.session import materialize
 
 # Turns are judged on whole micrometres, so that points in line as decimals are not bent by binary noise.
 _UNITS_PER_METRE = 1_000_000
+# How far a point reaches in eight directions, counter-clockwise from the east.
+_DIRECTIONS = ["x", "x + y", "y", "y - x", "-x", "-x - y", "-y", "x - y"]
 
 
 def convex_hulls(points: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group, ``n_points`` distinct points and their hull's ``corners``, counter-clockwise from the lowest x, y.
 
-    The hull of hulls is the hull of all points. A group's points are spread over all tasks and reduced to corners
-    where they are, so only corners are gathered.
+    Points well inside the octagon of a group's extreme points cannot be corners, which rules out nearly all. The hull
+    of hulls is the hull of all points, so the others are reduced to corners where they are, and only those are gathered.
     """
-    corners = F.arrow_udf(_corners, f"array<{VERTEX}>")
-    distinct = points.select(*group, "x", "y").distinct().sortWithinPartitions(*group, "x", "y")
-    schema = distinct.selectExpr(*group, "0L as n_points", f"cast(null as array<{VERTEX}>) as corners").schema
-    return (
-        distinct.mapInArrow(_partial_hulls, schema)
+    distinct = materialize(points.select(*group, "x", "y").distinct())
+    extremes = ", ".join(f"struct(max_by(x, {reach}) as x, max_by(y, {reach}) as y)" for reach in _DIRECTIONS)
+    octagons = distinct.groupBy(*group).agg(F.expr("count(*) as n_points"), F.expr(f"array({extremes}) as o"))
+    octagons = materialize(octagons)
+    outer = skew_join(distinct, octagons, group).where(f"not ({_inside_octagon()})")
+
+    schema = distinct.selectExpr(*group, f"cast(null as array<{VERTEX}>) as corners").schema
+    hulls = (
+        outer.select(*group, "x", "y")
+        .sortWithinPartitions(*group, "x", "y")
+        .mapInArrow(_partial_hulls, schema)
         .groupBy(*group)
-        .agg(F.expr("sum(n_points) as n_points"), F.expr("sort_array(flatten(collect_list(corners))) as corners"))
-        .withColumn("corners", corners("corners"))
+        .agg(F.expr("sort_array(flatten(collect_list(corners))) as corners"))
+        .withColumn("corners", F.arrow_udf(_corners, f"array<{VERTEX}>")("corners"))
     )
+    return octagons.drop("o").join(hulls, list(group))
+
+
+def _inside_octagon() -> str:
+    """SQL for: the octagon ``o`` is more than a point, and ``x``, ``y`` is a millimetre left of each of its sides."""
+    conditions = ["(o[0] != o[4] or o[2] != o[6])"]
+    for a, b in ((f"o[{i}]", f"o[{(i + 1) % 8}]") for i in range(8)):
+        dx, dy = f"({b}.x - {a}.x)", f"({b}.y - {a}.y)"
+        conditions.append(f"{dx} * (y - {a}.y) - {dy} * (x - {a}.x) >= 0.001 * (abs{dx} + abs{dy})")
+    return " and ".join(conditions)
 
 
 def _partial_hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,8 +56,7 @@ def _partial_hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         lists = pa.table(batch).group_by(group, use_threads=False).aggregate([("x", "list"), ("y", "list")])
         x, y = lists["x_list"].combine_chunks(), lists["y_list"].combine_chunks()
         points = pa.ListArray.from_arrays(x.offsets, pa.StructArray.from_arrays([x.values, y.values], ["x", "y"]))
-        hulls = lists.select(group).append_column("n_points", x.value_lengths().cast(pa.int64()))
-        yield from hulls.append_column("corners", _corners(points)).to_batches()
+        yield from lists.select(group).append_column("corners", _corners(points)).to_batches()
 
 
 def _corners(sorted_points: pa.Array) -> pa.Array:

@@ -1,16 +1,18 @@
 """Exact nearest-neighbour joins.
 
-Targets are grouped into grid cells that are fine enough to hold few of them, and cells into coarser cells of
-eight by eight. A probe descends from the coarsest level, one join per level, and only enters cells that can hold
-something nearer than the best target it has seen. Dense places thus cost a level more, not more pairs.
+Targets are grouped into grid cells, and cells into coarser cells of eight by eight. A probe descends from the coarsest
+level, one join per level, and only enters cells that can hold something nearer than the best target it has seen. A
+crowded cell is cut into eight by eight again, over the extent of its own targets, so a dense place costs a level more
+for the probes that reach it and nothing for all others.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.operators.relational import skew_join
+from civicspark.operators.relational import keep_first, skew_join
 from civicspark.operators.spatial.edges import EDGE, with_edge_box
 from civicspark.operators.spatial.grid import BOX
 from civicspark.session import materialize, task_count
@@ -18,7 +20,7 @@ from civicspark.session import materialize, task_count
 LEAF_CAPACITY = 128
 
 _CELL = ["cell_x", "cell_y"]
-_FINEST_CELL_M = 1e-6
+_CHILDREN = f"collect_list(struct(cell_x, cell_y, crowded, x, y, {', '.join(BOX)})) as children"
 # Distances are squared while searching. The bound leaves room for rounding.
 _BOUND = "bound * 1.000001d + 1e-9d"
 _TO_POINT = "(t.x - x) * (t.x - x) + (t.y - y) * (t.y - y)"
@@ -29,25 +31,22 @@ _TO_EDGE = f"pow(x - t.x1 - {_ALONG_EDGE} * (t.x2 - t.x1), 2) + pow(y - t.y1 - {
 
 
 def nearest_point(probes: DataFrame, points: DataFrame, probe_id: str, point_id: str, within: float) -> DataFrame:
-    """Per probe that has a point ``within`` reach: the nearest ``point_id`` (lowest on ties) and ``distance_m``."""
+    """Per probe that has a point ``within`` reach: the columns of the nearest one but x and y, and ``distance_m``.
+
+    Of equally near points, the one with the lowest ``point_id`` counts.
+    """
     tile = 2.5 * within
-    targets = (
-        points.groupBy("x", "y")
-        .agg(F.min(point_id).alias("id"))
-        .selectExpr(
-            f"floor(x / {tile}) as tile_x",
-            f"floor(y / {tile}) as tile_y",
-            "x",
-            "y",
-            "struct(id, x, y) as target",
-        )
-        .selectExpr("*", "x as min_x", "y as min_y", "x as max_x", "y as max_y")
+    values = [point_id, *(name for name in points.columns if name not in (point_id, "x", "y"))]
+    targets = keep_first(points, ["x", "y"], [point_id]).selectExpr(
+        *(f"floor({axis} / {tile}) as tile_{axis}" for axis in "xy"),
+        *(f"{name[-1]} as {name}" for name in ("x", "y", *BOX)),
+        f"struct({', '.join(values)}, x, y) as target",
     )
     for axis in "xy":
         tiles = f"sequence(floor(({axis} - {within}) / {tile}), floor(({axis} + {within}) / {tile}))"
         probes = probes.selectExpr("*", f"explode({tiles}) as tile_{axis}")
     found = _search(probes, targets, ["tile_x", "tile_y"], [probe_id], _TO_POINT, tile / 8, within)
-    return found.where(f"distance_m <= {within}").selectExpr(probe_id, f"target.id as {point_id}", "distance_m")
+    return found.where(f"distance_m <= {within}").select(probe_id, "target.*", "distance_m").drop("x", "y")
 
 
 def distance_to_edges(
@@ -70,22 +69,39 @@ def _search(
     within: float,
 ) -> DataFrame:
     """Targets have a box, a point ``x``, ``y`` on them, and the struct ``target`` that the distance calls ``t``."""
-    placed, leaves, span = _leaves(materialize(targets), scope, cell_m)
-    carried = [*dict.fromkeys([*probe_keys, *scope]), "x", "y"]
-    visits = probes.selectExpr(*carried, f"pow(double('{within}'), 2) as bound")
-    visits = visits.repartition(task_count(probes.sparkSession), *probe_keys)
-    keys = list(scope)
-    for level in _levels_above(leaves, scope, span):
-        visits = (
-            skew_join(visits, level.select(*keys, "children"), keys, "left")
+    placed = materialize(targets.selectExpr("*", *(f"floor({v} / {cell_m}d) as cell_{v}" for v in "xy")))
+    cells = _cells(placed, scope)
+    width = "greatest(double(max(cell_x)) - min(cell_x), double(max(cell_y)) - min(cell_y)) as width"
+    span = cells.groupBy(*scope).agg(F.expr(width)).selectExpr("coalesce(max(width), 0)").first()[0]
+    carried, cell = [*dict.fromkeys([*probe_keys, *scope]), "x", "y"], [*scope, *_CELL]
+
+    def descend(visits: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return (
+            skew_join(visits, parents.select(*keys, "children"), keys, "left")
             .withColumn("bound", F.expr(f"least(bound, array_min(transform(children, t -> {_TO_POINT})))"))
             .selectExpr(*carried, "bound", "explode(children) as t")
             .where(f"{_TO_BOX} <= {_BOUND}")
-            .select(*carried, "bound", "t.cell_x", "t.cell_y")
+            .select(*carried, "bound", "t.cell_x", "t.cell_y", "t.crowded")
         )
-        keys = [*scope, *_CELL]
+
+    visits = probes.selectExpr(*carried, f"pow(double('{within}'), 2) as bound")
+    visits = visits.repartition(task_count(probes.sparkSession), *probe_keys)
+    for depth, level in enumerate(_levels_above(cells, scope, span)):
+        visits = descend(visits, level, cell if depth else scope)
+
+    arrivals, leaves = [], []
+    while not cells.where("crowded").isEmpty():
+        visits = materialize(visits)
+        arrivals.append(visits.where("not crowded"))
+        leaves.append(placed)
+        placed = materialize(_subdivided(placed, cells.where("crowded"), scope))
+        cells = _cells(placed, [*scope, "parent"])
+        parents = cells.groupBy(*scope, *(F.col("parent")[name].alias(name) for name in _CELL)).agg(F.expr(_CHILDREN))
+        visits = descend(visits.where("crowded"), parents, cell)
+
+    residents = reduce(DataFrame.union, (level.selectExpr(*cell, "target as t") for level in (*leaves, placed)))
     return (
-        skew_join(visits, placed.selectExpr(*keys, "target as t").hint("merge"), keys)
+        skew_join(reduce(DataFrame.union, arrivals, visits), residents.hint("merge"), cell)
         .where(f"{squared_distance} <= {_BOUND}")
         .groupBy(*probe_keys)
         .agg(F.expr(f"min(struct({squared_distance} as squared, t as target)) as best"))
@@ -99,30 +115,28 @@ def _summary() -> list[Column]:
     return [F.expr(aggregate) for aggregate in (*box, "min(x) as x", "min_by(y, x) as y")]
 
 
-def _leaves(targets: DataFrame, scope: Sequence[str], cell_m: float) -> tuple[DataFrame, DataFrame, float]:
-    """The targets in cells that are small enough, those cells, and how many of them the widest scope spans."""
-    while True:
-        placed = targets.selectExpr("*", f"floor(x / {cell_m}d) as cell_x", f"floor(y / {cell_m}d) as cell_y")
-        leaves = materialize(placed.groupBy(*scope, *_CELL).agg(F.expr("count(*) as n"), *_summary()))
-        fullest, span = (
-            leaves.groupBy(*scope)
-            .agg(
-                F.expr("max(n) as fullest"),
-                F.expr("greatest(double(max(cell_x)) - min(cell_x), double(max(cell_y)) - min(cell_y)) as span"),
-            )
-            .selectExpr("coalesce(max(fullest), 0)", "coalesce(max(span), 0)")
-            .first()
-        )
-        if fullest <= LEAF_CAPACITY or cell_m < _FINEST_CELL_M:
-            return placed, leaves, span
-        cell_m /= 8
+def _cells(placed: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The summary of each cell, the ``extent`` of its targets' points, and whether it is ``crowded``."""
+    extent = "greatest(max(x) - min(x), max(y) - min(y))"
+    # Targets that all have the same point cannot be told apart by finer cells.
+    crowded = f"count(*) > {LEAF_CAPACITY} and {extent} > 0 as crowded"
+    return materialize(placed.groupBy(*scope, *_CELL).agg(F.expr(f"{extent} as extent"), F.expr(crowded), *_summary()))
+
+
+def _subdivided(placed: DataFrame, crowded: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The targets of the ``crowded`` cells in finer ones, which are named by a hash of their ``parent`` and place."""
+    frames = crowded.selectExpr(*scope, *_CELL, "struct(x, y, extent) as frame")
+    finer = (f"xxhash64(cell_{v}, floor(({v} - frame.{v}) * 8 / frame.extent)) as cell_{v}" for v in "xy")
+    return skew_join(placed, frames, [*scope, *_CELL]).selectExpr(
+        *scope, *BOX, "x", "y", "target", "struct(cell_x, cell_y) as parent", *finer
+    )
 
 
 def _levels_above(cells: DataFrame, scope: Sequence[str], span: float) -> list[DataFrame]:
     """The search tree from one row per scope down to the parents of ``cells``; every row lists its ``children``."""
-    children = F.expr(f"collect_list(struct(cell_x, cell_y, x, y, {', '.join(BOX)})) as children")
+    children = F.expr(_CHILDREN)
     if span <= 8:
         return [cells.groupBy(*scope).agg(children)]
     coarser = (F.expr(f"shiftright({name}, 3) as {name}") for name in _CELL)
-    parents = cells.groupBy(*scope, *coarser).agg(children, *_summary())
+    parents = cells.groupBy(*scope, *coarser).agg(children, F.expr("false as crowded"), *_summary())
     return [*_levels_above(parents, scope, span / 8), parents]

@@ -1,6 +1,6 @@
 """The area that two geometries both cover."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,63 +9,73 @@ from pyspark.sql import functions as F
 
 from civicspark.functions import geometry
 from civicspark.operators.relational import skew_join, with_computed
+from civicspark.operators.spatial.edges import explode_edges, explode_polygons, undirected
 from civicspark.operators.spatial.grid import overlapping_boxes
 from civicspark.operators.spatial.rings import unpack
-from civicspark.session import task_count
+from civicspark.session import materialize, task_count
 
 _NOISE_M = 1e-7
+_EDGES_PER_BAND = 512
 
 
 def shared_areas(left: DataFrame, right: DataFrame, scope: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Per pair of geometries whose boxes meet: ``left_m2``, which the left one covers, and ``shared_m2``.
 
-    Only ids and boxes go through the spatial join; the geometries are attached to the pairs that remain. The
-    areas are exact, also for rings that cross themselves and polygons that overlap.
+    Only ids and boxes go through the spatial join. Each pair is then cut into level bands, more of them the more edges
+    it has, and a band is measured with just the edges that pass through it. The areas are exact, also for rings that
+    cross themselves and polygons that overlap.
     """
 
     def boxes(shapes: DataFrame, shape_id: str) -> DataFrame:
         filled = shapes.where("array_size(geom) > 0").select(*scope, shape_id, "geom")
-        return with_computed(filled, geometry.bounding_box("flatten(flatten(geom))")).drop("geom")
-
-    pairs = overlapping_boxes(boxes(left, left_id), boxes(right, right_id), scope)
-    pairs = pairs.select(*scope, f"a.{left_id}", f"b.{right_id}")
-    pairs = skew_join(pairs, left.selectExpr(*scope, left_id, "geom as _left"), [*scope, left_id])
-    pairs = skew_join(pairs, right.selectExpr(*scope, right_id, "geom as _right"), [*scope, right_id])
-    measure = F.arrow_udf(_measure_pairs, "left_m2 double, shared_m2 double")
-    return pairs.repartition(task_count(left.sparkSession), *scope, left_id, right_id).select(
-        *scope, left_id, right_id, F.inline(F.array(measure("_left", "_right")))
+        measures = {**geometry.bounding_box("flatten(flatten(geom))"), "n_edges": geometry.vertex_count("geom")}
+        return with_computed(filled, measures).drop("geom")
+
+    pair = [*scope, left_id, right_id]
+    pairs = materialize(
+        overlapping_boxes(boxes(left, left_id).where("max_y > min_y"), boxes(right, right_id), scope)
+        .selectExpr("*", f"ceil((a.n_edges + b.n_edges) / {_EDGES_PER_BAND}) as n_bands")
+        .selectExpr(*scope, f"a.{left_id}", f"b.{right_id}", "n_bands", "a.min_y", "(a.max_y - a.min_y) / n_bands")
+        .toDF(*pair, "n_bands", "base", "height")
+    )
+
+    def banded(shapes: DataFrame, shape_id: str, is_left: bool) -> DataFrame:
+        edges = undirected(explode_edges(explode_polygons(shapes.select(*scope, shape_id, "geom")))).where("y1 < y2")
+        bands = "sequence(greatest(floor((y1 - base) / height), 0), least(floor((y2 - base) / height), n_bands - 1))"
+        return (
+            skew_join(edges, pairs, [*scope, shape_id])
+            .where("y2 > base and floor((y1 - base) / height) < n_bands")
+            .selectExpr("*", f"explode({bands}) as band", f"array(x1, y1, x2, y2, polygon_no, {is_left:d}) as edge")
+        )
+
+    measure = F.arrow_udf(_measure_bands, "left_m2 double, shared_m2 double")
+    return (
+        banded(left, left_id, True)
+        .unionByName(banded(right, right_id, False))
+        .selectExpr(*pair, "band", "base + band * height as south", "base + (band + 1) * height as north", "edge")
+        .repartition(task_count(left.sparkSession), *pair, "band")
+        .groupBy(*pair, "band", "south", "north")
+        .agg(F.collect_list("edge").alias("edges"))
+        .select(*pair, F.inline(F.array(measure("edges", "south", "north"))))
+        .groupBy(*pair)
+        .agg(F.sum("left_m2").alias("left_m2"), F.sum("shared_m2").alias("shared_m2"))
     )
 
 
-def _measure_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
-    areas = np.array([_sweep(a, b) for a, b in zip(_edge_tables(left), _edge_tables(right))]).reshape(-1, 2)
+def _measure_bands(bands: pa.Array, south: pa.Array, north: pa.Array) -> pa.Array:
+    edges, starts = unpack(bands)
+    tables = np.split(edges.flatten().to_numpy().reshape(-1, 6), starts[1:-1])
+    areas = np.array(list(map(_sweep, tables, south.to_numpy(), north.to_numpy()))).reshape(-1, 2)
     return pa.StructArray.from_arrays(list(areas.T), ["left_m2", "shared_m2"])
 
 
-def _edge_tables(geometries: pa.Array) -> Iterator[np.ndarray]:
-    """Per geometry, its sloping edges as rows of lower end, upper end and polygon number."""
-    polygons, polygon_starts = unpack(geometries)
-    rings, ring_starts = unpack(polygons)
-    vertices, vertex_starts = unpack(rings)
-    x, y = (axis.to_numpy() for axis in vertices.flatten())
-    polygon_no = np.repeat(np.arange(len(polygons)), np.diff(vertex_starts[ring_starts]))
-    following = np.arange(len(x)) + 1
-    following[vertex_starts[1:] - 1] -= 1
-    table = np.column_stack([x, y, x[following], y[following], polygon_no])
-    falling = y > y[following]
-    table[falling] = table[falling][:, [2, 3, 0, 1, 4]]
-    for edges in np.split(table, vertex_starts[ring_starts[polygon_starts[1:-1]]]):
-        yield edges[edges[:, 1] < edges[:, 3]]
-
-
-def _sweep(left: np.ndarray, right: np.ndarray) -> tuple[float, float]:
-    """Cut the plane into level slabs in which no edges cross, and add up the covered trapezoids between edges."""
-    if len(left) == 0:
-        return 0.0, 0.0
-    edges = np.concatenate([left, right])
-    ends = edges[:, :4] - np.tile(left[0, :2], 2)
-    is_left = np.arange(len(edges)) < len(left)
-    edge, slab, trapezoids = _trapezoids(ends, ends[is_left, 1].min(), ends[is_left, 3].max())
+def _sweep(edges: np.ndarray, south: float, north: float) -> tuple[float, float]:
+    """Cut a band into level slabs in which no edges cross, and add up the covered trapezoids between edges.
+
+    An edge is its lower end, its upper end, its polygon's number and whether it belongs to the left geometry.
+    """
+    ends, is_left = edges[:, :4] - np.tile([edges[0, 0], south], 2), edges[:, 5] == 1
+    edge, slab, trapezoids = _trapezoids(ends, 0, north - south)
 
     # From west to east, a polygon's edges in a slab alternately enter and leave it.
     steps = np.empty(len(edge), dtype=int)

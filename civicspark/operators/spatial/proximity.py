@@ -62,19 +62,12 @@ def linked_cells(
 def _neighbouring_cells(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Pairs of cells ``a`` < ``b`` with their summaries ``p`` and ``q``, among them all within reach of each other.
 
-    The radius reaches two cells far. Each cell visits the blocks of 8 x 8 cells that it reaches to the north, east
-    and south, about two on average.
+    The radius reaches two cells far, and twelve of those around a cell have a higher number.
     """
-    i, j = "summary.part.i", "summary.part.j"
-    visitors = (
-        cells.selectExpr("*", f"explode(sequence(shiftright({i}, 3), shiftright({i} + 2, 3))) as block_x")
-        .selectExpr("*", f"explode(sequence(shiftright({j} - 2, 3), shiftright({j} + 2, 3))) as block_y")
-        .withColumnsRenamed({"cell": "a", "summary": "p"})
-    )
-    residents = cells.selectExpr(
-        *scope, "cell as b", "summary as q", f"shiftright({i}, 3) as block_x", f"shiftright({j}, 3) as block_y"
-    )
-    return visitors.join(residents, ["block_x", "block_y", *scope]).where("a < b").drop("block_x", "block_y")
+    steps = [i * _CELLS_PER_COLUMN + j for i in range(3) for j in range(-2, 3) if (i, j) > (0, 0)]
+    reached = f"explode(array({', '.join(f'cell + {step}' for step in steps)})) as b"
+    visitors = cells.selectExpr(*scope, "cell as a", "summary as p", reached)
+    return visitors.join(cells.selectExpr(*scope, "cell as b", "summary as q"), ["b", *scope])
 
 
 def _point_pairs(pairs: DataFrame, placed: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -35,7 +35,7 @@ def _with_lookup_keys(rows: DataFrame, *columns: str) -> DataFrame:
     keys = [f"{parts}, {district}" for parts in _MATCH_LEVELS.values() for district in ("pot", "''")]
     stacked = ", ".join(f"{rank}, {parts}" for rank, parts in enumerate(keys))
     return (
-        with_computed(rows, {"street": street_key("stn"), "suffix": suffix_key("adz")})
+        with_computed(rows, {"suffix": suffix_key("adz")})
         .selectExpr(*columns, "site_id", "street", f"stack({len(keys)}, {stacked}) as (rank, number, suffix, pot)")
         .where("number is not null and pot is not null")
     )
@@ -48,8 +48,11 @@ def geocode(changes: DataFrame, lines: DataFrame) -> DataFrame:
     change's own district is preferred, then the lowest line. Lines are reduced to the best one per key before the
     join, so a change meets at most six rows however long its street is.
     """
-    wanted = _with_lookup_keys(changes.where("stn is not null").withColumn("house_number", house_number()), "change_id")
-    offered = _with_lookup_keys(located(lines.where("stn is not null")), "line_id", "x", "y")
+    changes, lines = (with_computed(t.where("stn is not null"), {"street": street_key("stn")}) for t in (changes, lines))
+    street = ["site_id", "street"]
+    on_wanted_streets = skew_join(lines, changes.select(*street).distinct(), street, "left_semi")
+    wanted = _with_lookup_keys(changes.withColumn("house_number", house_number()), "change_id")
+    offered = _with_lookup_keys(located(on_wanted_streets), "line_id", "x", "y")
     best_lines = (
         skew_join(offered, wanted.select(*_LOOKUP_KEY).distinct(), _LOOKUP_KEY, "left_semi")
         .groupBy(*_LOOKUP_KEY)
@@ -70,8 +73,6 @@ def geocode(changes: DataFrame, lines: DataFrame) -> DataFrame:
 def reverse_geocode(changes: DataFrame, lines: DataFrame, within_m: float = 200.0) -> DataFrame:
     """Per change with a plausible point, the nearest line of any site; nulls if none is ``within_m``."""
     positions = located(changes).select("change_id", "x", "y").distinct()
-    nearest = nearest_point(positions, located(lines), "change_id", "line_id", within_m)
-    found = skew_join(nearest, lines.select("line_id", "site_id", "stn", "hnr", "adz"), ["line_id"])
-    return positions.join(found, "change_id", "left").select(
-        "change_id", "line_id", "site_id", "stn", "hnr", "adz", "distance_m"
-    )
+    addresses = located(lines).select("line_id", "site_id", "stn", "hnr", "adz", "x", "y")
+    nearest = nearest_point(positions, addresses, "change_id", "line_id", within_m)
+    return positions.select("change_id").join(nearest, "change_id", "left")

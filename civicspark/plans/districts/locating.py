@@ -1,28 +1,26 @@
 """Which stored outlines cover an address."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.operators.relational import skew_join
-from civicspark.operators.spatial.containment import covered_points
+from civicspark.operators.relational import broadcast_if_few, skew_join
+from civicspark.operators.spatial.containment import with_covering
 from civicspark.plans.addresses.points import with_numbers
-from civicspark.session import materialize
 
 
 def check_districts(lines: DataFrame, districts: DataFrame) -> DataFrame:
     """Per line with a point: the district that it names ``agrees`` with the outlines, ``differs``, or ``uncovered``."""
-    points = materialize(with_numbers(lines).where("x is not null").select("line_id", "site_id", "pot", "x", "y"))
-    shapes = districts.select("site_id", "district_id", "district_name", "geom")
-    agreeing = "min(if(district_name = pot, district_id, null))"
-    verdict = f"""case when {agreeing} is not null then 'agrees'
-                       when count(district_id) = 0 then 'uncovered' else 'differs' end"""
+    points = with_numbers(lines).where("x is not null").select("line_id", "site_id", "pot", "x", "y")
+    verdict = "case when agreeing is not null then 'agrees' when size(covering) = 0 then 'uncovered' else 'differs' end"
     return (
-        points.unionByName(covered_points(points, shapes, ["site_id"], ["district_id"]), allowMissingColumns=True)
-        .groupBy("line_id", "site_id")
-        .agg(
-            F.expr(f"{verdict} as verdict"),
-            F.expr(f"coalesce({agreeing}, min(district_id)) as district_id"),
-            F.expr("int(count(district_id)) as n_covering"),
+        with_covering(points, districts, ["site_id"], F.struct("district_id", "district_name"))
+        .withColumn("agreeing", F.expr("array_min(filter(covering, d -> d.district_name = pot).district_id)"))
+        .selectExpr(
+            "line_id",
+            "site_id",
+            f"{verdict} as verdict",
+            "coalesce(agreeing, array_min(covering.district_id)) as district_id",
+            "size(covering) as n_covering",
         )
     )
 
@@ -32,11 +30,10 @@ def assign_areas(lines: DataFrame, areas: DataFrame) -> DataFrame:
 
     Sites that have no areas at all are left out.
     """
-    managed = skew_join(lines, areas.select("site_id").distinct(), ["site_id"])
-    points = materialize(with_numbers(managed).where("x is not null").select("line_id", "site_id", "x", "y"))
-    shapes = areas.select("site_id", "area_id", "area_key", "area_name", "geom")
-    covering = covered_points(points, shapes, ["site_id"], ["area_id"]).drop("site_id")
-    n_areas = F.count("area_id").over(Window.partitionBy("line_id")).cast("int")
-    return points.join(covering, "line_id", "left").select(
-        "line_id", "area_id", "site_id", "area_key", "area_name", n_areas.alias("n_areas")
+    managed = skew_join(lines, broadcast_if_few(areas.select("site_id").distinct()), ["site_id"])
+    points = with_numbers(managed).where("x is not null").select("line_id", "site_id", "x", "y")
+    return (
+        with_covering(points, areas, ["site_id"], F.struct("area_id", "area_key", "area_name"))
+        .selectExpr("line_id", "site_id", "size(covering) as n_areas", "inline_outer(covering)")
+        .select("line_id", "area_id", "site_id", "area_key", "area_name", "n_areas")
     )

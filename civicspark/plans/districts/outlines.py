@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicspark.functions import ewkt, geometry
 from civicspark.operators.relational import broken_rules, skew_join
-from civicspark.operators.spatial.containment import covered_points
+from civicspark.operators.spatial.containment import with_covering
 from civicspark.operators.spatial.edges import EDGE, crossings, explode_edges, explode_polygons, undirected
 from civicspark.operators.spatial.overlap import shared_areas
 from civicspark.operators.spatial.simplify import simplified
@@ -52,12 +52,13 @@ def faults(shapes: DataFrame) -> DataFrame:
     shell = [*shape, "shell_no"]
     holed = shapes.selectExpr(*shape, "posexplode(geom) as (shell_no, rings)").where("size(rings) > 1")
     hole_vertices = holed.selectExpr(*shell, "inline(flatten(slice(rings, 2, size(rings))))").distinct()
-    inside = covered_points(hole_vertices, holed.selectExpr(*shell, "array(slice(rings, 1, 1)) as geom"), shell)
+    shells = holed.selectExpr(*shell, "array(slice(rings, 1, 1)) as geom")
+    strays = with_covering(hole_vertices, shells, shell, F.col("shell_no")).where("size(covering) = 0")
 
     findings = [
         rings.select(*shape, F.explode(broken_rules(ring_rules)).alias("rule")),
         crossings(rings.where("ring is not null"), [*shape, "ring_no"]).selectExpr(*shape, "'self_crossing'"),
-        hole_vertices.join(inside, hole_vertices.columns, "left_anti").selectExpr(*shape, "'stray_hole'"),
+        strays.selectExpr(*shape, "'stray_hole'"),
     ]
     return reduce(DataFrame.union, findings).distinct()
 

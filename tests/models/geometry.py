@@ -3,6 +3,7 @@
 import math
 import re
 from fractions import Fraction
+from collections import defaultdict
 from itertools import combinations, pairwise
 
 
@@ -76,7 +77,12 @@ def distance_to_edge(point: tuple, a: tuple, b: tuple) -> float:
 
 
 def common_area(*geoms: list) -> float:
-    """The area that all geometries cover, summed over upright strips between all vertices and crossings."""
+    """The area that all geometries cover."""
+    return areas_by_cover(*geoms)[frozenset(range(len(geoms)))]
+
+
+def areas_by_cover(*geoms: list) -> dict[frozenset, float]:
+    """The area that just each set of geometries covers, summed over upright strips between vertices and crossings."""
     owned = [
         (min(edge), max(edge), (g, p))
         for g, geom in enumerate(geoms)
@@ -87,14 +93,14 @@ def common_area(*geoms: list) -> float:
     for (a, b), (c, d) in combinations({edge[:2] for edge in owned}, 2):
         if a[0] < d[0] and c[0] < b[0] and cross((a, b), (c, d)):
             cuts.add(a[0] + (b[0] - a[0]) * turn(c, d, a) / (turn(c, d, a) - turn(c, d, b)))
-    total = 0.0
+    areas = defaultdict(float)
     for west, east in pairwise(sorted(cuts)):
         x, inside = (west + east) / 2, set()
         hits = sorted((a[1] + (b[1] - a[1]) * (x - a[0]) / (b[0] - a[0]), o) for a, b, o in owned if a[0] <= x < b[0])
         for (low, owner), (high, _) in pairwise(hits):
             inside ^= {owner}
-            total += (high - low) * (east - west) * (len({g for g, _ in inside}) == len(geoms))
-    return total
+            areas[frozenset(g for g, _ in inside)] += (high - low) * (east - west)
+    return areas
 
 
 def simplify(path: list, tolerance: float) -> list:

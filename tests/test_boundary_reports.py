@@ -112,6 +112,20 @@ def test_dissolved_boundaries_are_valid_and_cover_the_same_places(data):
         assert all(len(set(ring)) == len(ring) - 1 >= 3 for polygon in outline for ring in polygon)
 
 
+def test_boundary_coverage_gaps(data):
+    boundaries, rows = responses.boundaries(data), data.run(queries.boundary_coverage_gaps)
+    stored = [(row.site_id, table, row.geom or []) for table in ("districts", "areas") for row in data.rows(table)]
+    parts = grouped((row for row in stored if row[0] in boundaries), lambda row: row[:2])
+    assert sorted(row[:2] for row in rows) == sorted(parts)
+    for site_id, table, *figures, text in rows:
+        areas = geometry.areas_by_cover(boundaries[site_id], *(row[2] for row in parts[site_id, table]))
+        overlap = sum(area for cover, area in areas.items() if 0 in cover and len(cover) > 2)
+        outside = sum(area for cover, area in areas.items() if cover and 0 not in cover)
+        for found, true in zip(figures, (areas[frozenset([0])], overlap, outside), strict=True):
+            assert abs(found - true) <= 0.001 * true + 1
+        assert geometry.nominal_area(geometry.parse_multipolygon(text)) == pytest.approx(figures[0], abs=0.05)
+
+
 def test_sync_areas(data):
     expected = responses.area_rows(responses.upserted_areas(data, responses.newest(data).values()), "outcome")
     assert_same_rows(data.run(queries.sync_areas), expected)

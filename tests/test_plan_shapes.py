@@ -61,5 +61,15 @@ def test_responses_are_parsed_once(plans_of):
     assert len(re.findall(r"\) ArrowEvalPython", plans_of(boundaries.select_features_capped))) == 1
 
 
-def test_cluster_seeds_are_limited_before_the_shuffle(plans_of):
-    assert re.search(r"row_number\(\), 1000, Partial", plans_of(addresses.service_zones))
+@pytest.mark.parametrize("query", [districts.address_district_check, districts.address_area_assignment])
+def test_points_are_shuffled_twice_to_find_their_polygons(odd, query):
+    session = odd.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = query(session, odd.path)._jdf.queryExecution().executedPlan().initialPlan()
+
+    def shuffles_above_the_addresses(node) -> int:
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        own = node.nodeName() == "Exchange" and "line_id" in node.output().toString()
+        return own + sum(map(shuffles_above_the_addresses, children))
+
+    assert shuffles_above_the_addresses(plan) == 2
