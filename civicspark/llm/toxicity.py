@@ -26,7 +26,9 @@ from civicspark.session import store
 
 # Every text counts as this many words longer than it is, so one word does not make a very short text extreme.
 _EXTRA_WORDS = 20
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 11)
+# A stem needs this many toxic uses besides those with its commonest next letter, or a longer one would say the same.
+_MIN_OTHER_ENDINGS = 3
 _MIN_PRECISION = 0.8
 _DENSITY_STEPS = 1000
 
@@ -152,10 +154,16 @@ def _entries(words: DataFrame) -> DataFrame:
     # The log likelihood ratio against a form that has nothing to do with the label, and what chance alone can reach.
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
     chance = math.log((n_words + 1) * (len(_STEM_LENGTHS) + 1))
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    other_toxic, other_clean = toxic - F.col("commonest.toxic"), clean - F.col("commonest.clean")
+    branches = other_toxic >= F.greatest(_MIN_PRECISION * (other_toxic + other_clean), F.lit(_MIN_OTHER_ENDINGS))
     terms = (
-        forms.groupBy("entry")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        forms.groupBy("entry", F.expr("substring(word, length(entry), 1) as next_letter"))
+        .agg(*sums)
+        .groupBy("entry")
+        .agg(*sums, F.max(F.struct("toxic", "clean")).alias("commonest"))
         .where((share >= _MIN_PRECISION) & (share > usual) & (evidence >= chance))
+        .where(branches | ~F.col("entry").endswith("*"))
         .select("entry", share.alias("weight"))
     )
     terms = store(terms, "terms")
