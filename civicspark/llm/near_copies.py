@@ -9,6 +9,10 @@
 4. Each pair of tiles that meets is joined through a prefix tree, in one task. It reports link counts and a spanning
    forest instead of pairs, and connected components do the rest.
 
+Groups do not need every link. So unless links are to be counted, nodes first meet only one *pivot* per shingle of
+their prefix, which connects nearly all of a group in linear time. The full join that follows then skips the pairs
+within what is already connected, and still finds every link that would join two groups.
+
 Shingles are compared by 57 bits of a hash. Nothing is sampled or capped.
 """
 
@@ -46,6 +50,7 @@ def near_copies(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.75,
+    count_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
     tile_tokens: int = 2**17,
 ) -> DataFrame:
@@ -53,7 +58,8 @@ def near_copies(
 
     Words are separated by ASCII white space and compared without the case of A to Z. A text of fewer than
     ``shingle_words`` is one shingle. Returns per input row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    id that links lead to), ``n_links``, ``row_key`` and ``kept``, which is true for one ``row_key`` of each component.
+    id that links lead to), ``row_key`` and ``kept``, which is true for one ``row_key`` of each component.
+    ``count_links`` adds ``n_links``, at a cost that grows with the square of the number of different texts in a group.
     ``block_bytes`` and ``tile_tokens`` only size the tasks.
 
     A null text, or one without words, has no shingles and no links. Rows with a repeated id are separate documents.
@@ -70,19 +76,16 @@ def near_copies(
     )
     profiles = store(profiles.withColumn("n_tokens", F.size("tokens")), "profiles")
     nodes = store(_nodes(profiles.where("n_tokens > 0"), tile_tokens), "nodes")
-    meetings = _seats(nodes, ratio).join(nodes.select("node", "n_shingles", "n_members", "tokens"), "node")
-    links = meetings.groupBy("stored_tile", "probe_tile").applyInArrow(
-        lambda meeting: _join_tiles(meeting, ratio), "node long, partner long, n_links long"
-    )
-    outcomes = _outcomes(nodes, store(links, "links"))
+    labelled = store((_counted_components if count_links else _components)(nodes, ratio), "components")
+    leaders = labelled.groupBy("component").agg(F.min("first_member")["row_key"].alias("leader"))
 
-    members = skew_join(profiles.where("n_tokens > 0"), outcomes, ["signature"])
-    loners = profiles.where("n_tokens = 0").selectExpr("*", "row_key as leader", "0L as n_links")
-    return members.unionByName(loners).selectExpr(
+    members = skew_join(profiles.where("n_tokens > 0"), skew_join(labelled, leaders, ["component"]), ["signature"])
+    loners = profiles.where("n_tokens = 0").withColumn("leader", F.col("row_key"))
+    return members.unionByName(loners, allowMissingColumns=True).selectExpr(
         "row_key.doc_id",
         "n_shingles",
         "leader.doc_id as component_id",
-        "n_links",
+        *(["coalesce(n_links, 0) as n_links"] if count_links else []),
         "row_key",
         "row_key = leader as kept",
     )
@@ -154,53 +157,95 @@ def _nodes(profiles: DataFrame, tile_tokens: int) -> DataFrame:
     return numbered.withColumn("tile", F.expr(f"node div {tile_tokens}")).join(tokens, "signature")
 
 
-def _seats(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Which ``node`` takes part, as a ``probe`` or stored, where a ``stored_tile`` meets a ``probe_tile``.
+def _components(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each node's ``signature``, ``first_member`` and ``component``."""
+    prefixes = _prefixes(nodes, threshold)
+    pivot = (F.min_by(name, F.xxhash64("node")).alias(f"pivot_{name}") for name in ("node", "tile"))
+    with_pivots = skew_join(prefixes, prefixes.where("stored").groupBy("token").agg(*pivot), ["token"])
+    seats = with_pivots.where("node != pivot_node").selectExpr(
+        "pivot_tile as stored_tile", "tile as probe_tile", "stack(2, pivot_node, false, node, true) as (node, probe)"
+    )
+    groups = _linked(_meet(seats, nodes.withColumn("label", F.col("node")), threshold))
+    groups = store(with_component(nodes.select("node"), groups, [], "node").toDF("node", "label"), "groups")
+
+    prefixes = prefixes.join(groups, "node")
+    majorities = prefixes.groupBy("token", "label").count().groupBy("token")
+    majorities = majorities.agg(F.expr("max(struct(count, label)).label as majority"), F.expr("count(*) as n_groups"))
+    contested = skew_join(prefixes, majorities.where("n_groups > 1"), ["token"])
+    contested = store(contested.withColumn("settled", F.expr("label = majority")), "prefixes")
+    merged = _linked(_meet(_seats(contested), nodes.join(groups, "node"), threshold))
+    return with_component(nodes.select("node", "signature", "first_member").join(groups, "node"), merged, [], "label")
+
+
+def _counted_components(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The same from all links, with the ``n_links`` of each of a node's members."""
+    seats = _seats(_prefixes(nodes, threshold).withColumn("settled", F.lit(False)))
+    links = _meet(seats, nodes.withColumn("label", F.col("node")), threshold)
+    counts = links.groupBy(F.col("label").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    return with_component(nodes.join(counts, "node", "left"), _linked(links), [], "node").selectExpr(
+        "signature", "first_member", "component", "coalesce(n_links, 0) + n_members - 1 as n_links"
+    )
 
-    The smaller set of a pair is the stored one. It has to share more of itself, so its prefix is shorter.
+
+def _linked(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("label as a", "partner as b"), [])
+
+
+def _prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``token`` with which a ``node`` probes, and whether it is also ``stored`` under it.
+
+    The smaller set of a pair is the stored one. It has to share more of itself, so that prefix is shorter.
     """
 
-    def prefixes(share: Fraction, tile: str) -> DataFrame:
-        needed = f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-        prefix = f"slice(tokens, 1, int(greatest(n_tokens - {needed} + 1, 0)))"
-        return nodes.selectExpr("node", f"tile as {tile}", f"explode({prefix}) as token")
+    def length(share: Fraction) -> str:
+        return f"n_tokens + 1 - (n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+
+    listed = nodes.selectExpr("*", f"posexplode(slice(tokens, 1, int({length(threshold)}))) as (place, token)")
+    return listed.selectExpr("node", "tile", "token", f"place < {length(2 * threshold / (1 + threshold))} as stored")
+
+
+def _seats(prefixes: DataFrame) -> DataFrame:
+    """Which ``node`` takes part, as a ``probe`` or stored, where a ``stored_tile`` meets a ``probe_tile``.
+
+    A shared token brings two nodes together unless it is ``settled`` for both.
+    """
 
     def seats(own: DataFrame, other: DataFrame, probe: bool) -> DataFrame:
-        met = skew_join(own, other.drop("node").distinct(), ["token"])
-        return met.select("node", "stored_tile", "probe_tile", F.lit(probe).alias("probe"))
+        open_to = F.expr("explode(if(settled, array(false), array(false, true)))")
+        met = skew_join(own, other.drop("node").withColumn("settled", open_to).distinct(), ["token", "settled"])
+        return met.select("stored_tile", "probe_tile", "node", F.lit(probe).alias("probe"))
+
+    stored = prefixes.where("stored").selectExpr("node", "token", "settled", "tile as stored_tile")
+    probes = prefixes.selectExpr("node", "token", "settled", "tile as probe_tile")
+    return seats(stored, probes, False).union(seats(probes, stored, True))
 
-    stored, probes = prefixes(2 * threshold / (1 + threshold), "stored_tile"), prefixes(threshold, "probe_tile")
-    return seats(stored, probes, False).union(seats(probes, stored, True)).distinct()
+
+def _meet(seats: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    seated = seats.distinct().join(nodes.select("node", "label", "n_shingles", "n_members", "tokens"), "node")
+    links = seated.groupBy("stored_tile", "probe_tile").applyInArrow(
+        lambda meeting: _join_tiles(meeting, threshold), "label long, partner long, n_links long"
+    )
+    return store(links, "links")
 
 
 def _join_tiles(meeting: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each node with links here, how many documents they lead to, and a ``partner`` that stands for its group."""
+    """Per node with links here: its ``label``, that of a ``partner`` which stands for its group, and ``n_links``.
+
+    A pair can meet twice, with its roles swapped, so it is only counted where the stored node is the smaller one.
+    """
     meeting = meeting.sort_by([("probe", "descending"), ("node", "ascending")])
     n_probes = pc.sum(meeting["probe"]).as_py()
-    nodes, sizes, n_members = (meeting[name].to_numpy() for name in ("node", "n_shingles", "n_members"))
+    labels, sizes, n_members = (meeting[name].to_numpy() for name in ("label", "n_shingles", "n_members"))
     probes = OrderedSets(*arrays.list_view(meeting["tokens"][:n_probes]), sizes[:n_probes])
     stored = OrderedSets(*arrays.list_view(meeting["tokens"][n_probes:]), sizes[n_probes:])
 
-    n_links, group = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    n_links, group = np.zeros(len(labels), np.int64), np.arange(len(labels))
     for index, similar in similar_probes(stored, probes, threshold):
-        own = n_probes + index
-        larger = np.where(sizes[similar] == sizes[own], nodes[similar] > nodes[own], sizes[similar] > sizes[own])
-        if len(linked := similar[larger]):
-            n_links[own] += n_members[linked].sum()
-            n_links[linked] += n_members[own]
-            merged = np.zeros(len(nodes), bool)
-            merged[group[linked]] = True
-            group[merged[group]] = own
-    found = n_links > 0
-    return pa.table({"node": nodes[found], "partner": nodes[group[found]], "n_links": n_links[found]})
-
-
-def _outcomes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per ``signature``, the ``leader`` of its component and the ``n_links`` of each of its members."""
-    components = connected_components(links.selectExpr("node as a", "partner as b"), [])
-    counted = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left").selectExpr(
-        "signature", "node", "first_member", "coalesce(n_links, 0) + n_members - 1 as n_links"
-    )
-    labelled = store(with_component(counted, components, [], "node"), "components")
-    leaders = labelled.groupBy("component").agg(F.min("first_member")["row_key"].alias("leader"))
-    return skew_join(labelled, leaders, ["component"]).select("signature", "leader", "n_links")
+        own, merged = n_probes + index, np.zeros(len(labels), bool)
+        merged[group[similar]] = True
+        group[merged[group]] = own
+        larger = np.where(sizes[similar] == sizes[own], labels[similar] > labels[own], sizes[similar] > sizes[own])
+        n_links[own] += n_members[similar[larger]].sum()
+        n_links[similar[larger]] += n_members[own]
+    found = (n_links > 0) | (labels != labels[group])
+    return pa.table({"label": labels[found], "partner": labels[group[found]], "n_links": n_links[found]})

@@ -115,6 +115,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of near copies: those that share 75% of their five-word shingles with it."""
+    """Each document's group of near copies, which are linked by sharing 75% of their five-word shingles."""
     docs = read_table(spark, data_dir, "documents")
-    return near_copies(docs, shingle_words=5, threshold=0.75).select("doc_id", "n_shingles", "component_id", "n_links")
+    return near_copies(docs, shingle_words=5, threshold=0.75).drop("row_key", "kept")
+
+
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same groups, and with how many other documents each one is linked."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_copies(docs, shingle_words=5, threshold=0.75, count_links=True).drop("row_key", "kept")

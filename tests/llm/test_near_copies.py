@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from civicspark.llm import near_copies as module
 from civicspark.llm.arrays import offsets_of
 from civicspark.llm.near_copies import near_copies
 from civicspark.llm.prefix_tree import OrderedSets, similar_probes
@@ -30,10 +31,11 @@ def by_brute_force(rows, n_words, percent):
 
 
 def check(spark, rows, n_words=5, percent=75, **sizes):
-    found = near_copies(documents(spark, rows), n_words, percent / 100, **sizes).collect()
     groups = list(by_brute_force(rows, n_words, percent))
-    assert_same_rows([row[:4] for row in found], [row for group in groups for row in group])
-    assert len({row.row_key for row in found if row.kept}) == len(groups)
+    for count_links, width in ((False, 3), (True, 4)):
+        found = near_copies(documents(spark, rows), n_words, percent / 100, count_links, **sizes).collect()
+        assert_same_rows([row[:width] for row in found], [row[:width] for group in groups for row in group])
+        assert len({row.row_key for row in found if row.kept}) == len(groups)
 
 
 def drifting_copies():
@@ -61,9 +63,20 @@ def test_groups_that_span_many_tiles(spark):
     check(many_partitions(spark), drifting_copies(), block_bytes=20_000, tile_tokens=4_000)
 
 
+def test_work_for_a_large_group_of_near_copies_is_linear(spark, monkeypatch):
+    chance, n_seats, meet = random.Random(12), [], module._meet
+    centre = prose(chance, 150)
+    docs = documents(spark, [(n, edited(chance, centre, 2)) for n in range(4000)])
+    monkeypatch.setattr(module, "_meet", lambda *given: n_seats.append(given[0].distinct().count()) or meet(*given))
+    found = near_copies(docs, tile_tokens=4_000)
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 4000)])
+    # The group spans two hundred tiles, so a full join would seat every node hundreds of times.
+    assert sum(n_seats) < 25 * 4000
+
+
 def test_similarity_of_exactly_the_threshold_links(spark):
     rows = [(1, "a b c d e f g"), (2, "A b c\nd e f g h"), (3, "a b c d e f g i j"), (4, ""), (5, None)]
-    found = near_copies(documents(spark, rows)).select("doc_id", "n_shingles", "component_id", "n_links")
+    found = near_copies(documents(spark, rows), count_links=True).drop("row_key", "kept")
     assert_same_rows(found, [(1, 3, 1, 1), (2, 4, 1, 1), (3, 5, 3, 0), (4, 0, 4, 0), (5, 0, 5, 0)])
 
 

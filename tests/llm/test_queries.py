@@ -17,7 +17,8 @@ COLUMNS = {
     queries.class_model_scores: "held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,base_score:double",
     queries.benchmark_contamination: "n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string",
     queries.toxicity_scores: "held_out:boolean,score:double,predicted:int",
-    queries.jaccard_components: "n_shingles:bigint,component_id:bigint,n_links:bigint",
+    queries.jaccard_components: "n_shingles:bigint,component_id:bigint",
+    queries.jaccard_link_counts: "n_shingles:bigint,component_id:bigint,n_links:bigint",
 }
 
 
