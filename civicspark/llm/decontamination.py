@@ -15,8 +15,8 @@ from civicspark.llm import corpus
 from civicspark.operators.relational import broadcast_if_few, skew_join
 from civicspark.session import store
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII. Java looks single characters up in a table, but tests ranges one by one.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # A mark is a k-gram's hash with its position in the low bits, so the least mark is the leftmost least hash.
 _POSITION_BITS = 28
 _POSITION = 2**_POSITION_BITS - 1
@@ -24,7 +24,7 @@ _POSITION = 2**_POSITION_BITS - 1
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Per input row ``doc_id``, ``n_words``, and the ``hit_words`` and ``item_ids`` of ``find_leaks``, or none."""
-    sizes = docs.select(corpus.row_key(), F.size(_words()).cast("long").alias("n_words"))
+    sizes = docs.select(corpus.row_key(), F.regexp_count(corpus.text(), F.lit(_WORD)).cast("long").alias("n_words"))
     return skew_join(sizes, find_leaks(docs, benchmark, window), ["row_key"], "left").selectExpr(
         "row_key.doc_id",
         "n_words",
@@ -90,7 +90,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(corpus.ascii_lower(corpus.text()), F.lit(WORD), 0).alias("words")
+    return F.regexp_extract_all(corpus.ascii_lower(corpus.text()), F.lit(_WORD), 0).alias("words")
 
 
 def _fingerprints(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
