@@ -53,7 +53,7 @@ def cast_rays(
 
 
 def with_covering(points: DataFrame, shapes: DataFrame, scope: Sequence[str], shape: Column) -> DataFrame:
-    """Add to distinct ``points`` the array ``covering``: the ``shape`` of each ``geom`` of their scope that covers them.
+    """Add to distinct ``points`` the array ``covering``: the ``shape`` of each ``geom`` in scope that covers them.
 
     A geometry covers the points on its rings and those inside an odd number of the rings of any one polygon. All the
     indexing is done on the side of the polygons, so points are shuffled for one join on cells and one aggregate.

@@ -21,7 +21,7 @@ def convex_hulls(points: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group, ``n_points`` distinct points and their hull's ``corners``, counter-clockwise from the lowest x, y.
 
     Points well inside the octagon of a group's extreme points cannot be corners, which rules out nearly all. The hull
-    of hulls is the hull of all points, so the others are reduced to corners where they are, and only those are gathered.
+    of hulls is the hull of all points, so the others are reduced to corners where they are, and then gathered.
     """
     distinct = materialize(points.select(*group, "x", "y").distinct())
     extremes = ", ".join(f"struct(max_by(x, {reach}) as x, max_by(y, {reach}) as y)" for reach in _DIRECTIONS)

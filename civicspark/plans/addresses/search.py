@@ -48,8 +48,8 @@ def geocode(changes: DataFrame, lines: DataFrame) -> DataFrame:
     change's own district is preferred, then the lowest line. Lines are reduced to the best one per key before the
     join, so a change meets at most six rows however long its street is.
     """
-    changes, lines = (with_computed(t.where("stn is not null"), {"street": street_key("stn")}) for t in (changes, lines))
-    street = ["site_id", "street"]
+    street, folded = ["site_id", "street"], {"street": street_key("stn")}
+    changes, lines = (with_computed(rows.where("stn is not null"), folded) for rows in (changes, lines))
     on_wanted_streets = skew_join(lines, changes.select(*street).distinct(), street, "left_semi")
     wanted = _with_lookup_keys(changes.withColumn("house_number", house_number()), "change_id")
     offered = _with_lookup_keys(located(on_wanted_streets), "line_id", "x", "y")

@@ -9,7 +9,11 @@ from tests.support.data import assert_same_rows, frame
 from tests.support.files import deliver
 
 MARK = b"\xef\xbb\xbf"
-FILES = {"marked.txt": MARK + b"N;a\r\nN;a\n" * 40 + b"N;a", "lone.txt": MARK + b"\n", "x%41.txt": b"N;b\n" + MARK + b"\n"}
+FILES = {
+    "marked.txt": MARK + b"N;a\r\nN;a\n" * 40 + b"N;a",
+    "lone.txt": MARK + b"\n",
+    "x%41.txt": b"N;b\n" + MARK + b"\n",
+}
 
 
 @pytest.fixture

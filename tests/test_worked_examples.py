@@ -60,9 +60,10 @@ FEED = [
 
 
 def test_address_violations(run):
-    lines = [line(1, "12a", pot="Süd"), line(2, "12a", pot="West"), line(3, " 7 ", plz="12345  "), line(4, "", plz="123456")]
-    lines += [line(5, None, eee="dreiunddreißig")]
-    expected = [(1, "hnr", "not_integer", 1, "12a"), (4, "hnr", "not_integer", 1, ""), (4, "plz", "too_long", 1, "123456")]
+    lines = [line(1, "12a", pot="Süd"), line(2, "12a", pot="West"), line(3, " 7 ", plz="12345  ")]
+    lines += [line(4, "", plz="123456"), line(5, None, eee="dreiunddreißig")]
+    expected = [(1, "hnr", "not_integer", 1, "12a"), (4, "hnr", "not_integer", 1, "")]
+    expected += [(4, "plz", "too_long", 1, "123456")]
     expected += [(5, "eee", rule, 1, "dreiunddreißig") for rule in ("too_long", "not_number")]
     assert_same_rows(run(addresses.address_violations, raw_addresses=lines, districts=DISTRICTS), expected)
 
@@ -191,8 +192,9 @@ TREE = {
 
 
 def test_category_paths(run):
-    expected = [(1, 2, 1, "idee", "Müll", "Glas", True, 2, "a;Nord|b"), (1, 3, 1, "idee", "Müll", " GLAS", True, 0, None)]
-    assert_same_rows(run(categories.category_paths, **TREE), [*expected, (1, 5, 4, "idee", "Alt", "Rest", False, 1, "a")])
+    expected = [(1, 2, 1, "idee", "Müll", "Glas", True, 2, "a;Nord|b")]
+    expected += [(1, 3, 1, "idee", "Müll", " GLAS", True, 0, None), (1, 5, 4, "idee", "Alt", "Rest", False, 1, "a")]
+    assert_same_rows(run(categories.category_paths, **TREE), expected)
 
 
 def test_category_tree_faults(run):
