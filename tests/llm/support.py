@@ -55,7 +55,8 @@ def awkward_rows() -> Rows:
 
 
 def corpus_table(rows: Rows, id_column: str = "doc_id") -> pa.Table:
-    columns = {id_column: pa.array([r[0] for r in rows], pa.int64()), "text": pa.array([r[1] for r in rows], pa.string())}
+    ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+    columns = {id_column: pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
     return pa.table(columns | {name: pa.nulls(len(rows), pa.string()) for name in ["lang", *CLASHING]})
 
 
@@ -67,7 +68,8 @@ def data_folder(path: Path, docs: Rows, benchmark: Rows = (), labels: list[tuple
     pq.write_table(corpus_table(docs), path / "documents.parquet")
     pq.write_table(corpus_table(benchmark, "item_id"), path / "benchmark.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), path / "labels.parquet")
+    records = [dict(zip(schema.names, row)) for row in labels]
+    pq.write_table(pa.Table.from_pylist(records, schema), path / "labels.parquet")
     return str(path)
 
 

@@ -12,7 +12,7 @@ from tests.support.data import assert_same_rows, frame, grouped
 
 
 def place(spark, lengths, tiers, step_tokens=64, n_workers=2):
-    sizes = frame(spark, "document long, doc_id long, doc_tokens long", [(n, n, size) for n, size in enumerate(lengths)])
+    sizes = frame(spark, "document long, doc_tokens long", enumerate(lengths)).selectExpr("*", "document as doc_id")
     return place_documents(sizes, tiers, step_tokens, n_workers).collect()
 
 

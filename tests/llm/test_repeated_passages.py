@@ -26,7 +26,8 @@ def by_brute_force(rows, window):
 
 def check(spark, rows, window, **sizes):
     found = remove_repeated_passages(documents(spark, rows), window, **sizes).collect()
-    assert_same_rows([(*row[:2], list(map(tuple, row.removed)), row.kept) for row in found], by_brute_force(rows, window))
+    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed)), row.kept) for row in found]
+    assert_same_rows(found, by_brute_force(rows, window))
 
 
 def test_sample_corpus(spark):
