@@ -30,7 +30,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep exactly one row: one with the smallest id. Texts without words stay."""
+    """Of each group of near copies, keep exactly one row: one with the smallest id.
+
+    Texts without words are copies of nothing and stay, but a row that repeats another's id and text goes.
+    """
     return keep_rows(docs, near_copies(docs, shingle_words=5, threshold=0.75).where("kept"))
 
 
