@@ -6,7 +6,8 @@ only about a third of the k-grams take part. Each hit is then extended to the wi
 with the benchmark's word for word.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +47,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     """
     items = benchmark.select("item_id", _words()).withColumn("width", F.least(F.size("words"), F.lit(window)))
     items = store(items, "items").where("width > 0")
-    # There are at most ``window`` different widths, and each needs fingerprints of its own.
-    widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [window]
-    known = _fingerprints(items.withColumnRenamed("width", "own"), widths).where("width = own")
+    short_widths = sorted(width for (width,) in items.where(f"width < {window}").select("width").distinct().collect())
+    known = winnow(items.withColumnRenamed("width", "own"), window, short_widths).where("width = own")
     known = broadcast_if_few(store(known.select("fingerprint").distinct(), "fingerprints"))
     item_windows = (
         items.select("item_id", F.explode(_windows(F.col("words"))).alias("window"))
@@ -56,7 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
 
-    hits = _fingerprints(docs.select(corpus.row_key(), _words()), widths).join(known, "fingerprint", "semi")
+    hits = winnow(docs.select(corpus.row_key(), _words()), window, short_widths).join(known, "fingerprint", "semi")
     extended = (
         hits.select("row_key", "width", "first", F.posexplode(_windows(F.col("context"))).alias("skip", "window"))
         .groupBy("row_key", "window")
@@ -72,41 +72,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     )
 
 
-def winnow(hashes: Column, gram: int, window: int) -> Column:
-    """The marks of the k-grams of ``gram`` words that are least in some ``window`` consecutive word ``hashes``."""
+def winnow(rows: DataFrame, window: int, short_widths: Sequence[int] = ()) -> DataFrame:
+    """Replace ``words`` by a row per ``fingerprint``, with the ``width`` of the windows that it stands for.
 
-    def sliding(values: Column, size: int, summary: Callable[[Column, Column], Column]) -> Column:
-        starts = F.slice(values, 1, F.greatest(F.size(values) - size + 1, F.lit(0)))
-        return F.transform(starts, lambda _, at: summary(F.slice(values, at + 1, size), at))
-
-    marks = sliding(hashes, gram, lambda words, at: F.shiftleft(F.xxhash64(F.lit(window), words), _POSITION_BITS) + at)
-    least = _let(marks, lambda marks: sliding(marks, window - gram + 1, lambda run, _: F.array_min(run)))
-    return _let(least, lambda least: F.filter(least, lambda mark, at: ~mark.eqNullSafe(F.get(least, at - 1))))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, though ``use`` refers to it for every element of an array."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _words() -> Column:
-    return F.regexp_extract_all(corpus.ascii_lower(corpus.text()), F.lit(_WORD), 0).alias("words")
+    ``context`` holds the words that those windows can reach, and ``first`` is the position at which they begin. A run
+    of one of the ``short_widths`` is too short to choose from, so it is its own fingerprint. Every position is worked
+    on as a row, in generated code, which is several times faster than functions over arrays.
+    """
+    at, gram = F.col("at"), window // 2 + 1
+    nearby = {f"hash_{skip + 1}": F.get("hashes", at + skip) for skip in range(-1, window)}
 
+    def mark(skip: int, length: int, width: int) -> Column:
+        hashed = F.xxhash64(F.lit(width), *list(nearby)[skip + 1 : skip + 1 + length])
+        return F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(at + skip)
 
-def _fingerprints(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Replace ``words`` by a row per ``width`` and ``fingerprint``, with the words that its windows can reach.
+    # A window's least mark is new unless the window before it has the same.
+    previous, *inner, last = (mark(skip, gram, window) for skip in range(-1, window - gram + 1))
+    least, least_before = (F.least("inner", end) for end in ("last", previous))
+    marks = {width: mark(0, width, width) for width in short_widths}
+    marks[window] = F.when((at == 0) | (least != least_before), least)
+    choices = [c for width in marks for c in (F.lit(width), F.when(at + width <= F.size("hashes"), marks[width]))]
 
-    Those are ``context``, and ``first`` is the position at which they begin.
-    """
-    marks = _let(
-        F.transform("words", lambda word: F.xxhash64(word)),
-        lambda hashes: F.array(*(winnow(hashes, width // 2 + 1, width) for width in widths)),
-    )
     position, width = F.col("mark").bitwiseAND(_POSITION).cast("int"), F.col("width")
-    first = F.greatest(position - F.expr("int((width - 1) div 2)"), F.lit(0))
+    first = F.when(width < window, position).otherwise(F.greatest(position - (window - gram), F.lit(0)))
+    # From a plain explode, Catalyst would infer a filter that splits every text a second time.
     return (
-        rows.select("*", F.inline(F.arrays_zip(F.lit(list(widths)), marks)).alias("width", "marks"))
-        .withColumn("mark", F.explode("marks"))
+        rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .select("*", F.posexplode_outer("hashes").alias("at", "hash"))
+        .withColumns(nearby)
+        .withColumns({"inner": reduce(F.least, inner, F.lit(None).cast("long")), "last": last})
+        .select(*rows.columns, F.stack(F.lit(len(marks)), *choices).alias("width", "mark"))
+        .where("mark is not null")
         .select(
             *(name for name in rows.columns if name != "words"),
             "width",
@@ -117,6 +113,10 @@ def _fingerprints(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(corpus.ascii_lower(corpus.text()), F.lit(_WORD), 0).alias("words")
+
+
 def _windows(words: Column) -> Column:
     """Each run of ``width`` consecutive ``words`` as one string."""
     starts = F.sequence(F.lit(1), F.size(words) - F.col("width") + 1)

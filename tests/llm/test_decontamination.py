@@ -47,5 +47,5 @@ def test_without_benchmark_items_nothing_is_hit(spark):
 
 
 def test_winnowing_keeps_about_a_third(spark):
-    kept = spark.range(1).select(F.size(winnow(F.lit(list(range(3000))), gram=6, window=10))).first()[0]
+    kept = winnow(spark.range(1).select(F.expr("cast(sequence(1, 3000) as array<string>) as words")), 10).count()
     assert 900 < kept < 1100
