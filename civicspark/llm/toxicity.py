@@ -53,7 +53,10 @@ class Lexicon:
     def density(self, text: Column) -> Column:
         """The weight of a text's terms per word. Of the terms that begin at one word, the heaviest counts."""
         table, automaton = folding_table(), ahocorasick.Automaton()
-        entries = sorted(self.terms.items(), key=lambda term: term[1]) + [(phrase, None) for phrase in self.exceptions]
+        terms = sorted(self.terms.items(), key=lambda term: term[1])
+        # The digit 1 is folded to an i but can also stand for an l. Of entries that fold alike, the last one holds.
+        entries = [(term.replace("l", "1"), weight) for term, weight in terms] + terms
+        entries += [(phrase, None) for phrase in self.exceptions]
         for (entry, weight), words in zip(entries, fold([entry for entry, _ in entries], table)):
             if words.strip():
                 key = words.rstrip() if entry.endswith("*") else words
