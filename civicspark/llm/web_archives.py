@@ -39,6 +39,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _RECORD_END = "\r\n\r\n"
 _BATCH_BYTES = 4 * 2**20
 
+# At the default level, compressing takes longer than all the rest of a conversion.
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
 RECORD = (
     "record_id string, record_type string, url string, date string, ip string, content_type string, "
     "block_digest string, payload_digest string, http_head binary, payload binary"
@@ -72,8 +75,8 @@ def mark_revisits(captures: DataFrame, precedence: Column | None = None, min_byt
     responses = captures.where((F.col("record_type") == "response") & (F.length("payload") >= min_bytes))
     responses = store(responses.select("payload_digest", F.length("payload").alias("size"), claim), "responses")
     originals = responses.groupBy("payload_digest", "size").agg(F.min("claim")["original"].alias("original"))
-    revisits = skew_join(responses, originals, ["payload_digest", "size"]).select("claim.original.record_id", "original")
-    revisits = store(revisits.where("record_id != original.record_id").distinct(), "revisits")
+    copies = skew_join(responses, originals, ["payload_digest", "size"]).where("claim.original != original")
+    revisits = store(copies.select("claim.original.record_id", "original").distinct(), "revisits")
 
     def if_revisit(value: Column, name: str) -> Column:
         return F.when(F.col("original").isNotNull(), value).otherwise(F.col(name))
@@ -109,7 +112,7 @@ def write_warc(records: DataFrame, folder: str, compression: str = "gzip", recor
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
     writer = records.select(F.concat(header.cast("binary"), block).cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(folder, compression, lineSep=_RECORD_END)
+    writer.options(maxRecordsPerFile=records_per_file, **FAST_GZIP).text(folder, compression, lineSep=_RECORD_END)
 
 
 def convert_arc_to_warc(
