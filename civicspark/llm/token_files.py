@@ -39,10 +39,10 @@ _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 _STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _SHIFTS & 3)[:, :, None]).reshape(256, 16)
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int, frames_per_file: int = 4) -> None:
+def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int, frames_per_file: int = 8) -> None:
     """Tokenise the documents, end each with ``end_id``, and write them to the new ``folder`` in order of id.
 
-    A frame covers about 8 MB of text. The manifest is written last, so a folder that has one is complete.
+    A frame covers about 4 MB of text. The manifest is written last, so a folder that has one is complete.
 
     A null or empty text is just its end id. Rows without id come first, and rows that share an id are all written,
     in a fixed order. Other columns are ignored, and no rows give a folder without frames.
