@@ -65,7 +65,7 @@ def centre_lines(lines: DataFrame) -> DataFrame:
     vertices = with_computed(fitted, {"odd": side(1), "even": side(0)}).selectExpr(
         *_NUMBER, *(f"{v} + across_{v} * coalesce((odd + even) / 2, odd, even) as {v}" for v in "xy")
     )
-    traced = materialize(trace_lines(materialize(vertices), _ROAD, suffix="''"))
+    traced = materialize(trace_lines(vertices, _ROAD, suffix="''"))
     return number_rows(traced, STREET, [F.desc("length_m"), "line_ewkt"], "road_no").selectExpr(
         *STREET, "int(road_no) as road_no", "int(n_addresses) as n_vertices", "line_ewkt", "length_m"
     )
