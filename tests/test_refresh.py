@@ -7,8 +7,10 @@ import pytest
 
 from civicspark import cli
 from civicspark.plans.refresh import IMPORTS, RefreshSettings, refresh, refresh_master_data, refusal_counts, row_counts
-from civicspark.sinks.warehouse import Replace
-from tests.models import addresses, categories, districts
+from civicspark.sinks.bulk_files import read_bulk_export
+from civicspark.sinks.database import create_table, read_table, replace_table, trial_database
+from civicspark.sinks.warehouse import Replace, Warehouse
+from tests.models import addresses, categories, districts, responses
 from tests.models.refresh import row_counts_after_refresh
 from tests.support.data import assert_same_rows
 
@@ -49,6 +51,32 @@ def test_missing_settings_and_inputs_stop_the_job_before_it_writes(spark, odd, w
     assert not Path(warehouse.folder).exists()
 
 
+def test_syncs_start_from_a_copy_or_a_live_table_and_end_in_bulk_files(spark, odd, warehouse):
+    with trial_database(spark) as database:
+        settings = RefreshSettings.from_mapping(
+            {
+                "run_id": "1",
+                "warehouse": warehouse.folder,
+                "inputs": settings_for(odd, warehouse).inputs,
+                "databases": {"routing": {"url": database.url}},
+                "live": {"areas": {"database": "routing", "table": "area", "columns": {"area_id": "id"}}},
+                "starting_tables": {"categories": odd.location("categories")},
+                "exports": {"categories": {"table": "category"}},
+            }
+        )
+        stored = odd.frame("areas").selectExpr("*", "true as checked")
+        create_table(stored, *settings.live["areas"], indexed=["site_id", "area_id"])
+        replace_table(stored, *settings.live["areas"])
+        refresh(spark, settings, ["areas", "categories"])
+
+        areas = responses.upserted_areas(odd, responses.newest(odd).values())
+        expected = [(a.site_id, a.area_id, a.area_name, None if a.outcome == "inserted" else True) for a in areas]
+        columns = "site_id bigint, area_id bigint, area_name string, checked boolean"
+        assert_same_rows(read_table(spark, *settings.live["areas"], columns), expected)
+    exports = Warehouse(spark, f"{warehouse.folder}/exports")
+    assert_same_rows(read_bulk_export(exports, "category", odd.frame("categories").schema), categories.synced(odd)[0])
+
+
 def test_command_line_runs_one_import_into_a_named_target(odd, warehouse, tmp_path, capsys):
     (tmp_path / "settings.toml").write_text(
         f"""
