@@ -64,14 +64,15 @@ def test_syncs_start_from_a_copy_or_a_live_table_and_end_in_bulk_files(spark, od
                 "exports": {"categories": {"table": "category"}},
             }
         )
-        stored = odd.frame("areas").selectExpr("*", "true as checked")
+        stored = odd.frame("areas").selectExpr("*", "area_name as note")
         create_table(stored, *settings.live["areas"], indexed=["site_id", "area_id"])
         replace_table(stored, *settings.live["areas"])
         refresh(spark, settings, ["areas", "categories"])
 
         areas = responses.upserted_areas(odd, responses.newest(odd).values())
-        expected = [(a.site_id, a.area_id, a.area_name, None if a.outcome == "inserted" else True) for a in areas]
-        columns = "site_id bigint, area_id bigint, area_name string, checked boolean"
+        notes = {(a.site_id, a.area_id): a.area_name for a in odd.rows("areas")}
+        expected = [(a.site_id, a.area_id, a.area_name, notes.get((a.site_id, a.area_id))) for a in areas]
+        columns = "site_id bigint, area_id bigint, area_name string, note string"
         assert_same_rows(read_table(spark, *settings.live["areas"], columns), expected)
     exports = Warehouse(spark, f"{warehouse.folder}/exports")
     assert_same_rows(read_bulk_export(exports, "category", odd.frame("categories").schema), categories.synced(odd)[0])
