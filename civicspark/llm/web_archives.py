@@ -13,6 +13,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from datetime import datetime
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -38,13 +39,12 @@ _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_END = "\r\n\r\n"
 _BATCH_BYTES = 4 * 2**20
-
 # At the default level, compressing takes longer than all the rest of a conversion.
-FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+_gzip_member = partial(gzip.compress, compresslevel=1, mtime=0)
 
 RECORD = (
     "record_id string, record_type string, url string, date string, ip string, content_type string, "
-    "block_digest string, payload_digest string, http_head binary, payload binary"
+    "warcinfo_id string, block_digest string, payload_digest string, http_head binary, payload binary"
 )
 _CAPTURE = f"file string, offset long, fault string, head_digest string, {RECORD}"
 
@@ -53,7 +53,8 @@ def read_arc(spark: SparkSession, location: str) -> DataFrame:
     """The captures in the ARC files (version 1 or 2) at ``location``, each as the fields of an equivalent WARC record.
 
     A capture that holds an HTTP response is a ``response`` and is split into ``http_head`` and ``payload``; any other
-    is a ``resource``. Digests are base32 SHA-1, and ``date`` is ISO 8601. ``record_id`` is a UUID made of ``file`` and
+    is a ``resource``. A version block becomes a ``warcinfo`` record, which the captures after it name as their
+    ``warcinfo_id``. Digests are base32 SHA-1, and ``date`` is ISO 8601. ``record_id`` is a UUID made of ``file`` and
     the uncompressed ``offset``, so converting the same files again gives the same ids.
 
     Damage is reported, not skipped: a row with a ``fault`` and no record stands for each run of lines that are no
@@ -87,17 +88,19 @@ def mark_revisits(captures: DataFrame, precedence: Column | None = None, min_byt
     return marked.withColumns({name: if_revisit(value, name) for name, value in changes.items()}).drop("head_digest")
 
 
-def write_warc(records: DataFrame, folder: str, compression: str = "gzip", records_per_file: int = 2_000) -> None:
-    """Write the result of ``mark_revisits`` as WARC files into the new ``folder``; ``compression`` may be ``none``.
+def write_warc(records: DataFrame, folder: str, compressed: bool = True, records_per_file: int = 2_000) -> None:
+    """Write the result of ``mark_revisits`` as WARC files into the new ``folder``. No records give an empty archive.
 
-    The text writer passes bytes through unchanged, and commits a task's files only if the task succeeds. It compresses
-    a file as a whole, so the files suit sequential readers rather than look-ups by offset.
+    If ``compressed``, each record is a gzip member of its own, so that replay tools can fetch it by its offset. The
+    text writer passes bytes through unchanged, and commits a task's files only if the task succeeds. It also chooses
+    their names, which therefore end in ``.txt``.
     """
     block = F.concat("http_head", "payload")
     fields = {
         "WARC-Type": F.col("record_type"),
         "WARC-Record-ID": F.col("record_id"),
         "WARC-Date": F.col("date"),
+        "WARC-Warcinfo-ID": F.col("warcinfo_id"),
         "WARC-Target-URI": F.col("url"),
         "WARC-IP-Address": F.col("ip"),
         "WARC-Profile": F.when(F.col("original").isNotNull(), _REVISIT_PROFILE),
@@ -111,8 +114,20 @@ def write_warc(records: DataFrame, folder: str, compression: str = "gzip", recor
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
-    writer = records.select(F.concat(header.cast("binary"), block).cast("string")).write
-    writer.options(maxRecordsPerFile=records_per_file, **FAST_GZIP).text(folder, compression, lineSep=_RECORD_END)
+    record, separator = F.concat(header.cast("binary"), block), _RECORD_END
+    if compressed:
+        record, separator = F.arrow_udf(_open_members, "binary")(record), "\0"
+    writer = records.select(record.cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, "none", lineSep=separator)
+
+
+def _open_members(records: pa.Array) -> pa.Array:
+    """Each record in gzip, short of a final zero byte, which the writer supplies as its line separator.
+
+    A member ends with the highest byte of its size. From 16 MB on that is not zero, so an empty member follows.
+    """
+    members = (_gzip_member(record.as_py() + _RECORD_END.encode()) for record in records)
+    return pa.array([(member + _gzip_member(b"") if member[-1] else member)[:-1] for member in members], pa.binary())
 
 
 def convert_arc_to_warc(
@@ -157,7 +172,7 @@ def _parse_files(
 
 
 def _arc_captures(path: str, stream: BinaryIO) -> Iterator[dict]:
-    version, offset, lost = b"1", 0, False
+    version, warcinfo_id, offset, lost = b"1", None, 0, False
     try:
         while line := stream.readline(_LONGEST_LINE):
             place = {"file": path, "offset": offset}
@@ -169,10 +184,14 @@ def _arc_captures(path: str, stream: BinaryIO) -> Iterator[dict]:
                 if len(block) < int(header["length"]):
                     yield place | {"fault": "cut off"}
                 elif not describes_file:
-                    yield place | _as_record(f"{path}#{offset}", header, date, block)
+                    yield place | _as_record(f"{path}#{offset}", header, date, block) | {"warcinfo_id": warcinfo_id}
                 elif (version := block[:1]) not in _ARC_HEADERS:
                     yield place | {"fault": "unknown version"}
                     return
+                else:
+                    info = _as_record(f"{path}#{offset}", header, date, block)
+                    warcinfo_id = info["record_id"]
+                    yield place | info | {"record_type": "warcinfo", "url": None, "ip": None}
             elif line.strip() and not lost:
                 lost = True
                 yield place | {"fault": "not a header"}
@@ -240,6 +259,7 @@ def _warc_records(path: str, stream: BinaryIO) -> Iterator[dict]:
             "date": fields["warc-date"],
             "ip": fields.get("warc-ip-address"),
             "content_type": fields.get("content-type"),
+            "warcinfo_id": fields.get("warc-warcinfo-id"),
             "block_digest": digests["block"],
             "payload_digest": digests["payload"],
             "http_head": head,

@@ -1,6 +1,7 @@
 """The archives in this file are made up for the tests, and some are damaged on purpose."""
 
 import gzip
+import zlib
 
 import pytest
 from pyspark.errors import PythonException
@@ -42,7 +43,13 @@ def archives(tmp_path):
 
 def test_both_versions_become_equivalent_records(spark, archives, tmp_path):
     assert convert_arc_to_warc(spark, archives, str(tmp_path / "warc"), min_bytes=1).isEmpty()
-    records = read_warc(spark, str(tmp_path / "warc")).orderBy("date").collect()
+    written = read_warc(spark, str(tmp_path / "warc")).orderBy("date", "payload").collect()
+    one, two, *records = written
+    assert [(r.record_type, r.url, r.date, r.payload[:8], r.warcinfo_id) for r in (one, two)] == [
+        ("warcinfo", None, "1996-09-23T14:21:03Z", b"1 0 Test", None),
+        ("warcinfo", None, "1996-09-23T14:21:03Z", b"2 0 Test", None),
+    ]
+    assert [r.warcinfo_id for r in records] == [one.record_id] * 3 + [two.record_id] * 3
     assert [(r.record_type, r.url, r.date, r.ip, r.http_head, r.payload) for r in records] == [
         ("resource", "dns:a.example", "1996-11-04T14:21:00Z", None, b"", b"abc"),
         ("response", "http://a.example/my%20page", "1996-11-04T14:21:03Z", "192.0.2.1", HEAD, b"abc"),
@@ -53,18 +60,40 @@ def test_both_versions_become_equivalent_records(spark, archives, tmp_path):
     ]
     assert [r.refers_to for r in records] == [None, None, None, records[1].record_id, None, None]
     assert records[1].payload_digest == records[3].payload_digest == "VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"
-    assert sorted({r.record_id for r in records}) == sorted(r.record_id for r in read_arc(spark, archives).collect())
+    assert sorted({r.record_id for r in written}) == sorted(r.record_id for r in read_arc(spark, archives).collect())
+
+
+def test_every_record_can_be_unpacked_by_itself(spark, tmp_path):
+    large = record("http://a.example/film 192.0.2.1 19961106000000 video/mpeg", HEAD + b"frame" * 2**22)
+    (tmp_path / "one.arc").write_bytes(b"".join([*VERSION_1[:2], large, *VERSION_1[2:]]))
+    write_warc(mark_revisits(read_arc(spark, str(tmp_path / "one.arc"))), str(tmp_path / "warc"))
+    rest, members = b"".join(file.read_bytes() for file in tmp_path.glob("warc/part-*")), []
+    while rest:
+        unpacker = zlib.decompressobj(wbits=31)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    shapes = [(member[:8], member.count(b"WARC-Type"), member[-4:]) for member in members if member]
+    assert shapes == [(b"WARC/1.1", 1, b"\r\n\r\n")] * 5
+    assert read_warc(spark, str(tmp_path / "warc")).agg(F.max(F.length("payload"))).first()[0] == 5 * 2**22
+
+
+def test_an_empty_archive_stays_empty(spark, tmp_path):
+    (tmp_path / "empty.arc").touch()
+    assert convert_arc_to_warc(spark, str(tmp_path / "empty.arc"), str(tmp_path / "warc")).isEmpty()
+    assert read_warc(spark, str(tmp_path / "warc")).isEmpty()
 
 
 def test_record_layout_and_detection_of_changed_bytes(spark, archives, tmp_path):
     capture = read_arc(spark, archives).where("record_type = 'resource'").withColumn("original", F.lit("clash"))
-    write_warc(mark_revisits(capture), str(tmp_path / "warc"), compression="none")
+    write_warc(mark_revisits(capture), str(tmp_path / "warc"), compressed=False)
     written = b"".join(file.read_bytes() for file in tmp_path.glob("warc/part-*"))
     assert written.decode().split("\r\n") == [
         "WARC/1.1",
         "WARC-Type: resource",
         f"WARC-Record-ID: {capture.first().record_id}",
         "WARC-Date: 1996-11-04T14:21:00Z",
+        f"WARC-Warcinfo-ID: {capture.first().warcinfo_id}",
         "WARC-Target-URI: dns:a.example",
         "WARC-Block-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5",
         "WARC-Payload-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5",
@@ -80,7 +109,7 @@ def test_record_layout_and_detection_of_changed_bytes(spark, archives, tmp_path)
 def test_of_tied_copies_exactly_one_stays(spark, tmp_path):
     (tmp_path / "same.arc").write_bytes(VERSION_1[0] + VERSION_1[1] * 50)
     marked = mark_revisits(read_arc(spark, str(tmp_path)), precedence=F.lit(None).cast("int"))
-    assert_same_rows(marked.groupBy("record_type").count(), [("response", 1), ("revisit", 49)])
+    assert_same_rows(marked.groupBy("record_type").count(), [("warcinfo", 1), ("response", 1), ("revisit", 49)])
 
 
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
@@ -89,6 +118,7 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     (tmp_path / "short.arc").write_bytes(start + page[:-3])
     (tmp_path / "future.arc").write_bytes(start.replace(b"1 0 Test", b"3 0 Test") + page)
     (tmp_path / "torn.arc.gz").write_bytes(gzip.compress(start) + gzip.compress(page)[:20])
-    found = read_arc(spark, str(tmp_path)).select(F.substring_index("file", "/", -1), "fault")
+    captures = read_arc(spark, str(tmp_path)).where("record_type is distinct from 'warcinfo'")
+    found = captures.select(F.substring_index("file", "/", -1), "fault")
     expected = [("junk.arc", "not a header"), ("junk.arc", None), ("short.arc", "cut off")]
     assert_same_rows(found, [*expected, ("future.arc", "unknown version"), ("torn.arc.gz", "broken compression")])
