@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ _TABLE_SIZE = 0x1F200
 _DROPPED, _SPACE = 0, ord(" ")
 
 
+@cache
 def folding_table() -> np.ndarray:
     """For each code point the one that it counts as: a plain lower-case letter, a space, or 0 if it is invisible."""
     plain = {odd: letter for group in (_HOMOGLYPHS | _SUBSTITUTES).items() for odd, letter in zip(*group, strict=True)}

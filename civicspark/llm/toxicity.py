@@ -7,6 +7,7 @@ curve turns that density into a score.
 
 import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -52,16 +53,8 @@ class Lexicon:
 
     def density(self, text: Column) -> Column:
         """The weight of a text's terms per word. Of the terms that begin at one word, the heaviest counts."""
-        table, automaton = folding_table(), ahocorasick.Automaton()
-        terms = sorted(self.terms.items(), key=lambda term: term[1])
-        # The digit 1 is folded to an i but can also stand for an l. Of entries that fold alike, the last one holds.
-        entries = [(term.replace("l", "1"), weight) for term, weight in terms] + terms
-        entries += [(phrase, None) for phrase in self.exceptions]
-        for (entry, weight), words in zip(entries, fold([entry for entry, _ in entries], table)):
-            if words.strip():
-                key = words.rstrip() if entry.endswith("*") else words
-                automaton.add_word(key, (len(key), len(words.rstrip()), weight))
-        automaton.make_automaton()
+        table = folding_table()
+        automaton = _automaton(self, table)
 
         @F.arrow_udf("double")
         def weigh(texts: pa.Array) -> pa.Array:
@@ -72,17 +65,36 @@ class Lexicon:
         return weigh(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
 
-def _weight(automaton: ahocorasick.Automaton, words: str) -> float:
+def _automaton(lexicon: Lexicon, table: np.ndarray) -> ahocorasick.Automaton:
+    automaton, terms = ahocorasick.Automaton(), sorted(lexicon.terms.items(), key=lambda term: term[1])
+    # The digit 1 is folded to an i but can also stand for an l. Of entries that fold alike, the last one holds.
+    entries = [(term.replace("l", "1"), weight) for term, weight in terms] + terms
+    entries += [(phrase, None) for phrase in lexicon.exceptions]
+    for (entry, weight), words in zip(entries, fold([entry for entry, _ in entries], table)):
+        if words.strip():
+            key = words.rstrip() if entry.endswith("*") else words
+            automaton.add_word(key, (len(key), len(words.rstrip()), weight))
+    automaton.make_automaton()
+    return automaton
+
+
+def _matches(automaton: ahocorasick.Automaton, words: str) -> Iterator[tuple[int, int, float]]:
+    """The terms outside exceptions: where the space before each lies, where it ends, and its weight."""
     matches, excused = [], []
     for last, (key_length, length, weight) in automaton.iter(words) if len(automaton) else ():
         start = last + 1 - key_length
         (excused if weight is None else matches).append((start, start + length, weight))
     excused.sort(key=lambda phrase: phrase[0])
     reach = [0, *accumulate((end for _, end, _ in excused), max)]
-    weights = {}
     for start, end, weight in matches:
         if reach[bisect_right(excused, start, key=lambda phrase: phrase[0])] < end:
-            weights[start] = max(weight, weights.get(start, 0.0))
+            yield start, end, weight
+
+
+def _weight(automaton: ahocorasick.Automaton, words: str) -> float:
+    weights = {}
+    for start, _, weight in _matches(automaton, words):
+        weights[start] = max(weight, weights.get(start, 0.0))
     return sum(weights.values())
 
 
@@ -92,9 +104,10 @@ def learn_lexicon(
     """Extend the ``given`` lexicon from all documents that ``labels`` (``doc_id``, ``toxic``) marks as 1 or 0.
 
     A word or word stem becomes a term if nearly all documents that have it are toxic, and too many for chance; that
-    share is its weight. A harmless word that begins with such a stem becomes an exception. The curve is then fitted to
-    the same documents. Copies and most near copies count once, or every rare word of a much-copied toxic text would
-    look toxic. A lexicon travels with every task, so more than ``max_entries`` are an error; none is left out.
+    share is its weight. A harmless word that begins with such a stem becomes an exception, and so does a term with the
+    word before or after it if that phrase is clean by the same measure. The curve is then fitted to the same documents.
+    Copies and most near copies count once, or every rare word of a much-copied toxic text would look toxic. A lexicon
+    travels with every task, so more than ``max_entries`` are an error; none is left out.
 
     Null labels and rows without id teach nothing, and of contradicting labels the toxic one counts. A null text is
     empty. Other columns are ignored. Without examples of both kinds, the result is ``given``.
@@ -107,16 +120,22 @@ def learn_lexicon(
     if examples.select("toxic").distinct().count() < 2:
         return given
 
-    entries = store(_entries(store(_word_counts(examples), "word-counts")), "lexicon")
-    if entries.count() > max_entries:
+    lexicon = _extended(given, _entries(store(_word_counts(examples), "word-counts")), max_entries)
+    phrases = store(_phrase_counts(lexicon, examples), "phrase-counts")
+    return _calibrate(_extended(lexicon, _harmless_phrases(phrases), max_entries), examples)
+
+
+def _extended(lexicon: Lexicon, entries: DataFrame, max_entries: int) -> Lexicon:
+    """Add each ``entry`` with its ``weight``, which is null for an exception."""
+    entries = store(entries, "lexicon")
+    if len(lexicon.terms) + len(lexicon.exceptions) + entries.count() > max_entries:
         raise ValueError(f"the labels give a lexicon of more than {max_entries} entries")
     learnt = sorted(entries.collect(), key=lambda row: row.entry)
-    lexicon = replace(
-        given,
-        terms={entry: weight for entry, weight in learnt if weight is not None} | dict(given.terms),
-        exceptions=[*given.exceptions, *(entry for entry, weight in learnt if weight is None)],
+    return replace(
+        lexicon,
+        terms={entry: weight for entry, weight in learnt if weight is not None} | dict(lexicon.terms),
+        exceptions=[*lexicon.exceptions, *(entry for entry, weight in learnt if weight is None)],
     )
-    return _calibrate(lexicon, examples)
 
 
 def _least_shingle(texts: pa.Array) -> pa.Array:
@@ -152,28 +171,66 @@ def _entries(words: DataFrame) -> DataFrame:
         lambda length: F.concat(F.left("word", length), F.lit("*")),
     )
     forms = words.withColumn("entry", F.explode(F.array_append(stems, F.col("word"))))
-    toxic, clean, usual = F.col("toxic"), F.col("clean"), F.lit(usual).cast("double")
-    share = (toxic + usual) / (toxic + clean + 1)
-    # The log likelihood ratio against a form that has nothing to do with the label, and what chance alone can reach.
-    evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
-    chance = math.log((n_words + 1) * (len(_STEM_LENGTHS) + 1))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share, is_toxic = _telling_share(toxic, clean, usual, (n_words + 1) * (len(_STEM_LENGTHS) + 1))
+    is_harmless = clean > toxic + 1
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     other_toxic, other_clean = toxic - F.col("commonest.toxic"), clean - F.col("commonest.clean")
     branches = other_toxic >= F.greatest(_MIN_PRECISION * (other_toxic + other_clean), F.lit(_MIN_OTHER_ENDINGS))
+    # A stem that is a harmless word by itself will have that word as an exception, so it is judged without it.
     terms = (
-        forms.groupBy("entry", F.expr("substring(word, length(entry), 1) as next_letter"))
+        forms.where(~(is_harmless & F.expr("entry = word || '*'")))
+        .groupBy("entry", F.expr("substring(word, length(entry), 1) as next_letter"))
         .agg(*sums)
         .groupBy("entry")
         .agg(*sums, F.max(F.struct("toxic", "clean")).alias("commonest"))
-        .where((share >= _MIN_PRECISION) & (share > usual) & (evidence >= chance))
+        .where(is_toxic)
         .where(branches | ~F.col("entry").endswith("*"))
         .select("entry", share.alias("weight"))
     )
     terms = store(terms, "terms")
-    harmless = skew_join(forms.where("clean > toxic + 1"), terms, ["entry"], "semi").select("word").distinct()
+    harmless = skew_join(forms.where(is_harmless), terms, ["entry"], "semi").select("word").distinct()
     return terms.union(harmless.select("word", F.lit(None)))
 
 
+def _phrase_counts(lexicon: Lexicon, examples: DataFrame) -> DataFrame:
+    """Per ``entry`` of a matched term and a word next to it, how many ``toxic`` and ``clean`` examples have it."""
+    table = folding_table()
+    automaton = _automaton(lexicon, table)
+
+    def phrases(words: str) -> Iterator[str]:
+        for start, term_end, _ in _matches(automaton, words):
+            end = words.index(" ", term_end)
+            if start > 0:
+                yield words[words.rindex(" ", 0, start) + 1 : end]
+            if end + 1 < len(words):
+                yield words[start + 1 : words.index(" ", end + 1)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.portions(batches):
+            texts = zip(fold_column(rows["text"], table), rows["toxic"].to_pylist())
+            if seen := Counter((phrase, label) for words, label in texts for phrase in set(phrases(words))):
+                entries, labels = zip(*seen)
+                yield pa.record_batch({"entry": entries, "label": labels, "n": list(seen.values())})
+
+    counts = examples.select("text", "toxic").mapInArrow(count, "entry string, label boolean, n long").groupBy("entry")
+    return counts.agg(F.expr("sum(if(label, n, 0)) as toxic"), F.expr("sum(if(label, 0, n)) as clean"))
+
+
+def _harmless_phrases(phrases: DataFrame) -> DataFrame:
+    n_phrases, usual = phrases.selectExpr("count(*)", "(sum(clean) + 1) / (sum(toxic + clean) + 2)").first()
+    _, is_clean = _telling_share(F.col("clean"), F.col("toxic"), usual, n_phrases + 1)
+    return phrases.where(is_clean).selectExpr("entry", "double(null) as weight")
+
+
+def _telling_share(hits: Column, misses: Column, usual: float | None, n_tried: int) -> tuple[Column, Column]:
+    """The share of ``hits``, and whether it is high and further above the ``usual`` one than ``n_tried`` draws get."""
+    usual = F.lit(usual).cast("double")
+    share = (hits + usual) / (hits + misses + 1)
+    log_likelihood_ratio = hits * F.log(share / usual) + misses * F.log((1 - share) / (1 - usual))
+    return share, (share >= _MIN_PRECISION) & (share > usual) & (log_likelihood_ratio >= math.log(n_tried))
+
+
 def _calibrate(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     """Fit the curve by logistic regression, on a histogram of the examples that has a fixed number of bins."""
     step = F.round(F.least(F.sqrt(lexicon.density(F.col("text"))), F.lit(1.0)) * _DENSITY_STEPS).alias("step")
