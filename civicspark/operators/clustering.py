@@ -6,18 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.operators.relational import skew_join
-from civicspark.session import materialize
+from civicspark.operators.relational import broadcast_if_few, skew_join
+from civicspark.session import materialize, task_count
+
+_POINTS_PER_SHARE = 10_000
 
 
 def with_nearest_centre(points: DataFrame, centres: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """Add the number from 1 (``cluster``) and the position (``centre``) of the nearest of the group's centres."""
+    return _with_nearest(skew_join(points, centres, group), k)
+
+
+def _with_nearest(points: DataFrame, k: int) -> DataFrame:
     squared = ", ".join(f"pow(x - get(centres, {i}).x, 2) + pow(y - get(centres, {i}).y, 2)" for i in range(k))
-    return (
-        skew_join(points, centres, group)
-        .selectExpr("*", f"int(array_position(array({squared}), array_min(array({squared})))) as cluster")
-        .selectExpr("*", "element_at(centres, cluster) as centre")
-    )
+    nearest = f"int(array_position(array({squared}), array_min(array({squared})))) as cluster"
+    return points.selectExpr("*", nearest).selectExpr("*", "element_at(centres, cluster) as centre")
 
 
 def k_means(points: DataFrame, group: Sequence[str], k: int, tolerance: float = 0.005) -> DataFrame:
@@ -26,8 +29,31 @@ def k_means(points: DataFrame, group: Sequence[str], k: int, tolerance: float =
     Lloyd's steps run over all points as joins and aggregates. A group starts as one cluster, and while it has too
     few, each step also splits its most scattered cluster at the mean of the wider axis. A group leaves the loop once
     another step would lower its cost by less than ``tolerance``.
+
+    The points are shuffled once, a large group in several shares, and stay cached where they land. Each step sends
+    the centres to them. ``points`` is read twice.
     """
-    weighted = materialize(points.groupBy(*group, "x", "y").agg(F.expr("double(count(*)) as weight")))
+    sizes = points.groupBy(*group).agg(F.expr(f"int(ceil(count(*) / {_POINTS_PER_SHARE})) as _shares"))
+    divided = broadcast_if_few(materialize(sizes.where("_shares > 1")))
+    weighted = (
+        points.join(divided, list(group), "left")
+        .selectExpr(*group, "pmod(hash(x, y), coalesce(_shares, 1)) as _share", "x", "y")
+        .repartition(task_count(points.sparkSession), *group, "_share")
+        .groupBy(*group, "_share", "x", "y")
+        .agg(F.expr("double(count(*)) as weight"))
+        .persist()
+    )
+    try:
+        # Only a cache that is filled tells the planner how it is partitioned.
+        weighted.count()
+        return _settled_centres(weighted, divided, group, k, tolerance)
+    finally:
+        weighted.unpersist()
+
+
+def _settled_centres(
+    weighted: DataFrame, divided: DataFrame, group: Sequence[str], k: int, tolerance: float
+) -> DataFrame:
     moving = weighted.groupBy(*group).agg(F.expr("array(named_struct('x', min(x), 'y', min_by(y, x))) as centres"))
     halves = ", ".join(
         f"named_struct('x', widest.mean.x {sign} widest.nudge_x, 'y', widest.mean.y {sign} widest.nudge_y)"
@@ -38,8 +64,11 @@ def k_means(points: DataFrame, group: Sequence[str], k: int, tolerance: float =
 
     settled = []
     while True:
+        per_share = moving.join(divided, list(group), "left").selectExpr(
+            *group, "centres", "explode(sequence(0, coalesce(_shares, 1) - 1)) as _share"
+        )
         steps = materialize(
-            _lloyd_step(weighted, moving, group, k)
+            _lloyd_step(weighted, per_share, group, k)
             .selectExpr("*", f"size(means) < {k} and widest is not null as splits")
             .selectExpr("*", f"not splits and gain <= {tolerance} * cost + 0.01 as settled")
         )
@@ -62,7 +91,7 @@ def _lloyd_step(weighted: DataFrame, centres: DataFrame, group: Sequence[str], k
 
     widest = "max(if(split is null, null, struct(split.scatter, mean, split.nudge_x, split.nudge_y))) as widest"
     return (
-        with_nearest_centre(weighted, centres, group, k)
+        _with_nearest(weighted.join(centres.hint("shuffle_hash"), [*group, "_share"]), k)
         .selectExpr("*", "x - centre.x as dx", "y - centre.y as dy")
         .groupBy(*group, F.expr("centre.x as centre_x"), F.expr("centre.y as centre_y"))
         .agg(
