@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.operators.lines import trace_lines
 from civicspark.operators.relational import skew_join
+from civicspark.operators.sifting import sift
 from civicspark.plans.addresses.changes import OBJECT, OBJECTS_SCHEMA, changed_objects
 from civicspark.plans.addresses.gazetteer import with_defect
 from civicspark.plans.addresses.jobs import merge_steps
@@ -85,7 +86,7 @@ def publish_street_lines(warehouse: Warehouse) -> None:
 
     That is ``street_lines``, and ``street_addresses``, in which a street's addresses can be found without a scan.
     """
-    addresses = materialize(_on_streets(warehouse.read("address_objects")))
+    addresses = _on_streets(warehouse.read("address_objects"))
     tables = {"street_addresses": addresses, "street_lines": _street_lines(addresses)}
     warehouse.publish([Replace(name, rows, bucket_by=STREET) for name, rows in tables.items()])
 
@@ -99,13 +100,17 @@ def start_street_lines(changes: DataFrame, warehouse: Warehouse, interval: str |
     def retrace(batch: DataFrame, release: Warehouse) -> list[Change]:
         objects = release.read("address_objects", OBJECTS_SCHEMA, for_keys=batch)
         changed = materialize(changed_objects(objects, batch))
-        left_behind, arrived = objects.join(changed, OBJECT, "left_semi"), _on_streets(changed)
-        touched = materialize(on_named_streets(changed.unionByName(left_behind)).select(*STREET).distinct())
-        residents = skew_join(release.read("street_addresses", arrived.schema, for_keys=touched), touched, STREET)
-        residents = materialize(residents.join(changed, OBJECT, "left_anti").unionByName(arrived))
+        maybe_changed, _ = sift(objects, changed, OBJECT)
+        resident = [*STREET, "oi"]
+        left = materialize(on_named_streets(maybe_changed.join(changed, OBJECT, "left_semi")).select(*resident))
+        arrived = _on_streets(changed)
+        touched = materialize(on_named_streets(changed).select(*STREET).union(left.select(*STREET)).distinct())
+        nearby, _ = sift(release.read("street_addresses", arrived.schema, for_keys=touched), touched, STREET)
+        maybe_gone, staying = sift(skew_join(nearby, touched, STREET), changed, OBJECT)
+        residents = materialize(staying.unionByName(maybe_gone.join(changed, OBJECT, "left_anti")).unionByName(arrived))
         return [
             *merge_steps(batch, changed),
-            ReplaceGroups("street_addresses", residents, STREET, cleared=touched),
+            ReplaceGroups("street_addresses", arrived, resident, cleared=left, bucket_by=STREET),
             Upsert("street_lines", _street_lines(residents), STREET, cleared=touched),
         ]
 
