@@ -4,6 +4,9 @@ One name can stand for several separate roads, so a street's points are first gr
 gap much wider than the street's usual spacing. A cluster of one or two house numbers is no road; its points are
 *strays* of the street's largest road. Along a road, a robust straight line is then fitted around every house number,
 through the positions of the numbers before and after it (Theil and Sen). Strays have no part in that fit.
+
+An ordinary street is shuffled once, and all these steps run where it lands. One with very many points goes through the
+same steps as joins, which divide it among tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from civicspark.operators.graphs import connected_components, with_component
 from civicspark.operators.lines import trace_lines
 from civicspark.operators.ordering import number_rows, scan_in_order
-from civicspark.operators.relational import skew_join, with_computed
+from civicspark.operators.relational import skew_join, split_by_size, with_computed
 from civicspark.plans.addresses.points import STREET, numbered_points
 from civicspark.session import materialize
 
@@ -24,9 +27,13 @@ _MIN_ROAD_NUMBERS = 3
 # Points in the same or in adjacent cells belong together. A cell is two house spacings wide, and at least this.
 _MIN_CELL_M = 75
 _CELLS_PER_COLUMN = 2**32
+_ADJACENT_CELLS = [1, *(_CELLS_PER_COLUMN + row for row in (-1, 0, 1))]
 # The line around a house number is fitted to this many of the road's numbers on either side.
 _NEIGHBOURS = 3
 _RANKS_PER_WINDOW = 4096
+# A street with more points than this is divided among tasks.
+_UNDIVIDED_POINTS = 1000
+_HOUSE = "struct(bigint(house_number) as house_number, x, y)"
 
 
 def misplaced(lines: DataFrame, min_numbers: int = 8) -> DataFrame:
@@ -55,8 +62,12 @@ def centre_lines(lines: DataFrame) -> DataFrame:
         return _median(f"transform({houses}, n -> (n.x - x) * across_x + (n.y - y) * across_y)")
 
     points = materialize(numbered_points(lines).select(*STREET, "house_number", "x", "y"))
+    short, long = split_by_size(points, STREET, _UNDIVIDED_POINTS)
+    numbers = _local_lines_in_place(_on_roads_in_place(short)).drop("houses")
+    if long is not None:
+        numbers = numbers.unionByName(_local_lines(_on_roads(long)))
     fitted = with_computed(
-        _local_lines(_on_roads(points)).where(f"not stray or hypot(x - expected_x, y - expected_y) <= {MISPLACED_M}"),
+        numbers.where(f"not stray or hypot(x - expected_x, y - expected_y) <= {MISPLACED_M}"),
         {
             "across_x": F.expr("coalesce(try_divide(-slope_y, hypot(slope_x, slope_y)), 0)"),
             "across_y": F.expr("coalesce(try_divide(slope_x, hypot(slope_x, slope_y)), 0)"),
@@ -71,12 +82,45 @@ def centre_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _on_roads_in_place(points: DataFrame, min_numbers: int = 1) -> DataFrame:
+    """Like ``_on_roads``, for the short streets with ``min_numbers`` house numbers. Each stays in one partition."""
+    house = ["house_number", "x", "y"]
+    house += points.drop(*STREET, *house).columns
+    distances = ", ".join(f"hypot(p.x - get(numbers, {i}).x, p.y - get(numbers, {i}).y)" for i in ("i", "i - 1"))
+    touches = f"arrays_overlap(patch, array({', '.join(f'cell - {step}' for step in _ADJACENT_CELLS)}))"
+    steps = {
+        "numbers": "filter(houses, (h, i) -> i = 0 or h.house_number != get(houses, i - 1).house_number)",
+        "spacings": f"sort_array(transform(slice(numbers, 2, size(numbers)), (p, i) -> least({distances})))",
+        "cell_m": f"greatest(2 * get(spacings, int((size(spacings) - 1) div 4)), {_MIN_CELL_M})",
+        "cells": f"transform(houses, h -> floor(h.x / cell_m) * {_CELLS_PER_COLUMN} + floor(h.y / cell_m))",
+        # Each cell in turn joins up the patches of earlier cells that it touches.
+        "patches": f"""aggregate(sort_array(array_distinct(cells)), cast(array() as array<array<bigint>>),
+            (found, cell) -> array_append(
+                filter(found, patch -> not {touches}),
+                array_append(flatten(filter(found, patch -> {touches})), cell)))""",
+        "members": "transform(patches, patch -> filter(houses, (h, i) -> array_contains(patch, cells[i])))",
+        "clusters": """zip_with(patches, members, (patch, own) ->
+            struct(size(array_distinct(own.house_number)) as n, array_min(patch) as component, own as own))""",
+        "largest": "array_max(clusters).component",
+    }
+    streets = points.repartition(*STREET).groupBy(*STREET)
+    streets = streets.agg(F.sort_array(F.collect_list(F.struct(*house))).alias("houses"))
+    for name, value in steps.items():
+        streets = with_computed(streets, {name: F.expr(value)})
+    return (
+        streets.where(f"size(numbers) >= {min_numbers}")
+        .selectExpr(*STREET, "largest", "inline(clusters)")
+        .selectExpr(*STREET, "component", f"if(n < {_MIN_ROAD_NUMBERS}, largest, component) as road", "inline(own)")
+        .selectExpr(*points.columns, "road", "road != component as stray")
+    )
+
+
 def _on_roads(points: DataFrame) -> DataFrame:
     """Add each point's ``road`` and whether it is a ``stray``."""
     cell = f"floor(x / cell_m) * {_CELLS_PER_COLUMN} + floor(y / cell_m) as cell"
     placed = materialize(skew_join(points, _cell_sizes(points), STREET).selectExpr(*points.columns, cell))
     cells = placed.select(*STREET, "cell").distinct()
-    ahead = ", ".join(f"cell + {step}" for step in (1, *(_CELLS_PER_COLUMN + row for row in (-1, 0, 1))))
+    ahead = ", ".join(f"cell + {step}" for step in _ADJACENT_CELLS)
     adjacent = cells.selectExpr(*STREET, "cell as a", f"explode(array({ahead})) as b")
     adjacent = adjacent.join(cells.withColumnRenamed("cell", "b"), [*STREET, "b"])
     clustered = materialize(with_component(placed, connected_components(adjacent, STREET), STREET, "cell"))
@@ -119,11 +163,31 @@ def _local_lines(placed: DataFrame) -> DataFrame:
 
     The line has the ``slope_x`` and ``slope_y`` per number, and puts this one at ``expected_x``, ``expected_y``.
     """
+    ranked = scan_in_order(_numbers(placed), _ROAD, ["house_number"], totals={"rank": "int(not stray)"})
+    anchors = _with_neighbours(ranked.where("not stray"), _ROAD, _HOUSE, _NEIGHBOURS, _NEIGHBOURS)
+    nearest = ranked.withColumn("rank", F.expr("greatest(rank, 1)"))
+    return _with_fit(skew_join(nearest, anchors.select(*_ROAD, "rank", "around"), [*_ROAD, "rank"]))
+
+
+def _local_lines_in_place(placed: DataFrame) -> DataFrame:
+    """Like ``_local_lines``, for streets that lie in one partition each. Every number also lists its ``houses``."""
+    road = f"partition by {', '.join(_ROAD)}"
+    frame = f"order by house_number rows between {_NEIGHBOURS} preceding and {_NEIGHBOURS} following"
+    return _with_fit(
+        _numbers(placed, F.collect_list(F.struct(*placed.drop(*_NUMBER, "stray").columns)).alias("houses"))
+        .withColumn("rank", F.expr(f"greatest(sum(int(not stray)) over ({road} order by house_number), 1)"))
+        .withColumn("around", F.expr(f"collect_list({_HOUSE}) over ({road}, stray {frame})"))
+        .withColumn("around", F.expr(f"first(if(stray, null, around), true) over ({road}, rank)"))
+    )
+
+
+def _numbers(placed: DataFrame, *aggregates: Column) -> DataFrame:
     means = (F.expr(f"coalesce(avg({v}) filter (where not stray), avg({v})) as {v}") for v in "xy")
-    numbers = placed.groupBy(*_NUMBER).agg(F.expr("bool_and(stray) as stray"), *means)
-    ranked = scan_in_order(numbers, _ROAD, ["house_number"], totals={"rank": "int(not stray)"})
-    house = "struct(bigint(house_number) as house_number, x, y)"
-    anchors = _with_neighbours(ranked.where("not stray"), _ROAD, house, _NEIGHBOURS, _NEIGHBOURS)
+    return placed.groupBy(*_NUMBER).agg(F.expr("bool_and(stray) as stray"), *means, *aggregates)
+
+
+def _with_fit(numbers: DataFrame) -> DataFrame:
+    """Add the line through the houses ``around`` each number."""
 
     def slope(axis: str) -> Column:
         """The median over pairs of houses. Those on the same side give the direction without the zigzag."""
@@ -135,13 +199,12 @@ def _local_lines(placed: DataFrame) -> DataFrame:
 
         return F.coalesce(over_pairs("(b.house_number - a.house_number) % 2 = 0"), over_pairs("true"), F.lit(0.0))
 
-    fits = with_computed(anchors.select(*_ROAD, "rank", "around"), {f"slope_{v}": slope(v) for v in "xy"})
+    fits = with_computed(numbers, {f"slope_{v}": slope(v) for v in "xy"})
     expected = {
         f"expected_{v}": _median(f"transform(around, n -> n.{v} + slope_{v} * (house_number - n.house_number))")
         for v in "xy"
     }
-    nearest = ranked.withColumn("rank", F.expr("greatest(rank, 1)"))
-    return with_computed(skew_join(nearest, fits, [*_ROAD, "rank"]), expected)
+    return with_computed(fits, expected)
 
 
 def _median(values: str) -> Column:
