@@ -39,14 +39,16 @@ _HOUSE = "struct(bigint(house_number) as house_number, x, y)"
 def misplaced(lines: DataFrame, min_numbers: int = 8) -> DataFrame:
     """Per line of a street with enough house numbers, its ``residual_m`` from where its road has its number."""
     points = materialize(numbered_points(lines).select("line_id", *STREET, "house_number", "x", "y"))
-    long_enough = points.groupBy(*STREET).agg(F.expr("count(distinct house_number) as n")).where(f"n >= {min_numbers}")
-    placed = _on_roads(materialize(skew_join(points, long_enough.drop("n"), STREET)))
-    expected = _local_lines(placed).select(*_NUMBER, "expected_x", "expected_y")
-    return (
-        skew_join(placed, expected, _NUMBER)
-        .selectExpr("line_id", "site_id", "hypot(x - expected_x, y - expected_y) as residual_m")
-        .withColumn("flagged", F.col("residual_m") > MISPLACED_M)
-    )
+    short, long = split_by_size(points, STREET, _UNDIVIDED_POINTS)
+    numbers = _local_lines_in_place(_on_roads_in_place(short, min_numbers))
+    judged = numbers.selectExpr("site_id", "expected_x", "expected_y", "inline(houses)")
+    if long is not None:
+        enough = long.groupBy(*STREET).agg(F.expr("count(distinct house_number) as n")).where(f"n >= {min_numbers}")
+        placed = _on_roads(materialize(skew_join(long, enough.drop("n"), STREET)))
+        expected = _local_lines(placed).select(*_NUMBER, "expected_x", "expected_y")
+        judged = judged.union(skew_join(placed, expected, _NUMBER).select(*judged.columns))
+    residuals = judged.selectExpr("line_id", "site_id", "hypot(x - expected_x, y - expected_y) as residual_m")
+    return residuals.withColumn("flagged", F.col("residual_m") > MISPLACED_M)
 
 
 def centre_lines(lines: DataFrame) -> DataFrame:
