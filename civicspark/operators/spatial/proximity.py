@@ -1,8 +1,9 @@
 """Which points lie within a radius of each other, decided per grid cell instead of per pair of points.
 
 A cell's diagonal is shorter than the radius, so its points are all linked. Two nearby cells are linked if any two
-of their points are. Boxes and sample points settle most such pairs; of the rest, small ones are compared point by
-point and crowded ones are cut into finer cells first.
+of their points are. Points are shuffled once, to blocks of cells with a small margin, and those of a thinly settled
+block are compared directly. In the other blocks, boxes and sample points settle most pairs of cells; of the rest, small
+ones are compared point by point and crowded ones are cut into finer cells first.
 """
 
 from collections.abc import Sequence
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions import geometry
-from civicspark.operators.relational import skew_join
+from civicspark.operators.relational import skew_join, split_by_size
 from civicspark.session import materialize
 
 COMPARISONS_PER_PAIR = 4096
 
 _SIDE_PER_RADIUS = 0.7
 _CELLS_PER_COLUMN = 2**32
+# A block is this many cells wide and high.
+_BLOCK_CELLS = 16
 
 # Between the boxes of ``p`` and ``q``, and between their points.
 _SQUARED_GAP = """pow(greatest(p.min_x - q.max_x, q.min_x - p.max_x, 0d), 2)
@@ -36,6 +39,25 @@ def linked_cells(
     points: DataFrame, scope: Sequence[str], radius: float, comparisons: int = COMPARISONS_PER_PAIR
 ) -> DataFrame:
     """The cells ``a`` and ``b`` of a scope with points at most ``radius`` apart; ``points`` come from ``with_cell``."""
+    filed, block = points.select(*scope, "cell", "x", "y"), [*scope, "block_x", "block_y"]
+    # A point also goes to the blocks of the cells within reach that have a higher number than its own.
+    for axis, steps in ("x", (0, 2)), ("y", (-2, 2)):
+        ends = (f"floor((floor({axis} / {radius * _SIDE_PER_RADIUS}d) + {step}) / {_BLOCK_CELLS})" for step in steps)
+        filed = filed.selectExpr("*", f"explode(sequence({', '.join(ends)})) as block_{axis}")
+    thin, dense = split_by_size(filed, block, comparisons // 4)
+    links = (
+        thin.alias("p")
+        .join(thin.alias("q").hint("merge"), block)
+        .where(f"p.cell < q.cell and {_SQUARED_DISTANCE} <= {radius * radius}d")
+        .selectExpr(*scope, "p.cell as a", "q.cell as b")
+    )
+    if dense is None:
+        return links
+    crowd = materialize(dense.select(*scope, "cell", "x", "y").distinct())
+    return links.union(_linked_by_summaries(crowd, scope, radius, comparisons))
+
+
+def _linked_by_summaries(points: DataFrame, scope: Sequence[str], radius: float, comparisons: int) -> DataFrame:
     reach = f"{radius * radius}d"
     side = radius * _SIDE_PER_RADIUS
     placed = _in_parts(points, scope, side)
