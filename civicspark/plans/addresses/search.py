@@ -47,14 +47,20 @@ def geocode(changes: DataFrame, lines: DataFrame) -> DataFrame:
     The ``match_level`` falls back from ``address`` over ``number`` and ``street`` to ``none``. Within a level the
     change's own district is preferred, then the lowest line. Lines are reduced to the best one per key before the
     join, so a change meets at most six rows however long its street is.
+
+    Each street notes a bit for every key that is asked for, so a line sheds nearly all its other keys before they are
+    shuffled. Those that slip through find no partner in the join.
     """
     street, folded = ["site_id", "street"], {"street": street_key("stn")}
     changes, lines = (with_computed(rows.where("stn is not null"), folded) for rows in (changes, lines))
-    on_wanted_streets = skew_join(lines, changes.select(*street).distinct(), street, "left_semi")
     wanted = _with_lookup_keys(changes.withColumn("house_number", house_number()), "change_id")
-    offered = _with_lookup_keys(located(on_wanted_streets), "line_id", "x", "y")
+    bit = "shiftleft(1L, pmod(hash(number, suffix, pot), 64))"
+    masks = ", ".join(f"bit_or(if(rank = {rank}, {bit}, 0L))" for rank in range(2 * len(_MATCH_LEVELS)))
+    asked = wanted.groupBy(*street).agg(F.expr(f"array({masks}) as asked"))
+    on_wanted_streets = skew_join(located(lines), asked.hint("merge"), street)
     best_lines = (
-        skew_join(offered, wanted.select(*_LOOKUP_KEY).distinct(), _LOOKUP_KEY, "left_semi")
+        _with_lookup_keys(on_wanted_streets, "line_id", "x", "y", "asked")
+        .where(f"(asked[rank] & {bit}) != 0")
         .groupBy(*_LOOKUP_KEY)
         .agg(F.expr("min_by(x, line_id) as x"), F.expr("min_by(y, line_id) as y"), F.expr("min(line_id) as line_id"))
     )
