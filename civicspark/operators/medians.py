@@ -6,18 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicspark.operators.ordering import scan_in_order
-from civicspark.operators.relational import skew_join
+from civicspark.operators.relational import skew_join, split_by_size
+
+# A group with more rows than this is never gathered.
+_UNDIVIDED_ROWS = 10_000
 
 
 def medians(rows: DataFrame, group: Sequence[str], values: Sequence[str], bucket_width: float) -> DataFrame:
     """Per group, the median of each column in ``values``; the mean of the two middle values for an even count.
 
-    The built-in aggregate would gather a group in one task. Here a histogram finds the one or two buckets that hold
-    the middle ranks, and only their values are sorted. Choose ``bucket_width`` so that the range of the values makes
-    at most some ten thousand buckets. Group and value columns must not be null, and ``rows`` is read twice.
+    A small group is shuffled once and sorted. The built-in aggregate would gather a large group in one task as well.
+    Here a histogram finds the one or two buckets that hold its middle ranks, and only their values are sorted. Choose
+    ``bucket_width`` so that the range of the values makes at most some ten thousand buckets. Group and value columns
+    must not be null, and ``rows`` is read several times.
     """
-    listed = rows.unpivot(list(group), list(values), "_column", "_value")
-    return (
+
+    def middle(name: str) -> str:
+        low, high = (f"double({name}[int((size({name}) - {step}) div 2)])" for step in (1, 0))
+        return f"({low} + {high}) / 2 as {name}"
+
+    small, large = split_by_size(rows, group, _UNDIVIDED_ROWS)
+    in_order = small.groupBy(*group).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in values))
+    found = in_order.selectExpr(*group, *map(middle, values))
+    if large is None:
+        return found
+    listed = large.unpivot(list(group), list(values), "_column", "_value")
+    return found.union(
         _middle_values(listed, [*group, "_column"], bucket_width)
         .groupBy(*group)
         .agg(*(F.expr(f"avg(_value) filter (where _column = '{name}') as {name}") for name in values))
